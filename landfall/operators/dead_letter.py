@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.rows import keep_rows
 from landfall.functions.text import attribute_value, record_lines, utf8_text
 from landfall.operators.orders import (FILE_FIELDS, TABLE_COLUMNS, parse_orders_lenient,
                                        parse_orders_strict)
@@ -88,7 +89,7 @@ def file_line_outcomes(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def loaded_rows(outcomes: DataFrame, columns: list[str] = TABLE_COLUMNS) -> DataFrame:
     """The rows that load: declared columns of outcomes with a null stage."""
-    return outcomes.where(F.col("stage").isNull()).select(*columns)
+    return keep_rows(outcomes, F.col("stage").isNull()).select(*columns)
 
 
 def dead_letter_rows(outcomes: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def dead_letter_rows(outcomes: DataFrame) -> DataFrame:
     is_payload = F.col("stage") == DECODE
     attributes = (F.coalesce(F.col("attributes"), _EMPTY_ATTRIBUTES)
                   if "attributes" in outcomes.columns else _EMPTY_ATTRIBUTES)
-    return outcomes.where(F.col("stage").isNotNull()).select(
+    return keep_rows(outcomes, F.col("stage").isNotNull()).select(
         F.current_timestamp().alias("timestamp"),
         F.when(is_payload, F.coalesce(utf8_text(F.col("payload")), F.lit("")))
          .otherwise(F.col("line")).alias("payloadString"),
@@ -115,7 +116,7 @@ def dead_letter_rows(outcomes: DataFrame) -> DataFrame:
 
 def file_dead_letter_rows(outcomes: DataFrame) -> DataFrame:
     """Dead-letter rows for failing file lines (no payload, no attributes)."""
-    return outcomes.where(F.col("stage").isNotNull()).select(
+    return keep_rows(outcomes, F.col("stage").isNotNull()).select(
         F.current_timestamp().alias("timestamp"),
         F.col("line").alias("payloadString"),
         F.encode(F.col("line"), "UTF-8").alias("payloadBytes"),
@@ -127,13 +128,13 @@ def file_dead_letter_rows(outcomes: DataFrame) -> DataFrame:
 
 def dead_letter_summary(outcomes: DataFrame) -> DataFrame:
     """Dead letters per failing stage: ``stage, rows, messages``."""
-    return (outcomes.where(F.col("stage").isNotNull()).groupBy("stage")
+    return (keep_rows(outcomes, F.col("stage").isNotNull()).groupBy("stage")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("message_id").alias("messages")))
 
 
 def dead_letter_by_source(outcomes: DataFrame) -> DataFrame:
     """Dead letters per sender: the first ``source`` attribute (null in its own group)."""
-    return (outcomes.where(F.col("stage").isNotNull())
+    return (keep_rows(outcomes, F.col("stage").isNotNull())
             .withColumn("source", attribute_value(F.col("attributes"), "source"))
             .groupBy("source")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("message_id").alias("messages")))

@@ -124,24 +124,31 @@ def parse_orders_strict(df: DataFrame, line: str = "line") -> DataFrame:
          .alias("__e_line"),
         *[F.try_variant_get(F.col("__d"), f"$.{k}", "variant").alias(f"__v_{k}") for k in MESSAGE_FIELDS],
     )
-    typed = typed.select("*", *[F.schema_of_variant(F.col(f"__v_{k}")).alias(f"__t_{k}")
-                                for k in MESSAGE_FIELDS])
+    kinds = []
+    for k in MESSAGE_FIELDS:
+        t = F.schema_of_variant(F.col(f"__v_{k}"))
+        kinds.append(F.when(F.col(f"__v_{k}").isNull(), F.lit("missing"))
+                     .when(t == "VOID", F.lit("null"))
+                     .when(t == "STRING", F.lit("string"))
+                     .when(t.rlike(_NUMBER_TYPE), F.lit("number"))
+                     .otherwise(F.lit("other")).alias(f"__t_{k}"))
+    typed = typed.select("*", *kinds, *[F.variant_get(F.col(f"__v_{k}"), "$", "string").alias(f"__s_{k}")
+                                        for k in MESSAGE_FIELDS])
     values, checks = [], []
     for key, name in zip(MESSAGE_FIELDS, TABLE_COLUMNS):
-        v, t = F.col(f"__v_{key}"), F.col(f"__t_{key}")
-        missing = F.when(v.isNull(), F.lit(f"{key}: missing")).when(t == "VOID", F.lit(f"{key}: null"))
+        v, t, text = F.col(f"__v_{key}"), F.col(f"__t_{key}"), F.col(f"__s_{key}")
+        missing = F.when(t == "missing", F.lit(f"{key}: missing")).when(t == "null", F.lit(f"{key}: null"))
         if key in ("OrderID", "Category", "SubCategory"):
-            values.append(F.variant_get(v, "$", "string").alias(f"__x_{key}"))
-            checks.append(missing.when(t != "STRING", F.lit(f"{key}: not a string")).alias(f"__e_{key}"))
+            values.append(text.alias(f"__x_{key}"))
+            checks.append(missing.when(t != "string", F.lit(f"{key}: not a string")).alias(f"__e_{key}"))
         else:
-            text = F.variant_get(v, "$", "string")
-            n = (F.when(t.rlike(_NUMBER_TYPE), F.try_variant_get(v, "$", "int"))
-                 .when((t == "STRING") & text.rlike(INTEGER_TEXT_PATTERN), try_cast(text, "int")))
+            integer_text = text.rlike(INTEGER_TEXT_PATTERN)
+            n = (F.when(t == "number", F.try_variant_get(v, "$", "int"))
+                 .when((t == "string") & integer_text, try_cast(text, "int")))
             values.append(n.alias(f"__x_{key}"))
             checks.append(
-                missing.when(~t.rlike(_NUMBER_TYPE) & (t != "STRING"), F.lit(f"{key}: not a number"))
-                .when((t == "STRING") & ~text.rlike(INTEGER_TEXT_PATTERN),
-                      F.lit(f"{key}: not an integer string"))
+                missing.when(t == "other", F.lit(f"{key}: not a number"))
+                .when((t == "string") & ~integer_text, F.lit(f"{key}: not an integer string"))
                 .when(n.isNull(), F.lit(f"{key}: out of 32-bit range")).alias(f"__e_{key}"))
     staged = typed.select(*df.columns, "__e_line", *checks, *values)
     checked = staged.withColumn("error", _first_error(

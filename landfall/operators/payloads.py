@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions import codec
+from landfall.functions.rows import keep_rows
 from landfall.functions.text import utf8_length, utf8_text
 
 SCHEMES = (codec.RAW, codec.FIVE_BIT, codec.HUFFMAN, codec.GZIP)
@@ -78,13 +79,11 @@ def decompress_payloads(df: DataFrame, payload: str = "payload", prefix: str = "
     body that breaks its layout gives null text and a non-null error.
     """
     p = F.col(payload)
-    scheme = payload_scheme(p)
-    coded = scheme.isin(codec.FIVE_BIT, codec.HUFFMAN, codec.GZIP)
     tmp = "__decoded"
-    out = df.withColumn(prefix + "scheme", scheme).withColumn(
-        tmp, _udf("decode")(F.when(coded, p)))
     sch = F.col(prefix + "scheme")
     is_coded = sch.isin(codec.FIVE_BIT, codec.HUFFMAN, codec.GZIP)
+    out = df.withColumn(prefix + "scheme", payload_scheme(p)).withColumn(
+        tmp, _udf("decode")(F.when(is_coded, p)))
     text = (
         F.when(sch == codec.NONE, F.when(p.isNull(), F.lit(None)).otherwise(F.lit("")))
         .when(sch == codec.RAW, utf8_text(p))
@@ -127,7 +126,7 @@ def audit_payloads(df: DataFrame, text: str = "text", mode: str = "report") -> D
     if mode not in ("report", "fail"):
         raise ValueError("mode must be 'report' or 'fail'")
     t = F.col(text)
-    enc = compress_payloads(df.select(t.alias("__original")).where(F.col("__original").isNotNull()),
+    enc = compress_payloads(keep_rows(df.select(t.alias("__original")), F.col("__original").isNotNull()),
                             "__original")
     dec = decompress_payloads(enc.select("__original", "payload"), "payload", prefix="back_")
     bad = ~F.col("back_text").eqNullSafe(F.col("__original"))
@@ -159,7 +158,7 @@ def message_payload_roundtrip(messages: DataFrame) -> DataFrame:
     """Re-encode every decodable payload with the shortest scheme and decode it again."""
     dec = decompress_payloads(messages.select(F.col("payload").alias("__original_payload")),
                               "__original_payload")
-    good = dec.where(F.col("error").isNull() & F.col("text").isNotNull()).select(
+    good = keep_rows(dec, F.col("error").isNull() & F.col("text").isNotNull()).select(
         "__original_payload", F.col("text").alias("__first"))
     enc = compress_payloads(good, "__first")
     back = decompress_payloads(enc.select("__original_payload", "__first", "payload",

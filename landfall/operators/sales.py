@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.rows import keep_rows
 from landfall.functions.text import INTEGER_TEXT_PATTERN, JAVA_DOUBLE_PATTERN, java_double_text, try_cast
 
 # Reasons a sales line is rejected, in the order they are checked.
@@ -44,4 +45,4 @@ def sales_line_totals(lines: DataFrame, line: str = "line") -> DataFrame:
 def sales_csv_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     """Only the rejected lines, unchanged, with ``reason``."""
     out = sales_line_totals(lines.withColumn("__line", F.col(line)), "__line")
-    return out.where(F.col("error").isNotNull()).drop("value").withColumnRenamed("error", "reason")
+    return keep_rows(out, F.col("error").isNotNull()).drop("value").withColumnRenamed("error", "reason")

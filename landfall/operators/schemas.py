@@ -112,11 +112,21 @@ def conform_fixed_schema(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def _cast(value: Column, source_type: str, target: str) -> Column:
+# Casts from a record's column type that can never fail.
+_SAFE_CASTS = {
+    ("int", "bigint"), ("int", "double"), ("int", "decimal(38,9)"), ("bigint", "decimal(38,9)"),
+    ("int", "string"), ("bigint", "string"),
+}
+
+
+def _cast(value: Column, source_type: str, target: str) -> tuple[Column, bool]:
+    """Cast ``value`` to ``target``; also tell whether the cast can fail."""
     if source_type == target:
-        return value
+        return value, False
+    if (source_type, target) in _SAFE_CASTS:
+        return value.cast(target), False
     text = java_double_text(value) if source_type in ("double", "float") else value.cast("string")
-    return text if target == "string" else try_cast(text, target)
+    return (text, False) if target == "string" else (try_cast(text, target), True)
 
 
 def conform_columns(df: DataFrame, schema: list[SchemaColumn],
@@ -135,9 +145,10 @@ def conform_columns(df: DataFrame, schema: list[SchemaColumn],
     for c in schema:
         if c.name in record_columns:
             src = F.col(c.name)
-            v = _cast(src, types[c.name], c.data_type)
-            errors.append(F.when(src.isNotNull() & v.isNull(),
-                                 F.lit(f"conform: {c.name}: cannot be read as {c.data_type}")))
+            v, can_fail = _cast(src, types[c.name], c.data_type)
+            if can_fail:
+                errors.append(F.when(src.isNotNull() & v.isNull(),
+                                     F.lit(f"conform: {c.name}: cannot be read as {c.data_type}")))
         else:
             v = F.lit(None).cast(c.data_type)
         if c.required:

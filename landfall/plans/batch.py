@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.rows import keep_rows
 from landfall.operators.archive import archive_files
 from landfall.operators.dead_letter import (
     dead_letter_rows, fail_on_error, file_dead_letter_rows, file_line_outcomes, loaded_rows,
@@ -87,7 +88,7 @@ def order_glob_to_table(spark: SparkSession, root: str, glob: str, table: str,
     lines = scan_manifest(spark, manifest)
     load_id = load_file_lines(lines, table, dead_letter_table, on_error)
     # Per-file counts are taken before any file moves, and kept in the log.
-    loaded = (file_line_outcomes(lines).where(F.col("stage").isNull())
+    loaded = (keep_rows(file_line_outcomes(lines), F.col("stage").isNull())
               .groupBy(F.col("path").alias("source_uri")).agg(F.count(F.lit(1)).alias("rows_loaded")))
     counts = (manifest.select(F.col("path").alias("source_uri"))
               .join(loaded, "source_uri", "left")
@@ -158,7 +159,7 @@ def sales_csv_to_text(spark: SparkSession, glob: str, out_dir: str, dead_letter_
             F.col("error").isNotNull(),
             F.raise_error(F.concat(F.lit("sales line failed in "), F.col("path"), F.lit(": "),
                                    F.col("error")))).otherwise(F.col("value")))
-    totals.where(F.col("error").isNull()).select("value").write.text(out_dir)
+    keep_rows(totals, F.col("error").isNull()).select("value").write.text(out_dir)
     if on_error == "dead_letter":
         ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
         bad =sales_line_totals(lines.withColumn("__line", F.col("line")), "__line").where(

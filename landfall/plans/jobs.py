@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.rows import keep_rows
 from landfall.operators import archive, dead_letter, messages, orders, payloads, sales, schemas, words
 from landfall.operators.schemas import parse_schema_file
 
@@ -98,7 +99,7 @@ def parse_orders_lenient(spark: SparkSession, tables: str) -> DataFrame:
 def project_order_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted order-file lines under the table's column names, types kept."""
     parsed = orders.parse_orders_lenient(order_lines(spark, tables))
-    return orders.project_order_columns(parsed.where(F.col("error").isNull())).drop("line")
+    return orders.project_order_columns(keep_rows(parsed, F.col("error").isNull())).drop("line")
 
 
 def conform_fixed_schema(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,7 +110,7 @@ def conform_fixed_schema(spark: SparkSession, tables: str) -> DataFrame:
 def render_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted order-file lines rendered as readable record text."""
     parsed = orders.parse_orders_lenient(order_lines(spark, tables))
-    return orders.render_orders(parsed.where(F.col("error").isNull())).drop("line")
+    return orders.render_orders(keep_rows(parsed, F.col("error").isNull())).drop("line")
 
 
 def order_dialect_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -148,7 +149,7 @@ def decompress_payloads(spark: SparkSession, tables: str) -> DataFrame:
 def split_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Record lines of every decodable delivery, with their position."""
     dec = decompress_payloads(spark, tables)
-    good = dec.where(F.col("error").isNull() & F.col("text").isNotNull())
+    good = keep_rows(dec, F.col("error").isNull() & F.col("text").isNotNull())
     return messages.split_messages(good.select("message_id", "delivery_attempt", "text"))
 
 
@@ -161,14 +162,14 @@ def parse_orders_strict(spark: SparkSession, tables: str) -> DataFrame:
 
 def parsed_records(spark: SparkSession, tables: str) -> DataFrame:
     """Strictly parsed records that passed."""
-    return parse_orders_strict(spark, tables).where(F.col("error").isNull())
+    return keep_rows(parse_orders_strict(spark, tables), F.col("error").isNull())
 
 
 def conform_runtime_schema(spark: SparkSession, tables: str, schema_id: int = 6) -> DataFrame:
     """Parsed records conformed to a schema file read at start."""
     schema = parse_schema_file(schema_text(spark, tables, schema_id))
     conformed = schemas.conform_runtime_schema(parsed_records(spark, tables), schema)
-    return conformed.where(F.col("conform_error").isNull()).select(*[c.name for c in schema])
+    return keep_rows(conformed, F.col("conform_error").isNull()).select(*[c.name for c in schema])
 
 
 def runtime_schema_catalog(spark: SparkSession, tables: str) -> DataFrame:

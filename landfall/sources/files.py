@@ -56,7 +56,8 @@ def file_manifest(spark: SparkSession, glob: str) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.parallelize(files, slices), MANIFEST_SCHEMA)
 
 
-def _is_hidden(path: str) -> bool:
+def is_hidden_name(path: str) -> bool:
+    """Whether Spark's file index would skip this file for its name."""
     name = posixpath.basename(path)
     return name.startswith("_") or name.startswith(".")
 
@@ -108,8 +109,8 @@ def scan_manifest(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     the manifest's own.  Empty files give no rows.
     """
     paths = [r[0] for r in manifest.select("path").collect()]
-    visible = [p for p in paths if not _is_hidden(p)]
-    hidden = [p for p in paths if _is_hidden(p)]
+    visible = [p for p in paths if not is_hidden_name(p)]
+    hidden = [p for p in paths if is_hidden_name(p)]
     parts = []
     if visible:
         parts.append(spark.read.option("lineSep", "\n").text(visible).select(
@@ -136,7 +137,10 @@ def stream_files(spark: SparkSession, glob: str, max_files_per_trigger: int | No
 
     Spark's file stream source remembers the files it has read in the query's
     checkpoint, so a restart reads no file twice.  ``maxFileAge`` is set far in
-    the past so late drops with old modification times still load.
+    the past so late drops with old modification times still load.  Like every
+    Spark file source it skips names starting with ``_`` or ``.``; the watch
+    jobs of :mod:`landfall.streaming.loads` pick those up with
+    :func:`new_hidden_files`.
     """
     reader = (spark.readStream.format("text").option("lineSep", "\n")
               .option("maxFileAge", "36500d").option("latestFirst", "false"))
@@ -144,3 +148,22 @@ def stream_files(spark: SparkSession, glob: str, max_files_per_trigger: int | No
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(glob).select(decode_file_path(F.col("_metadata.file_path")).alias("path"),
                                     F.col("value").alias("line"))
+
+
+def new_hidden_files(spark: SparkSession, glob: str, seen: DataFrame) -> DataFrame:
+    """Manifest of the files matching ``glob`` with hidden names not yet in ``seen``.
+
+    ``seen`` holds the ``path`` of every file already loaded.  The listing is
+    the same metadata walk Spark's own file source does on each trigger; only
+    the hidden names, a handful, are looked up in ``seen``, and the result is
+    a fixed list, so a job may write to the table ``seen`` reads from.
+    """
+    try:
+        files = [(p, n) for p, n in list_glob(spark, glob) if is_hidden_name(p)]
+    except FileNotFoundError:
+        files = []
+    if files:
+        known = {r[0] for r in seen.where(F.col("path").isin([p for p, _ in files]))
+                 .select("path").distinct().collect()}
+        files = [(p, n) for p, n in files if p not in known]
+    return spark.createDataFrame(files, MANIFEST_SCHEMA)

@@ -26,7 +26,7 @@ from landfall.operators.schemas import SchemaColumn
 from landfall.sinks.tables import (
     DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, ensure_table, loads, stream_load_prefix,
     write_load)
-from landfall.sources.files import stream_files
+from landfall.sources.files import new_hidden_files, scan_manifest, stream_files
 from landfall.sources.messages import stream_binary_messages
 
 FOLDER_POLL = "30 seconds"
@@ -134,7 +134,9 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
                        available_now: bool = False) -> StreamingQuery:
     """Watch ``root + glob`` forever, append each new file's rows, archive files after commit.
 
-    The folder is polled every 30 seconds.  A micro-batch writes its rows, its
+    The folder is polled every 30 seconds.  Files with names Spark's file
+    source skips (``_tmp...``) are listed at each micro-batch and loaded with it
+    when no earlier batch has recorded them.  A micro-batch writes its rows, its
     dead letters and the list of its files (``pending_table``), all under the
     batch's load id; the files of earlier batches, which have committed, are
     archived at the start of the next batch, and the last batch's by
@@ -151,10 +153,14 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        load = f"{prefix}-{batch_id}"
         archive_pending(session, root, pending_table, archive_log, before_batch=batch_id)
+        seen = (session.table(pending_table).where(F.col(LOAD_ID) != load)
+                .select(F.col("source_uri").alias("path")))
+        hidden = new_hidden_files(session, root + glob, seen)
+        batch = batch.unionByName(file_line_outcomes(scan_manifest(session, hidden)))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            load = f"{prefix}-{batch_id}"
             write_load(loaded_rows(batch, names), table, load)
             write_load(file_dead_letter_rows(batch), dead_letter_table, load)
             write_load(batch.select(F.col("path").alias("source_uri")).distinct()
@@ -175,3 +181,26 @@ def finish_folder_watch(spark: SparkSession, query: StreamingQuery, root: str, p
 def archive_status(spark: SparkSession, archive_log: str) -> DataFrame:
     """Archive outcome of every watched file that has been archived."""
     return spark.table(archive_log).drop(LOAD_ID)
+
+
+def watch_file_lines(spark: SparkSession, glob: str, table: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None,
+                     available_now: bool = False) -> StreamingQuery:
+    """Append the lines (``path, line``) of every new file matching ``glob`` to a table, once.
+
+    Polls every 30 seconds.  Files Spark's source skips for their names are
+    picked up at each micro-batch when the table holds none of their lines yet.
+    """
+    columns = [("path", "string"), ("line", "string")]
+    ensure_table(spark, table, columns)
+    prefix = stream_load_prefix(checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        load = f"{prefix}-{batch_id}"
+        seen = session.table(table).where(F.col(LOAD_ID) != load)
+        hidden = scan_manifest(session, new_hidden_files(session, glob, seen))
+        write_load(batch.select("path", "line").unionByName(hidden), table, load)
+
+    return _start(stream_files(spark, glob, max_files_per_trigger), sink, checkpoint, FOLDER_POLL,
+                  available_now)
