@@ -22,7 +22,8 @@ from landfall.operators.schemas import FIXED_ORDER_SCHEMA, SchemaColumn, conform
 from landfall.functions.text import java_double_text
 
 DECODE, PARSE, CONFORM = "decode", "parse", "conform"
-_EMPTY_ATTRIBUTES = F.array().cast("array<struct<key:string,value:string>>")
+def _empty_attributes():
+    return F.array().cast("array<struct<key:string,value:string>>")
 
 
 def message_outcomes(messages: DataFrame, decode: bool = True,
@@ -100,8 +101,8 @@ def dead_letter_rows(outcomes: DataFrame) -> DataFrame:
     UTF-8 bytes.  Attributes are copied (empty when there are none).
     """
     is_payload = F.col("stage") == DECODE
-    attributes = (F.coalesce(F.col("attributes"), _EMPTY_ATTRIBUTES)
-                  if "attributes" in outcomes.columns else _EMPTY_ATTRIBUTES)
+    attributes = (F.coalesce(F.col("attributes"), _empty_attributes())
+                  if "attributes" in outcomes.columns else _empty_attributes())
     return keep_rows(outcomes, F.col("stage").isNotNull()).select(
         F.current_timestamp().alias("timestamp"),
         F.when(is_payload, F.coalesce(utf8_text(F.col("payload")), F.lit("")))
@@ -120,7 +121,7 @@ def file_dead_letter_rows(outcomes: DataFrame) -> DataFrame:
         F.current_timestamp().alias("timestamp"),
         F.col("line").alias("payloadString"),
         F.encode(F.col("line"), "UTF-8").alias("payloadBytes"),
-        _EMPTY_ATTRIBUTES.alias("attributes"),
+        _empty_attributes().alias("attributes"),
         F.col("error").alias("errorMessage"),
         F.col("detail").alias("stacktrace"),
     )

@@ -38,8 +38,8 @@ def schema_text(spark: SparkSession, tables: str, schema_id: int) -> str:
 
 
 def order_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines of the order files, one row per (file_id, line_no)."""
-    return table(spark, tables, "order_json_lines").dropDuplicates(["file_id", "line_no"])
+    """Lines of the order files, one row per (file_id, line_no): the table holds no copies."""
+    return table(spark, tables, "order_json_lines")
 
 
 def manifest_files(spark: SparkSession, tables: str, glob: str = ORDER_GLOB,
