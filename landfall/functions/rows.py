@@ -20,3 +20,17 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     return (df.withColumn(marker, F.spark_partition_id())
               .where(condition & (F.col(marker) >= 0))
               .drop(marker))
+
+
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread an under-partitioned input over the cluster's cores before heavy row work.
+
+    A large input arrives in at least as many partitions as there are cores and
+    is returned unchanged, with no shuffle.  A small one (a single Parquet row
+    group, say) would run its parsing or payload coding in one task, so it is
+    dealt round-robin into ``per_core`` partitions per core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * per_core)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.rows import keep_rows
+from landfall.functions.rows import keep_rows, spread
 from landfall.operators import archive, dead_letter, messages, orders, payloads, sales, schemas, words
 from landfall.operators.schemas import parse_schema_file
 
@@ -39,7 +39,7 @@ def schema_text(spark: SparkSession, tables: str, schema_id: int) -> str:
 
 def order_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of the order files, one row per (file_id, line_no): the table holds no copies."""
-    return table(spark, tables, "order_json_lines")
+    return spread(table(spark, tables, "order_json_lines"))
 
 
 def manifest_files(spark: SparkSession, tables: str, glob: str = ORDER_GLOB,
@@ -54,7 +54,7 @@ def manifest_files(spark: SparkSession, tables: str, glob: str = ORDER_GLOB,
 
 def sales_line_totals(spark: SparkSession, tables: str) -> DataFrame:
     """``product,total,detail`` text or the reason, for every sales CSV line."""
-    lines = table(spark, tables, "sales_csv_lines").select("file_id", "line_no", "line")
+    lines = spread(table(spark, tables, "sales_csv_lines").select("file_id", "line_no", "line"))
     return sales.sales_line_totals(lines)
 
 
@@ -136,7 +136,8 @@ def load_reconciliation(spark: SparkSession, tables: str, glob: str = ORDER_GLOB
 
 
 def messages_table(spark: SparkSession, tables: str) -> DataFrame:
-    return table(spark, tables, "order_messages")
+    """Every captured delivery, spread over the cores for decoding."""
+    return spread(table(spark, tables, "order_messages"))
 
 
 def decompress_payloads(spark: SparkSession, tables: str) -> DataFrame:
@@ -248,7 +249,8 @@ def message_payload_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
-    return table(spark, tables, "documents").select("doc_id", "text")
+    """Document texts, spread over the cores for coding and tokenising."""
+    return spread(table(spark, tables, "documents").select("doc_id", "text"))
 
 
 def compress_payloads(spark: SparkSession, tables: str) -> DataFrame:
