@@ -93,7 +93,7 @@ WHERE c.reason IS NOT NULL
 
 def parse_orders_lenient(spark: SparkSession, tables: str) -> DataFrame:
     """Every order-file line parsed leniently, with its error."""
-    return orders.parse_orders_lenient(order_lines(spark, tables))
+    return orders.parse_orders_lenient(order_lines(spark, tables)).drop("line")
 
 
 def project_order_columns(spark: SparkSession, tables: str) -> DataFrame:
