@@ -48,14 +48,15 @@ def load_file_lines(lines: DataFrame, table: str, dead_letter_table: str,
                     on_error: str = "dead_letter", load_id: str | None = None) -> str:
     """Replace the order table with the accepted file-dialect lines of ``lines``.
 
-    ``lines`` holds ``path, line``.  Returns the load id.  With ``on_error='fail'``
-    a failing line raises an error naming its file and reason.
+    ``lines`` holds ``path, line`` (or already their parse outcomes).  Returns the
+    load id.  With ``on_error="fail"`` a failing line raises an error naming its
+    file and reason.
     """
     _check_mode(on_error)
     spark = lines.sparkSession
     ensure_table(spark, table, ORDER_TABLE_SCHEMA)
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
-    outcomes = file_line_outcomes(lines)
+    outcomes = file_line_outcomes(lines) if "stage" not in lines.columns else lines
     if on_error == "fail":
         outcomes = fail_on_error(outcomes, F.col("path"))
     load_id = load_id or new_load_id()
@@ -85,10 +86,21 @@ def order_glob_to_table(spark: SparkSession, root: str, glob: str, table: str,
     """
     _check_mode(on_error)
     manifest = file_manifest(spark, root + glob)
-    lines = scan_manifest(spark, manifest)
-    load_id = load_file_lines(lines, table, dead_letter_table, on_error)
+    # The lines are parsed once: the table, the dead letters and the per-file
+    # counts all read the same persisted outcomes.
+    outcomes = file_line_outcomes(scan_manifest(spark, manifest)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_and_archive(spark, root, manifest, outcomes, table, dead_letter_table,
+                                 archive_log, on_error)
+    finally:
+        outcomes.unpersist()
+
+
+def _load_and_archive(spark, root, manifest, outcomes, table, dead_letter_table, archive_log,
+                      on_error):
+    load_id = load_file_lines(outcomes, table, dead_letter_table, on_error)
     # Per-file counts are taken before any file moves, and kept in the log.
-    loaded = (keep_rows(file_line_outcomes(lines), F.col("stage").isNull())
+    loaded = (keep_rows(outcomes, F.col("stage").isNull())
               .groupBy(F.col("path").alias("source_uri")).agg(F.count(F.lit(1)).alias("rows_loaded")))
     counts = (manifest.select(F.col("path").alias("source_uri"))
               .join(loaded, "source_uri", "left")

@@ -213,17 +213,23 @@ def dead_letter_by_source(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def message_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
-    """Message ids delivered more than once, and whether their bodies agree."""
-    m = messages_table(spark, tables)
+    """Message ids delivered more than once, and whether their bodies agree.
+
+    Bodies are compared through their smallest and largest value per id, two
+    aggregates Spark combines inside each task, so a much-redelivered id costs
+    one small row per task rather than a shuffle of all its payloads.
+    """
+    m = table(spark, tables, "order_messages")
     return (m.groupBy("message_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.max("delivery_attempt").alias("max_attempt"),
-        F.count_distinct("payload").alias("__bodies"),
-        F.count_if(F.col("payload").isNull()).alias("__nulls"))
+        F.count_if(F.col("payload").isNull()).alias("__nulls"),
+        F.min("payload").alias("__low"),
+        F.max("payload").alias("__high"))
         .where(F.col("deliveries") > 1)
         .select("message_id", "deliveries", "max_attempt",
-                ((F.col("__bodies") + F.when(F.col("__nulls") > 0, 1).otherwise(0)) == 1)
-                .alias("same_payload")))
+                ((F.col("__nulls") == F.col("deliveries"))
+                 | ((F.col("__nulls") == 0) & (F.col("__low") == F.col("__high")))).alias("same_payload")))
 
 
 MESSAGE_REDELIVERIES_SQL = """
