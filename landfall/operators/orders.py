@@ -43,6 +43,12 @@ _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+def _raw_number_pattern(key: str) -> str:
+    """Regex capturing the text of the last ``key: number`` pair of a JSON line."""
+    return (r"(?s).*(?:^|[{,\s])[\"']?" + key + r"[\"']?\s*:\s*"
+            r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]")
+
+
 def _first_error(*errors: Column) -> Column:
     return F.coalesce(*errors)
 
@@ -81,8 +87,12 @@ def parse_orders_lenient(df: DataFrame, line: str = "line") -> DataFrame:
         is_str = t == "STRING"
         absent = v.isNull() | (t == "VOID")
         if f in _STRING_FIELDS:
+            # A number in a string field keeps its source text (1.50 stays 1.50): the
+            # last top-level "key": number of the line, else Spark's rendering.
+            raw = F.regexp_extract(F.col(line), _raw_number_pattern(f), 1)
             values[f] = (F.when(is_str, F.variant_get(v, "$", "string"))
-                         .when(is_num | (t == "BOOLEAN"), v.cast("string")))
+                         .when(is_num, F.when(raw != "", raw).otherwise(v.cast("string")))
+                         .when(t == "BOOLEAN", v.cast("string")))
             checks.append(F.when(t.startswith("OBJECT") | t.startswith("ARRAY"),
                                  F.lit(f"{f}: object or array for a string")).alias(f"__e_{f}"))
             continue

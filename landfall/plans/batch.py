@@ -30,6 +30,7 @@ from landfall.operators.words import count_lines, word_count
 from landfall.sinks.tables import (
     DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, drop_load, ensure_table, new_load_id, read_table,
     replace_table, write_load)
+from landfall.sinks.text import write_text
 from landfall.sources.files import file_manifest, scan_manifest
 
 ON_ERROR = ("dead_letter", "fail")
@@ -171,7 +172,7 @@ def sales_csv_to_text(spark: SparkSession, glob: str, out_dir: str, dead_letter_
             F.col("error").isNotNull(),
             F.raise_error(F.concat(F.lit("sales line failed in "), F.col("path"), F.lit(": "),
                                    F.col("error")))).otherwise(F.col("value")))
-    keep_rows(totals, F.col("error").isNull()).select("value").write.text(out_dir)
+    write_text(keep_rows(totals, F.col("error").isNull()), out_dir)
     if on_error == "dead_letter":
         ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
         bad =sales_line_totals(lines.withColumn("__line", F.col("line")), "__line").where(
@@ -188,10 +189,15 @@ def sales_csv_to_text(spark: SparkSession, glob: str, out_dir: str, dead_letter_
 def word_count_to_text(texts: DataFrame, out_dir: str, text: str = "text") -> DataFrame:
     """Count the words of a text column and write ``word: count`` lines to ``out_dir``."""
     counts = word_count(texts, text)
-    count_lines(counts).write.text(out_dir)
+    write_text(count_lines(counts), out_dir)
     return counts
 
 
+def word_count_files(spark: SparkSession, input_glob: str, out_dir: str) -> DataFrame:
+    """Count the words of every line of the matching text files into ``out_dir``."""
+    return word_count_to_text(spark.read.text(input_glob), out_dir, "value")
+
+
 def table_overwrite(rows: DataFrame, table: str) -> DataFrame:
     """Create the order table if needed and replace its rows with ``rows`` in one commit."""
     spark = rows.sparkSession

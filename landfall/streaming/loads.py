@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.operators.archive import archive_files
 from landfall.operators.dead_letter import (
     dead_letter_rows, file_dead_letter_rows, file_line_outcomes, loaded_rows, message_outcomes)
-from landfall.operators.schemas import SchemaColumn
+from landfall.operators.schemas import SchemaColumn, read_schema_file
 from landfall.sinks.tables import (
     DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, ensure_table, loads, stream_load_prefix,
     write_load)
@@ -91,7 +91,7 @@ def observed_outcomes(outcomes: DataFrame, name: str) -> DataFrame:
 
 def order_messages_to_table(spark: SparkSession, subscription: str, table: str, dead_letter_table: str,
                             checkpoint: str, decode: bool = True,
-                            schema: list[SchemaColumn] | None = None,
+                            schema: list[SchemaColumn] | str | None = None,
                             max_files_per_trigger: int | None = None, available_now: bool = False,
                             metrics_name: str = "order_records") -> StreamingQuery:
     """Stream order messages into the order table every 5 seconds, with dead letters.
@@ -100,7 +100,11 @@ def order_messages_to_table(spark: SparkSession, subscription: str, table: str,
     first byte and conformed to ``schema``, read once by the caller at start);
     ``decode=False`` the text-message load (payloads read as UTF-8, six string
     columns).  Rows and bytes per batch are reported as observed metrics.
+    ``schema`` may be a schema file's path, read here once before the query
+    starts, so an unreadable file stops the job before any row is written.
     """
+    if isinstance(schema, str):
+        schema = read_schema_file(spark, schema)
     columns = [(c.name, c.data_type) for c in schema] if schema else ORDER_TABLE_SCHEMA
     ensure_table(spark, table, columns)
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
