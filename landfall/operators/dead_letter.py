@@ -51,7 +51,9 @@ def message_outcomes(messages: DataFrame, decode: bool = True,
     lines = F.when(failed, F.array(F.lit(None).cast("string"))).otherwise(record_lines(F.col("text")))
     base = dec.select(
         *[c for c in ("message_id", "publish_time", "delivery_attempt", "attributes") if c in messages.columns],
-        "payload",
+        # Only a failed payload is needed downstream (in its dead letter); good
+        # payloads are not copied onto each of their record lines.
+        F.when(failed, p).alias("payload"),
         failed.alias("__failed"),
         F.when(failed, reason).alias("__reason"),
         F.when(failed, detail).alias("__detail"),

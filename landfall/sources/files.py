@@ -150,16 +150,18 @@ def stream_files(spark: SparkSession, glob: str, max_files_per_trigger: int | No
                                     F.col("value").alias("line"))
 
 
-def new_hidden_files(spark: SparkSession, glob: str, seen: DataFrame) -> DataFrame:
-    """Manifest of the files matching ``glob`` with hidden names not yet in ``seen``.
-
-    ``seen`` holds the ``path`` of every file already loaded.  The listing is
-    the same metadata walk Spark's own file source does on each trigger; only
-    the hidden names, a handful, are looked up in ``seen``, and the result is
-    a fixed list, so a job may write to the table ``seen`` reads from.
+def new_hidden_files(spark: SparkSession, glob: str, seen: DataFrame, empty: bool = False) -> DataFrame:
+    """Manifest of matching files Spark's file stream source cannot deliver, not yet in ``seen``.
+
+    Those are files with hidden names and, with ``empty=True``, zero-length files
+    (the source lists them but they yield no row to record).  ``seen`` holds
+    the ``path`` of every file already handled.  The listing is the same
+    metadata walk Spark's own file source does on each trigger; only these few
+    names are looked up in ``seen``, and the result is a fixed list, so a job
+    may write to the table ``seen`` reads from.
     """
     try:
-        files = [(p, n) for p, n in list_glob(spark, glob) if is_hidden_name(p)]
+        files = [(p, n) for p, n in list_glob(spark, glob) if is_hidden_name(p) or (empty and n == 0)]
     except FileNotFoundError:
         files = []
     if files:

@@ -139,8 +139,8 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
     """Watch ``root + glob`` forever, append each new file's rows, archive files after commit.
 
     The folder is polled every 30 seconds.  Files with names Spark's file
-    source skips (``_tmp...``) are listed at each micro-batch and loaded with it
-    when no earlier batch has recorded them.  A micro-batch writes its rows, its
+    source skips (``_tmp...``) and empty files are listed at each micro-batch
+    and handled with it when no earlier batch has recorded them.  A micro-batch writes its rows, its
     dead letters and the list of its files (``pending_table``), all under the
     batch's load id; the files of earlier batches, which have committed, are
     archived at the start of the next batch, and the last batch's by
@@ -161,14 +161,15 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
         archive_pending(session, root, pending_table, archive_log, before_batch=batch_id)
         seen = (session.table(pending_table).where(F.col(LOAD_ID) != load)
                 .select(F.col("source_uri").alias("path")))
-        hidden = new_hidden_files(session, root + glob, seen)
-        batch = batch.unionByName(file_line_outcomes(scan_manifest(session, hidden)))
+        extra = new_hidden_files(session, root + glob, seen, empty=True)
+        batch = batch.unionByName(file_line_outcomes(scan_manifest(session, extra)))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_load(loaded_rows(batch, names), table, load)
             write_load(file_dead_letter_rows(batch), dead_letter_table, load)
-            write_load(batch.select(F.col("path").alias("source_uri")).distinct()
-                       .withColumn("batch_id", F.lit(batch_id).cast("long")), pending_table, load)
+            files = batch.select("path").unionByName(extra.select("path")).distinct()
+            write_load(files.select(F.col("path").alias("source_uri"),
+                                    F.lit(batch_id).cast("long").alias("batch_id")), pending_table, load)
         finally:
             batch.unpersist()
 
