@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from landfall.operators.archive import archive_files, archive_plan
 from landfall.sources.files import file_manifest, qualify
