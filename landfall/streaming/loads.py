@@ -89,7 +89,8 @@ def observed_outcomes(outcomes: DataFrame, name: str) -> DataFrame:
                             F.coalesce(F.sum(F.octet_length(line)), F.lit(0)).cast("long").alias("bytes"))
 
 
-def order_messages_to_table(spark: SparkSession, subscription: str, table: str, dead_letter_table: str,
+def order_messages_to_table(spark: SparkSession, subscription: str | DataFrame, table: str,
+                            dead_letter_table: str,
                             checkpoint: str, decode: bool = True,
                             schema: list[SchemaColumn] | str | None = None,
                             max_files_per_trigger: int | None = None, available_now: bool = False,
@@ -102,13 +103,16 @@ def order_messages_to_table(spark: SparkSession, subscription: str, table: str,
     columns).  Rows and bytes per batch are reported as observed metrics.
     ``schema`` may be a schema file's path, read here once before the query
     starts, so an unreadable file stops the job before any row is written.
+    ``subscription`` is a drop folder of captured deliveries, or a streaming
+    DataFrame of deliveries (for example ``sources.messages.from_kafka(...)``).
     """
     if isinstance(schema, str):
         schema = read_schema_file(spark, schema)
     columns = [(c.name, c.data_type) for c in schema] if schema else ORDER_TABLE_SCHEMA
     ensure_table(spark, table, columns)
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
-    messages = stream_binary_messages(spark, subscription, max_files_per_trigger)
+    messages = (subscription if isinstance(subscription, DataFrame)
+                else stream_binary_messages(spark, subscription, max_files_per_trigger))
     outcomes = observed_outcomes(message_outcomes(messages, decode=decode, schema=schema), metrics_name)
     sink = _message_sink(table, dead_letter_table, [c for c, _ in columns], stream_load_prefix(checkpoint))
     return _start(outcomes, sink, checkpoint, LOAD_TRIGGER, available_now)
