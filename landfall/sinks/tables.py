@@ -104,5 +104,16 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_load_prefix(checkpoint: str) -> str:
-    """Stable prefix for the loads of one stream, derived from its checkpoint."""
+    """Stable prefix for the loads of one stream, derived from its checkpoint path."""
     return "stream-" + uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:16]
+
+
+def batch_load_id(batch: DataFrame, batch_id: int, fallback_prefix: str) -> str:
+    """Load id of one micro-batch: the stream's query id and the batch id.
+
+    The query id is kept in the checkpoint, so a batch replayed after a
+    restart gets the same id and rewrites its own partition.
+    """
+    qid = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    prefix = f"stream-{qid.replace('-', '')}" if qid else fallback_prefix
+    return f"{prefix}-{batch_id}"

@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "path string, length bigint"
+
+# Files a stream takes into one micro-batch at most, so a backlog is worked off
+# in bounded batches instead of one batch the size of the backlog.
+MAX_FILES_PER_TRIGGER = 1000
 LINES_SCHEMA = "path string, line string"
 
 
@@ -132,7 +136,8 @@ def scan_text(spark: SparkSession, glob: str) -> DataFrame:
     return scan_manifest(spark, file_manifest(spark, glob)).select(F.col("line").alias("value"))
 
 
-def stream_files(spark: SparkSession, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, glob: str,
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the lines of each new file matching ``glob`` once, as ``path, line``.
 
     Spark's file stream source remembers the files it has read in the query's

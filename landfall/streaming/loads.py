@@ -24,9 +24,9 @@ from landfall.operators.dead_letter import (
     dead_letter_rows, file_dead_letter_rows, file_line_outcomes, loaded_rows, message_outcomes)
 from landfall.operators.schemas import SchemaColumn, read_schema_file
 from landfall.sinks.tables import (
-    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, ensure_table, loads, stream_load_prefix,
-    write_load)
-from landfall.sources.files import new_hidden_files, scan_manifest, stream_files
+    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, batch_load_id, ensure_table, loads,
+    stream_load_prefix, write_load)
+from landfall.sources.files import MAX_FILES_PER_TRIGGER, new_hidden_files, scan_manifest, stream_files
 from landfall.sources.messages import stream_binary_messages
 
 FOLDER_POLL = "30 seconds"
@@ -60,7 +60,7 @@ def append_stream(rows: DataFrame, table: str, columns: list[tuple[str, str]], c
     names = [c for c, _ in columns]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_load(batch.select(*names), table, f"{prefix}-{batch_id}")
+        write_load(batch.select(*names), table, batch_load_id(batch, batch_id, prefix))
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
@@ -72,9 +72,9 @@ def append_stream(rows: DataFrame, table: str, columns: list[tuple[str, str]], c
 
 def _message_sink(table: str, dead_letter_table: str, names: list[str], prefix: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
+        load = batch_load_id(batch, batch_id, prefix)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            load = f"{prefix}-{batch_id}"
             write_load(loaded_rows(batch, names), table, load)
             write_load(dead_letter_rows(batch), dead_letter_table, load)
         finally:
@@ -93,7 +93,8 @@ def order_messages_to_table(spark: SparkSession, subscription: str | DataFrame,
                             dead_letter_table: str,
                             checkpoint: str, decode: bool = True,
                             schema: list[SchemaColumn] | str | None = None,
-                            max_files_per_trigger: int | None = None, available_now: bool = False,
+                            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+                            available_now: bool = False,
                             metrics_name: str = "order_records") -> StreamingQuery:
     """Stream order messages into the order table every 5 seconds, with dead letters.
 
@@ -138,7 +139,7 @@ def archive_pending(spark: SparkSession, root: str, pending_table: str, archive_
 
 def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, dead_letter_table: str,
                        checkpoint: str, pending_table: str, archive_log: str,
-                       max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                        available_now: bool = False) -> StreamingQuery:
     """Watch ``root + glob`` forever, append each new file's rows, archive files after commit.
 
@@ -161,7 +162,7 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        load = f"{prefix}-{batch_id}"
+        load = batch_load_id(batch, batch_id, prefix)
         archive_pending(session, root, pending_table, archive_log, before_batch=batch_id)
         seen = (session.table(pending_table).where(F.col(LOAD_ID) != load)
                 .select(F.col("source_uri").alias("path")))
@@ -193,7 +194,7 @@ def archive_status(spark: SparkSession, archive_log: str) -> DataFrame:
 
 
 def watch_file_lines(spark: SparkSession, glob: str, table: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None,
+                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                      available_now: bool = False) -> StreamingQuery:
     """Append the lines (``path, line``) of every new file matching ``glob`` to a table, once.
 
@@ -206,7 +207,7 @@ def watch_file_lines(spark: SparkSession, glob: str, table: str, checkpoint: str
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        load = f"{prefix}-{batch_id}"
+        load = batch_load_id(batch, batch_id, prefix)
         seen = session.table(table).where(F.col(LOAD_ID) != load)
         hidden = scan_manifest(session, new_hidden_files(session, glob, seen))
         write_load(batch.select("path", "line").unionByName(hidden), table, load)
