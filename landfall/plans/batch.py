@@ -60,8 +60,7 @@ def load_file_lines(lines: DataFrame, table: str, dead_letter_table: str,
     outcomes = file_line_outcomes(lines) if "stage" not in lines.columns else lines
     if on_error == "fail":
         outcomes = fail_on_error(outcomes, F.col("path"))
-    load_id = load_id or new_load_id()
-    replace_table(loaded_rows(outcomes), table, load_id)
+    load_id = replace_table(loaded_rows(outcomes), table, load_id)
     if on_error == "dead_letter":
         write_load(file_dead_letter_rows(outcomes), dead_letter_table, load_id)
     return load_id
@@ -130,8 +129,7 @@ def _load_messages(messages: DataFrame, table: str, dead_letter_table: str, deco
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
     outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load_id = new_load_id()
-        replace_table(loaded_rows(outcomes, [c for c, _ in columns]), table, load_id)
+        load_id = replace_table(loaded_rows(outcomes, [c for c, _ in columns]), table)
         write_load(dead_letter_rows(outcomes), dead_letter_table, load_id)
     finally:
         outcomes.unpersist()

@@ -1,7 +1,9 @@
 """Catalog tables that batch loads and streams write safely.
 
 Every table written here is a Parquet table partitioned by a hidden ``load_id``
-column.  Each write goes to one partition named by its load:
+column.  Each write goes to one partition named by its load (one partition per
+micro-batch; :func:`compact_loads` merges settled ones so a long-running stream
+does not accumulate them):
 
 * a micro-batch writes partition ``<stream>-<batch id>`` with dynamic partition
   overwrite, so replaying the batch after a crash rewrites that partition
@@ -55,18 +57,21 @@ def _aligned(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target])
 
 
-def write_load(df: DataFrame, table: str, load_id: str) -> None:
+def write_load(df: DataFrame, table: str, load_id: str, fresh: bool = False) -> None:
     """Write ``df`` as the whole of partition ``load_id``; a repeat replaces it.
 
     The write is an ``INSERT OVERWRITE`` of that one static partition, so other
     loads are never touched, and Spark's commit protocol makes the new files
-    visible only when every task has finished.
+    visible only when every task has finished.  ``fresh=True`` marks a load id
+    never used before: the rows are then appended into the new partition,
+    which also lets ``df`` read from ``table`` itself.
     """
     spark = df.sparkSession
     view = f"__load_{uuid.uuid4().hex}"
     _aligned(df, spark, table).createOrReplaceTempView(view)
+    verb = "INTO" if fresh else "OVERWRITE"
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{LOAD_ID}` = '{load_id}') "
+        spark.sql(f"INSERT {verb} TABLE {table} PARTITION (`{LOAD_ID}` = '{load_id}') "
                   f"SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
@@ -85,8 +90,9 @@ def replace_table(df: DataFrame, table: str, load_id: str | None = None) -> str:
     table as it was.  Returns the load id.
     """
     spark = df.sparkSession
+    fresh = load_id is None
     load_id = load_id or new_load_id()
-    write_load(df, table, load_id)
+    write_load(df, table, load_id, fresh=fresh)
     drop_load(spark, table, *[x for x in loads(spark, table) if x != load_id])
     return load_id
 
@@ -117,3 +123,35 @@ def batch_load_id(batch: DataFrame, batch_id: int, fallback_prefix: str) -> str:
     qid = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     prefix = f"stream-{qid.replace('-', '')}" if qid else fallback_prefix
     return f"{prefix}-{batch_id}"
+
+
+def _stream_batch(load_id: str) -> tuple[str, int] | None:
+    head, _, tail = load_id.rpartition("-")
+    if load_id.startswith("stream-") and tail.isdigit():
+        return head, int(tail)
+    return None
+
+
+def compact_loads(spark: SparkSession, table: str) -> str | None:
+    """Merge the table's settled loads into one, keeping the row bag unchanged.
+
+    Every micro-batch adds a partition, so a long-running stream leaves many
+    small ones.  This rewrites all loads except each stream's newest batch
+    (which a restart may still replay) as a single new load, then drops
+    exactly the loads it read; loads written meanwhile are untouched.  Returns
+    the new load id, or None when there was nothing to merge.
+    """
+    current = loads(spark, table)
+    newest: dict[str, int] = {}
+    for x in current:
+        sb = _stream_batch(x)
+        if sb:
+            newest[sb[0]] = max(newest.get(sb[0], -1), sb[1])
+    settled = [x for x in current
+               if not (_stream_batch(x) and _stream_batch(x)[1] == newest[_stream_batch(x)[0]])]
+    if len(settled) < 2:
+        return None
+    merged = new_load_id("compacted")
+    write_load(spark.table(table).where(F.col(LOAD_ID).isin(settled)), table, merged, fresh=True)
+    drop_load(spark, table, *settled)
+    return merged

@@ -156,3 +156,18 @@ def test_folder_watch_loads_and_archives_each_file_once(spark, db, tmp_path):
     status = {os.path.basename(r.source_uri): r.status for r in loads.archive_status(spark, f"{db}.archive_log").collect()}
     assert status == {"a.json": "moved", "_b.json": "moved", "c.json": "moved"}
     assert read_table(spark, f"{db}.dead").count() == 1
+
+
+def test_compaction_keeps_rows_and_the_newest_batch(spark, db):
+    from landfall.sinks.tables import compact_loads, loads
+    t = f"{db}.orders"
+    ensure_table(spark, t, ORDER_TABLE_SCHEMA)
+    for b in range(4):
+        write_load(_rows(spark, 2, f"S{b}"), t, f"stream-abc-{b}")
+    write_load(_rows(spark, 3, "B"), t, "batch-1")
+    before = sorted(tuple(r) for r in read_table(spark, t).collect())
+    merged = compact_loads(spark, t)
+    assert sorted(loads(spark, t)) == sorted([merged, "stream-abc-3"])
+    assert sorted(tuple(r) for r in read_table(spark, t).collect()) == before
+    write_load(_rows(spark, 2, "S3"), t, "stream-abc-3")
+    assert sorted(tuple(r) for r in read_table(spark, t).collect()) == before
