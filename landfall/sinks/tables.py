@@ -125,6 +125,11 @@ def batch_load_id(batch: DataFrame, batch_id: int, fallback_prefix: str) -> str:
     return f"{prefix}-{batch_id}"
 
 
+# Loads that may be merged: stream batches, batch loads and earlier merges.
+# Other loads (an archive log's per-batch records) keep their identity.
+_MERGEABLE = ("stream-", "batch-", "compacted-")
+
+
 def _stream_batch(load_id: str) -> tuple[str, int] | None:
     head, _, tail = load_id.rpartition("-")
     if load_id.startswith("stream-") and tail.isdigit():
@@ -141,7 +146,7 @@ def compact_loads(spark: SparkSession, table: str) -> str | None:
     exactly the loads it read; loads written meanwhile are untouched.  Returns
     the new load id, or None when there was nothing to merge.
     """
-    current = loads(spark, table)
+    current = [x for x in loads(spark, table) if x.startswith(_MERGEABLE)]
     newest: dict[str, int] = {}
     for x in current:
         sb = _stream_batch(x)

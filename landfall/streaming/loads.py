@@ -143,14 +143,14 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
                        available_now: bool = False) -> StreamingQuery:
     """Watch ``root + glob`` forever, append each new file's rows, archive files after commit.
 
-    The folder is polled every 30 seconds.  Files with names Spark's file
-    source skips (``_tmp...``) and empty files are listed at each micro-batch
-    and handled with it when no earlier batch has recorded them.  A micro-batch writes its rows, its
+    The folder is polled every 30 seconds.  A micro-batch writes its rows, its
     dead letters and the list of its files (``pending_table``), all under the
     batch's load id; the files of earlier batches, which have committed, are
     archived at the start of the next batch, and the last batch's by
     :func:`finish_folder_watch` when the query stops.  Moves are idempotent and
-    logged in ``archive_log``.
+    logged in ``archive_log``.  Files Spark's file source skips for their names
+    (``_tmp...``) and empty files are listed at each micro-batch and handled
+    with it when no earlier batch has recorded them.
     """
     ensure_table(spark, table, ORDER_TABLE_SCHEMA)
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
