@@ -28,8 +28,8 @@ from landfall.operators.sales import sales_line_totals
 from landfall.operators.schemas import SchemaColumn
 from landfall.operators.words import count_lines, word_count
 from landfall.sinks.tables import (
-    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, drop_load, ensure_table, new_load_id, read_table,
-    replace_table, write_load)
+    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, current_table, drop_load, ensure_table,
+    new_load_id, read_table, replace_table, write_load)
 from landfall.sinks.text import write_text
 from landfall.sources.files import file_manifest, scan_manifest
 
@@ -111,13 +111,14 @@ def _load_and_archive(spark, root, manifest, outcomes, table, dead_letter_table,
     staged = archive_log + "_counts"
     ensure_table(spark, staged, ARCHIVE_LOG_SCHEMA)
     write_load(counts, staged, load_id)
-    logged = spark.table(staged).where(F.col(LOAD_ID) == load_id).select("source_uri", "rows_loaded")
+    logged = (current_table(spark, staged).where(F.col(LOAD_ID) == load_id)
+              .select("source_uri", "rows_loaded"))
     moves = archive_files(manifest, root)
     report = moves.join(logged, "source_uri", "left").select(
         "source_uri", "target_uri", "status", F.coalesce(F.col("rows_loaded"), F.lit(0)).alias("rows_loaded"))
     write_load(report, archive_log, load_id)
     drop_load(spark, staged, load_id)
-    return spark.table(archive_log).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+    return current_table(spark, archive_log).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
 
 def _load_messages(messages: DataFrame, table: str, dead_letter_table: str, decode: bool,

@@ -105,8 +105,18 @@ def drop_load(spark: SparkSession, table: str, *load_ids: str) -> None:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table's rows, without the ``load_id`` column."""
-    return spark.table(table).drop(LOAD_ID)
+    """The table's current rows, without the ``load_id`` column.
+
+    The table is refreshed first: streams write from their own sessions, and
+    a session's cached file listing would otherwise miss a rewritten load.
+    """
+    return current_table(spark, table).drop(LOAD_ID)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table as it is now (with ``load_id``), its file listing refreshed."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def stream_load_prefix(checkpoint: str) -> str:
@@ -157,6 +167,6 @@ def compact_loads(spark: SparkSession, table: str) -> str | None:
     if len(settled) < 2:
         return None
     merged = new_load_id("compacted")
-    write_load(spark.table(table).where(F.col(LOAD_ID).isin(settled)), table, merged, fresh=True)
+    write_load(current_table(spark, table).where(F.col(LOAD_ID).isin(settled)), table, merged, fresh=True)
     drop_load(spark, table, *settled)
     return merged

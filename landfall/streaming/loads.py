@@ -24,8 +24,8 @@ from landfall.operators.dead_letter import (
     dead_letter_rows, file_dead_letter_rows, file_line_outcomes, loaded_rows, message_outcomes)
 from landfall.operators.schemas import SchemaColumn, read_schema_file
 from landfall.sinks.tables import (
-    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, batch_load_id, ensure_table, loads,
-    stream_load_prefix, write_load)
+    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, batch_load_id, current_table, ensure_table,
+    loads, stream_load_prefix, write_load)
 from landfall.sources.files import MAX_FILES_PER_TRIGGER, new_hidden_files, scan_manifest, stream_files
 from landfall.sources.messages import stream_binary_messages
 
@@ -128,7 +128,7 @@ def archive_pending(spark: SparkSession, root: str, pending_table: str, archive_
     call moves that batch's files again (moves are idempotent).
     """
     done = {int(x.rsplit("-", 1)[1]) for x in loads(spark, archive_log) if x.startswith("archive-")}
-    pending = spark.table(pending_table)
+    pending = current_table(spark, pending_table)
     if before_batch is not None:
         pending = pending.where(F.col("batch_id") < before_batch)
     batches = [r[0] for r in pending.select("batch_id").distinct().collect()]
@@ -164,7 +164,7 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
         session = batch.sparkSession
         load = batch_load_id(batch, batch_id, prefix)
         archive_pending(session, root, pending_table, archive_log, before_batch=batch_id)
-        seen = (session.table(pending_table).where(F.col(LOAD_ID) != load)
+        seen = (current_table(session, pending_table).where(F.col(LOAD_ID) != load)
                 .select(F.col("source_uri").alias("path")))
         extra = new_hidden_files(session, root + glob, seen, empty=True)
         batch = batch.unionByName(file_line_outcomes(scan_manifest(session, extra)))
@@ -190,7 +190,7 @@ def finish_folder_watch(spark: SparkSession, query: StreamingQuery, root: str, p
 
 def archive_status(spark: SparkSession, archive_log: str) -> DataFrame:
     """Archive outcome of every watched file that has been archived."""
-    return spark.table(archive_log).drop(LOAD_ID)
+    return current_table(spark, archive_log).drop(LOAD_ID)
 
 
 def watch_file_lines(spark: SparkSession, glob: str, table: str, checkpoint: str,
@@ -208,7 +208,7 @@ def watch_file_lines(spark: SparkSession, glob: str, table: str, checkpoint: str
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         load = batch_load_id(batch, batch_id, prefix)
-        seen = session.table(table).where(F.col(LOAD_ID) != load)
+        seen = current_table(session, table).where(F.col(LOAD_ID) != load)
         hidden = scan_manifest(session, new_hidden_files(session, glob, seen))
         write_load(batch.select("path", "line").unionByName(hidden), table, load)
 

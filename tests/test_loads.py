@@ -171,3 +171,46 @@ def test_compaction_keeps_rows_and_the_newest_batch(spark, db):
     assert sorted(tuple(r) for r in read_table(spark, t).collect()) == before
     write_load(_rows(spark, 2, "S3"), t, "stream-abc-3")
     assert sorted(tuple(r) for r in read_table(spark, t).collect()) == before
+
+
+def _forget_last_commit(checkpoint):
+    """Make the stream replay its last micro-batch, as after a crash before commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(last)
+
+
+def test_replayed_batch_adds_nothing_twice(spark, db, tmp_path):
+    msgs = _messages(spark)
+    folder = str(tmp_path / "subscription")
+    msgs.write.parquet(folder)
+    checkpoint = str(tmp_path / "checkpoint")
+    args = (spark, folder, f"{db}.orders", f"{db}.dead", checkpoint)
+    loads.order_messages_to_table(*args, available_now=True).awaitTermination()
+    before = (read_table(spark, f"{db}.orders").count(), read_table(spark, f"{db}.dead").count())
+    replayed = _forget_last_commit(checkpoint)
+    q = loads.order_messages_to_table(*args, available_now=True)
+    q.awaitTermination()
+    assert any(p["batchId"] == replayed for p in q.recentProgress)
+    after = (read_table(spark, f"{db}.orders").count(), read_table(spark, f"{db}.dead").count())
+    assert after == before and before[0] == 5
+
+
+def test_replayed_watch_batch_loads_and_moves_once(spark, db, tmp_path):
+    root = qualify(spark, _bucket(tmp_path, {"input_data/a.json": [GOOD % 1, GOOD % 2]})) + "/"
+    checkpoint = str(tmp_path / "checkpoint")
+    args = (spark, root, "input_data/*.json", f"{db}.orders", f"{db}.dead", checkpoint,
+            f"{db}.pending", f"{db}.archive_log")
+    loads.order_folder_watch(*args, available_now=True).awaitTermination()
+    _forget_last_commit(checkpoint)
+    q = loads.order_folder_watch(*args, available_now=True)
+    q.awaitTermination()
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log")
+    assert read_table(spark, f"{db}.orders").count() == 2
+    status = [(os.path.basename(r.source_uri), r.status)
+              for r in loads.archive_status(spark, f"{db}.archive_log").collect()]
+    assert status == [("a.json", "moved")]
