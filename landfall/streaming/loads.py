@@ -14,6 +14,8 @@ loads for messages); pass ``available_now=True`` to drain what is there and stop
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +129,7 @@ def archive_pending(spark: SparkSession, root: str, pending_table: str, archive_
     ``archive-k`` in the same job, so a failure leaves no record and the next
     call moves that batch's files again (moves are idempotent).
     """
-    done = {int(x.rsplit("-", 1)[1]) for x in loads(spark, archive_log) if x.startswith("archive-")}
+    done = {int(x[len("archive-"):]) for x in loads(spark, archive_log) if x.startswith("archive-")}
     pending = current_table(spark, pending_table)
     if before_batch is not None:
         pending = pending.where(F.col("batch_id") < before_batch)
@@ -182,9 +184,33 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
 
 
 def finish_folder_watch(spark: SparkSession, query: StreamingQuery, root: str, pending_table: str,
-                        archive_log: str) -> None:
-    """Stop the watch and archive the files of its last committed batches."""
+                        archive_log: str, glob: str | None = None, table: str | None = None,
+                        dead_letter_table: str | None = None) -> None:
+    """Stop the watch and archive the files of its last committed batches.
+
+    Given ``glob`` and the two tables, it first loads the files no micro-batch
+    could take up: hidden names or empty files that arrived after the last
+    file Spark's source delivered.  They are recorded like a batch of their
+    own (a negative batch id), so a later run of the watch skips them.
+    """
     query.stop()
+    if glob is not None and table is not None and dead_letter_table is not None:
+        pending = current_table(spark, pending_table)
+        extra = new_hidden_files(spark, root + glob,
+                                 pending.select(F.col("source_uri").alias("path")), empty=True)
+        if extra.count():
+            sweeps = pending.where(F.col("batch_id") < 0).select("batch_id").distinct().count()
+            load = f"sweep-{uuid.uuid4().hex}"
+            outcomes = file_line_outcomes(scan_manifest(spark, extra)).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                names = [c for c, _ in ORDER_TABLE_SCHEMA]
+                write_load(loaded_rows(outcomes, names), table, load, fresh=True)
+                write_load(file_dead_letter_rows(outcomes), dead_letter_table, load, fresh=True)
+                write_load(extra.select(F.col("path").alias("source_uri"),
+                                        F.lit(-(sweeps + 1)).cast("long").alias("batch_id")),
+                           pending_table, load, fresh=True)
+            finally:
+                outcomes.unpersist()
     archive_pending(spark, root, pending_table, archive_log)
 
 

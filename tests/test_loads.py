@@ -214,3 +214,26 @@ def test_replayed_watch_batch_loads_and_moves_once(spark, db, tmp_path):
     status = [(os.path.basename(r.source_uri), r.status)
               for r in loads.archive_status(spark, f"{db}.archive_log").collect()]
     assert status == [("a.json", "moved")]
+
+
+def test_watch_stop_takes_up_files_no_batch_delivered(spark, db, tmp_path):
+    root = qualify(spark, _bucket(tmp_path, {"input_data/a.json": [GOOD % 1]})) + "/"
+    checkpoint = str(tmp_path / "checkpoint")
+    tables = (f"{db}.orders", f"{db}.dead")
+    args = (spark, root, "input_data/*.json", *tables, checkpoint, f"{db}.pending", f"{db}.archive_log")
+    q = loads.order_folder_watch(*args, available_now=True)
+    q.awaitTermination()
+    _bucket(tmp_path, {"input_data/_late.json": [GOOD % 2], "input_data/empty.json": []})
+    q = loads.order_folder_watch(*args, available_now=True)
+    q.awaitTermination()
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", "input_data/*.json",
+                              *tables)
+    assert sorted(r.Order_ID for r in read_table(spark, f"{db}.orders").collect()) == ["A-1", "A-2"]
+    status = sorted((os.path.basename(r.source_uri), r.status)
+                    for r in loads.archive_status(spark, f"{db}.archive_log").collect())
+    assert status == [("_late.json", "moved"), ("a.json", "moved"), ("empty.json", "moved")]
+    q = loads.order_folder_watch(*args, available_now=True)
+    q.awaitTermination()
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", "input_data/*.json",
+                              *tables)
+    assert read_table(spark, f"{db}.orders").count() == 2
