@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.rows import keep_rows
-from landfall.functions.text import attribute_value, record_lines, utf8_text
+from landfall.functions.text import attribute_value, java_double_text, record_lines, utf8_text
 from landfall.operators.orders import (FILE_FIELDS, TABLE_COLUMNS, parse_orders_lenient,
                                        parse_orders_strict)
 from landfall.operators.payloads import decompress_payloads
 from landfall.operators.schemas import FIXED_ORDER_SCHEMA, SchemaColumn, conform_columns
-from landfall.functions.text import java_double_text
 
+# Stages at which a delivery or line can fail.
 DECODE, PARSE, CONFORM = "decode", "parse", "conform"
-def _empty_attributes():
+
+
+def _empty_attributes() -> Column:
     return F.array().cast("array<struct<key:string,value:string>>")
 
 
