@@ -6,8 +6,8 @@ refused, since its target would be the file itself.
 
 Moves run on executors, one task per slice of the manifest, through pyarrow's
 filesystem layer (local, HDFS, GCS or S3 as installed).  Each move is
-idempotent: copy to a temporary name beside the target, rename it into place,
-then delete the source.  An existing target of the same size counts as an
+idempotent: a rename within one filesystem, else a copy to a temporary name
+beside the target, renamed into place before the source is removed.  An existing target of the same size counts as an
 earlier copy (only the source is deleted); one of a different size is a
 conflict and nothing changes.  A missing source with an existing target counts
 as already moved, so a rerun after a partial failure finishes the job and
@@ -58,10 +58,10 @@ def matches_glob(path: Column, root: str, glob: str) -> Column:
 def _move_one(src: str, tgt: str | None) -> str:
     if tgt is None:
         return REFUSED
-    sfs, spath = open_fs(src)
-    tfs, tpath = open_fs(tgt)
     from pyarrow import fs as pafs
 
+    sfs, spath = open_fs(src)
+    tfs, tpath = open_fs(tgt)
     s_info = sfs.get_file_info(spath)
     t_info = tfs.get_file_info(tpath)
     s_there = s_info.type == pafs.FileType.File
@@ -71,11 +71,16 @@ def _move_one(src: str, tgt: str | None) -> str:
             return MOVED
         if t_info.size != s_info.size:
             return CONFLICT
+        # An earlier run copied the file but did not get to remove the source.
         sfs.delete_file(spath)
         return MOVED
     if not s_there:
         return MISSING
     tfs.create_dir(posixpath.dirname(tpath), recursive=True)
+    if sfs.type_name == tfs.type_name:
+        # One filesystem: a rename, so the file is always whole at one of the two names.
+        sfs.move(spath, tpath)
+        return MOVED
     tmp = f"{tpath}.copying-{uuid.uuid4().hex}"
     with sfs.open_input_stream(spath) as i, tfs.open_output_stream(tmp) as o:
         while True:
