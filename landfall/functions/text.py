@@ -34,17 +34,19 @@ def java_double_text(c: Column) -> Column:
     ``1275.0``, ``-0.5``, ``1.0E7`` at or above 10^7, ``1.0E-4`` below 10^-3,
     ``NaN`` and ``Infinity``.  Spark's own cast already uses that layout; on JDK 17
     it sometimes keeps a digit more than needed (``9.999999999999999E22`` for
-    1e23).  Such renderings have 16 or more significant digits, and for those
-    the 15-digit rounding is tried first, then 16, keeping the first that reads
-    back to the same double.
+    1e23, or 18 digits where 17 do).  Such renderings have 16 or more
+    significant digits, and for those the 15-, 16- and 17-digit roundings are
+    tried in turn, keeping the first that reads back to the same double.
     """
     s = c.cast("string")
     digits = F.length(F.regexp_replace(F.regexp_extract(s, r"^-?([0-9.]+)", 1), r"[.]", ""))
     p15 = F.format_string("%.14e", c)
     p16 = F.format_string("%.15e", c)
+    p17 = F.format_string("%.16e", c)
     shorter = (
         F.when(try_cast(p15, "double") == c, _sci_to_java(p15))
         .when(try_cast(p16, "double") == c, _sci_to_java(p16))
+        .when(try_cast(p17, "double") == c, _sci_to_java(p17))
         .otherwise(s)
     )
     return F.when(c.isNull(), F.lit(None)).when(digits >= 16, shorter).otherwise(s)
