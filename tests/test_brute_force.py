@@ -1,5 +1,6 @@
 """Spark expressions against plain-Python versions of the same rules, on random rows."""
 
+import json
 import math
 import random
 import re
@@ -99,3 +100,114 @@ def test_sales_lines_match_python(spark):
     got = {r.id: (r.value, r.error) for r in sales.sales_line_totals(df).collect()}
     for i, l in enumerate(lines):
         assert got[i] == java_sales(l), repr(l)
+
+
+VALUES = [
+    ("s", "Home"), ("s", " x "), ("s", "12.5"), ("s", "7"), ("s", "-3"), ("s", "1e2"), ("s", "abc"),
+    ("n", "7"), ("n", "-2"), ("n", "2.0"), ("n", "2.5"), ("n", "-12.9"), ("n", "1e3"),
+    ("n", "3000000000"), ("b", "true"), ("z", "null"), ("o", '{"a":1}'), ("a", "[1,2]"),
+]
+NUMBER_TEXT = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
+
+
+def _json_value(kind, text):
+    return json.dumps(text) if kind == "s" else text
+
+
+def _random_object(rng, keys):
+    pairs = []
+    for k in keys:
+        for _ in range(rng.choice([0, 1, 1, 1, 2])):
+            pairs.append((k, rng.choice(VALUES)))
+    if rng.random() < 0.3:
+        pairs.append(("extra", rng.choice(VALUES)))
+    rng.shuffle(pairs)
+    line = "{" + ",".join(f'"{k}":{_json_value(*v)}' for k, v in pairs) + "}"
+    return line, pairs
+
+
+def lenient_expected(pairs):
+    last = {}
+    for k, v in pairs:
+        last[k] = v
+    out = {}
+    for f in ("orderID", "category", "subCategory"):
+        kind, text = last.get(f, ("z", "null"))
+        if kind in "oa":
+            return None
+        out[f] = {"s": text, "n": text, "b": text, "z": None}[kind]
+    for f in ("amount", "profit", "quantity"):
+        kind, text = last.get(f, ("z", "null"))
+        if kind == "z":
+            out[f] = 0 if f == "quantity" else 0.0
+            continue
+        if kind not in "sn" or (kind == "s" and not NUMBER_TEXT.fullmatch(text)):
+            return None
+        x = float(text)
+        if f == "quantity":
+            if x != math.floor(x) or not -(2 ** 31) <= x < 2 ** 31:
+                return None
+            x = int(x)
+        out[f] = x
+    return out
+
+
+def strict_expected(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        return None
+    got = dict(pairs)
+    out = {}
+    for key, name in (("OrderID", "Order_ID"), ("Category", "Category"), ("SubCategory", "Sub_Category")):
+        kind, text = got.get(key, ("z", "null"))
+        if kind != "s":
+            return None
+        out[name] = text
+    for key in ("Amount", "Profit", "Quantity"):
+        kind, text = got.get(key, ("z", "null"))
+        if kind == "n":
+            x = math.trunc(float(text))
+        elif kind == "s" and re.fullmatch(r"[+-]?[0-9]+", text):
+            x = int(text)
+        else:
+            return None
+        if not -(2 ** 31) <= x < 2 ** 31:
+            return None
+        out[key] = x
+    return out
+
+
+def test_lenient_parser_matches_python(spark):
+    from landfall.operators import orders
+    rng = random.Random(5)
+    cases = [_random_object(rng, ["orderID", "amount", "profit", "quantity", "category", "subCategory"])
+             for _ in range(700)]
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(cases)], "id int, line string")
+    got = {r.id: r for r in orders.parse_orders_lenient(df).collect()}
+    for i, (line, pairs) in enumerate(cases):
+        want, r = lenient_expected(pairs), got[i]
+        if want is None:
+            assert r.error is not None, line
+            continue
+        assert r.error is None, (line, r.error)
+        assert (r.orderID, r.category, r.subCategory) == (want["orderID"], want["category"],
+                                                         want["subCategory"]), line
+        assert (r.amount, r.profit, r.quantity) == (want["amount"], want["profit"], want["quantity"]), line
+
+
+def test_strict_parser_matches_python(spark):
+    from landfall.operators import orders
+    rng = random.Random(9)
+    cases = [_random_object(rng, ["OrderID", "Amount", "Profit", "Quantity", "Category", "SubCategory"])
+             for _ in range(700)]
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(cases)], "id int, line string")
+    got = {r.id: r for r in orders.parse_orders_strict(df).collect()}
+    for i, (line, pairs) in enumerate(cases):
+        want, r = strict_expected(pairs), got[i]
+        if want is None:
+            assert r.error is not None, line
+            continue
+        assert r.error is None, (line, r.error)
+        assert (r.Order_ID, r.Category, r.Sub_Category, r.Amount, r.Profit, r.Quantity) == (
+            want["Order_ID"], want["Category"], want["Sub_Category"], want["Amount"], want["Profit"],
+            want["Quantity"]), line
