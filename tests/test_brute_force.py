@@ -211,3 +211,28 @@ def test_strict_parser_matches_python(spark):
         assert (r.Order_ID, r.Category, r.Sub_Category, r.Amount, r.Profit, r.Quantity) == (
             want["Order_ID"], want["Category"], want["Sub_Category"], want["Amount"], want["Profit"],
             want["Quantity"]), line
+
+
+def test_decoding_matches_the_codec(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from landfall.functions import codec
+    from landfall.plans import jobs
+
+    table = pq.read_table(f"{sf001}/order_messages.parquet", columns=["payload"]).to_pylist()
+    want = {}
+    for row in table:
+        scheme, text, error = codec.decode(row["payload"])
+        if scheme == "raw":
+            text = row["payload"].decode("utf-8", "replace")
+        key = (scheme, text, error is not None)
+        want[key] = want.get(key, 0) + 1
+    got = {}
+    for r in jobs.decompress_payloads(spark, sf001).collect():
+        key = (r.scheme, r.text, r.error is not None)
+        got[key] = got.get(key, 0) + 1
+    assert got == want
+    summary = {r.scheme: (r.messages, r.errors) for r in jobs.payload_scheme_summary(spark, sf001).collect()}
+    for scheme, (messages, errors) in summary.items():
+        assert messages == sum(n for (s, _, _), n in want.items() if s == scheme)
+        assert errors == sum(n for (s, _, e), n in want.items() if s == scheme and e)
