@@ -165,24 +165,28 @@ def sales_csv_to_text(spark: SparkSession, glob: str, out_dir: str, dead_letter_
     """
     _check_mode(on_error)
     lines = scan_manifest(spark, file_manifest(spark, glob))
-    totals = sales_line_totals(lines)
+    # Parse once; the text output and the dead letters both read these rows.
+    totals = sales_line_totals(lines.withColumn("__line", F.col("line")), "__line")
     if on_error == "fail":
         totals = totals.withColumn("value", F.when(
             F.col("error").isNotNull(),
             F.raise_error(F.concat(F.lit("sales line failed in "), F.col("path"), F.lit(": "),
                                    F.col("error")))).otherwise(F.col("value")))
-    write_text(keep_rows(totals, F.col("error").isNull()), out_dir)
-    if on_error == "dead_letter":
-        ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
-        bad =sales_line_totals(lines.withColumn("__line", F.col("line")), "__line").where(
-            F.col("error").isNotNull())
-        write_load(bad.select(
-            F.current_timestamp().alias("timestamp"), F.col("line").alias("payloadString"),
-            F.encode(F.col("line"), "UTF-8").alias("payloadBytes"),
-            F.array().cast("array<struct<key:string,value:string>>").alias("attributes"),
-            F.col("error").alias("errorMessage"), F.lit(None).cast("string").alias("stacktrace")),
-            dead_letter_table, new_load_id())
-    return spark.read.text(out_dir)
+    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_text(keep_rows(totals, F.col("error").isNull()), out_dir)
+        if on_error == "dead_letter":
+            ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
+            bad = keep_rows(totals, F.col("error").isNotNull())
+            write_load(bad.select(
+                F.current_timestamp().alias("timestamp"), F.col("line").alias("payloadString"),
+                F.encode(F.col("line"), "UTF-8").alias("payloadBytes"),
+                F.array().cast("array<struct<key:string,value:string>>").alias("attributes"),
+                F.col("error").alias("errorMessage"), F.lit(None).cast("string").alias("stacktrace")),
+                dead_letter_table, new_load_id(), fresh=True)
+    finally:
+        totals.unpersist()
+    return spark.read.option("lineSep", "\n").text(out_dir)
 
 
 def word_count_to_text(texts: DataFrame, out_dir: str, text: str = "text") -> DataFrame:

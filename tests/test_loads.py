@@ -237,3 +237,18 @@ def test_watch_stop_takes_up_files_no_batch_delivered(spark, db, tmp_path):
     loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", "input_data/*.json",
                               *tables)
     assert read_table(spark, f"{db}.orders").count() == 2
+
+
+def test_sales_csv_to_text(spark, db, tmp_path):
+    # Made-up sales lines: a header, good lines and a line with a bad price.
+    root = qualify(spark, _bucket(tmp_path, {"input_data/s.csv": [
+        "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address",
+        '1,Cable,2,11.95,03/01/26 10:00,"1 Main St, Town"', "2,Lamp,3,$4,d", "3,Rack,10,1000000,d"]})) + "/"
+    out = batch.sales_csv_to_text(spark, root + "input_data/*.csv", str(tmp_path / "out"), f"{db}.dead")
+    assert sorted(r.value for r in out.collect()) == ["Cable,23.9,03/01/26 10:00", "Rack,1.0E7,d"]
+    dead = sorted((r.payloadString, r.errorMessage) for r in read_table(spark, f"{db}.dead").collect())
+    assert [e for _, e in dead] == ["bad_price", "bad_quantity"]
+    with pytest.raises(Exception, match="s.csv"):
+        batch.sales_csv_to_text(spark, root + "input_data/*.csv", str(tmp_path / "out2"), f"{db}.dead",
+                                on_error="fail")
+    assert not os.path.exists(str(tmp_path / "out2" / "_SUCCESS"))
