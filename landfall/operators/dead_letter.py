@@ -51,8 +51,10 @@ def message_outcomes(messages: DataFrame, decode: bool = True,
         reason = F.lit("payload: null")
         detail = F.lit(None).cast("string")
     lines = F.when(failed, F.array(F.lit(None).cast("string"))).otherwise(record_lines(F.col("text")))
+    passed = [c for c in ("message_id", "publish_time", "delivery_attempt", "attributes")
+              if c in messages.columns]
     base = dec.select(
-        *[c for c in ("message_id", "publish_time", "delivery_attempt", "attributes") if c in messages.columns],
+        *passed,
         # Only a failed payload is needed downstream (in its dead letter); good
         # payloads are not copied onto each of their record lines.
         F.when(failed, p).alias("payload"),

@@ -164,9 +164,8 @@ def parse_orders_strict(df: DataFrame, line: str = "line") -> DataFrame:
     checked = staged.withColumn("error", _first_error(
         F.col("__e_line"), *[F.col(f"__e_{k}") for k in MESSAGE_FIELDS]))
     ok = F.col("error").isNull()
-    return checked.select(*df.columns,
-                          *[F.when(ok, F.col(f"__x_{k}")).alias(n) for k, n in zip(MESSAGE_FIELDS, TABLE_COLUMNS)],
-                          "error")
+    typed_out = [F.when(ok, F.col(f"__x_{k}")).alias(n) for k, n in zip(MESSAGE_FIELDS, TABLE_COLUMNS)]
+    return checked.select(*df.columns, *typed_out, "error")
 
 
 def project_order_columns(parsed: DataFrame) -> DataFrame:
