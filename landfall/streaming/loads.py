@@ -240,3 +240,19 @@ def watch_file_lines(spark: SparkSession, glob: str, table: str, checkpoint: str
 
     return _start(stream_files(spark, glob, max_files_per_trigger), sink, checkpoint, FOLDER_POLL,
                   available_now)
+
+
+def observed_totals(query: StreamingQuery, name: str) -> dict[str, int]:
+    """Add up one observed metric set over the query's retained progress reports.
+
+    Each micro-batch reports its own ``records`` and ``bytes``; Spark keeps the
+    last ``spark.sql.streaming.numRecentProgressUpdates`` reports, so for a
+    long-running query read them from a listener instead.
+    """
+    totals: dict[str, int] = {}
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(name)
+        if metrics is not None:
+            for key, value in metrics.asDict().items():
+                totals[key] = totals.get(key, 0) + (value or 0)
+    return totals

@@ -90,3 +90,31 @@ def test_schema_compatibility_adds_up(spark, sf001):
         if r.error is None:
             assert r.passing + r.failing == parsed
     assert rows[6].passing == parsed and rows[7].passing == 0
+
+
+def test_encodings_obey_their_laws(spark, sf001):
+    import gzip
+
+    from landfall.functions import codec
+
+    texts = {r.doc_id: r.text for r in jobs.documents(spark, sf001).collect()}
+    for r in jobs.compress_gzip(spark, sf001).collect():
+        if texts[r.doc_id] is None:
+            assert r.payload is None
+            continue
+        assert r.payload[0] == 0xBF and gzip.decompress(bytes(r.payload[1:])) == texts[r.doc_id].encode()
+    for r in jobs.compress_huffman(spark, sf001).collect():
+        t = texts[r.doc_id]
+        if t:
+            assert 0xA0 <= r.payload[0] <= 0xAF and r.payload_bytes == len(r.payload)
+            assert codec.decode(bytes(r.payload))[1] == t
+    for r in jobs.compress_five_bit(spark, sf001).collect():
+        t = texts[r.doc_id]
+        if t is not None:
+            assert codec.decode(bytes(r.payload)) == ("five_bit", t, None)
+    for r in jobs.compress_payloads(spark, sf001).collect():
+        t = texts[r.doc_id]
+        if t is not None:
+            assert codec.decode(bytes(r.payload))[1] == t
+            assert r.payload_bytes <= r.text_bytes == len(t.encode())
+            assert r.scheme == (codec.scheme_of(bytes(r.payload)) if r.payload else "raw")
