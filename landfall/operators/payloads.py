@@ -102,7 +102,9 @@ def compress_payloads(df: DataFrame, text: str = "text") -> DataFrame:
     """
     tmp = "__encoded"
     t = F.col(text)
-    return (df.withColumn(tmp, _udf("shortest")(t))
+    # Python sees text as Unicode, so a string holding invalid UTF-8 bytes is
+    # encoded in its repaired form (and then fails an audit, as it should).
+    return (df.withColumn(tmp, _udf("shortest")(F.make_valid_utf8(t)))
               .withColumn("scheme", F.col(tmp + ".scheme"))
               .withColumn("payload", F.col(tmp + ".payload"))
               .withColumn("text_bytes", utf8_length(t))
@@ -114,7 +116,7 @@ def encode_payload(text: Column, scheme: str) -> Column:
     """Encode a text column in one named scheme (five_bit, huffman or gzip)."""
     if scheme == codec.RAW:
         return F.encode(text, "UTF-8")
-    return _udf(scheme)(text)
+    return _udf(scheme)(F.make_valid_utf8(text))
 
 
 def audit_payloads(df: DataFrame, text: str = "text", mode: str = "report") -> DataFrame:

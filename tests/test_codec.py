@@ -104,3 +104,19 @@ def test_every_scheme_round_trips(text):
 @given(st.text(alphabet="abcdefgABCDEFG é€\U0001F600", max_size=60))
 def test_case_switching_round_trips(text):
     assert codec.decode(codec.encode(text, "five_bit"))[1] == text
+
+
+def test_audit_reports_and_fails_on_a_changed_text(spark):
+    from pyspark.sql import functions as F
+
+    from landfall.operators.payloads import audit_payloads
+
+    # A made-up text column; the last row holds bytes that are not valid UTF-8.
+    df = spark.createDataFrame([("ok text",), ("zebra",), (None,)], "text string").union(
+        spark.range(1).select(F.unhex(F.lit("61C328")).cast("string").alias("text")))
+    (row,) = audit_payloads(df, "text").collect()
+    assert (row.checked, row.mismatches) == (3, 1)
+    with pytest.raises(Exception, match="round trip changed the text"):
+        audit_payloads(df, "text", mode="fail").collect()
+    (clean,) = audit_payloads(df.where("text in ('ok text', 'zebra')"), "text", mode="fail").collect()
+    assert (clean.checked, clean.mismatches) == (2, 0)
