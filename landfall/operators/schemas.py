@@ -191,7 +191,7 @@ _CATALOG_TYPE = T.ArrayType(T.StructType([
 
 def runtime_schema_catalog(schemas: DataFrame) -> DataFrame:
     """One row per declared top-level column of every schema file, or one error row."""
-    columns = F.pandas_udf(_catalog_rows, _CATALOG_TYPE)(F.col("schema_json"))
+    columns = F.pandas_udf(_catalog_rows, _CATALOG_TYPE)(F.make_valid_utf8(F.col("schema_json")))
     return (schemas.select("schema_id", F.explode(columns).alias("c"))
                    .select("schema_id", "c.position", "c.name", "c.data_type", "c.required", "c.error"))
 
