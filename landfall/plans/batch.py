@@ -28,7 +28,7 @@ from landfall.operators.sales import sales_line_totals
 from landfall.operators.schemas import SchemaColumn
 from landfall.operators.words import count_lines, word_count
 from landfall.sinks.tables import (
-    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, current_table, drop_load, ensure_table,
+    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, current_table, drop_load, ensure_table, loads,
     new_load_id, read_table, replace_table, write_load)
 from landfall.sinks.text import write_text
 from landfall.sources.files import file_manifest, scan_manifest
@@ -83,8 +83,16 @@ def order_glob_to_table(spark: SparkSession, root: str, glob: str, table: str,
     committed and covers exactly the manifest; its outcome per file, with the
     number of the file's rows now in the table, is appended to ``archive_log``.
     Returns this run's archive rows.
+
+    If an earlier run committed its table write but stopped while archiving,
+    this call only finishes that run's archive step (over its own manifest,
+    kept in the log) and returns its rows; the committed table is not reloaded
+    from the files that were still in place.
     """
     _check_mode(on_error)
+    finished = _finish_interrupted_archive(spark, root, archive_log)
+    if finished is not None:
+        return finished
     manifest = file_manifest(spark, root + glob)
     # The lines are parsed once: the table, the dead letters and the per-file
     # counts all read the same persisted outcomes.
@@ -108,17 +116,40 @@ def _load_and_archive(spark, root, manifest, outcomes, table, dead_letter_table,
                       F.lit("loaded").alias("status"),
                       F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded")))
     ensure_table(spark, archive_log, ARCHIVE_LOG_SCHEMA)
-    staged = archive_log + "_counts"
+    staged = _staged_counts(archive_log)
     ensure_table(spark, staged, ARCHIVE_LOG_SCHEMA)
     write_load(counts, staged, load_id)
+    _archive_staged(spark, root, archive_log, load_id)
+    return current_table(spark, archive_log).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+
+
+def _staged_counts(archive_log: str) -> str:
+    """Table holding, per committed load, its manifest and per-file row counts until archived."""
+    return archive_log + "_counts"
+
+
+def _archive_staged(spark: SparkSession, root: str, archive_log: str, load_id: str) -> None:
+    """Move the staged manifest of one committed load, log the outcome, clear the stage."""
+    staged = _staged_counts(archive_log)
     logged = (current_table(spark, staged).where(F.col(LOAD_ID) == load_id)
               .select("source_uri", "rows_loaded"))
-    moves = archive_files(manifest, root)
+    moves = archive_files(logged.select(F.col("source_uri").alias("path")), root)
     report = moves.join(logged, "source_uri", "left").select(
         "source_uri", "target_uri", "status", F.coalesce(F.col("rows_loaded"), F.lit(0)).alias("rows_loaded"))
     write_load(report, archive_log, load_id)
     drop_load(spark, staged, load_id)
-    return current_table(spark, archive_log).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+
+
+def _finish_interrupted_archive(spark: SparkSession, root: str, archive_log: str) -> DataFrame | None:
+    staged = _staged_counts(archive_log)
+    if not spark.catalog.tableExists(staged):
+        return None
+    pending = loads(spark, staged)
+    if not pending:
+        return None
+    for load_id in pending:
+        _archive_staged(spark, root, archive_log, load_id)
+    return current_table(spark, archive_log).where(F.col(LOAD_ID).isin(pending)).drop(LOAD_ID)
 
 
 def _load_messages(messages: DataFrame, table: str, dead_letter_table: str, decode: bool,

@@ -252,3 +252,28 @@ def test_sales_csv_to_text(spark, db, tmp_path):
         batch.sales_csv_to_text(spark, root + "input_data/*.csv", str(tmp_path / "out2"), f"{db}.dead",
                                 on_error="fail")
     assert not os.path.exists(str(tmp_path / "out2" / "_SUCCESS"))
+
+
+def test_rerun_finishes_an_interrupted_archive(spark, db, tmp_path, monkeypatch):
+    files = {"input_data/a.json": [GOOD % 1], "input_data/b.json": [GOOD % 2, GOOD % 3]}
+    root = qualify(spark, _bucket(tmp_path, files)) + "/"
+    args = (spark, root, "input_data/*.json", f"{db}.orders", f"{db}.dead", f"{db}.archive_log")
+    real = batch.archive_files
+
+    def broken(*a, **k):
+        raise RuntimeError("storage went away")
+
+    monkeypatch.setattr(batch, "archive_files", broken)
+    with pytest.raises(RuntimeError):
+        batch.order_glob_to_table(*args)
+    assert read_table(spark, f"{db}.orders").count() == 3
+    local = root[len("file:"):]
+    assert os.path.exists(local + "input_data/a.json")
+    monkeypatch.setattr(batch, "archive_files", real)
+    report = {os.path.basename(r.source_uri): (r.status, r.rows_loaded)
+              for r in batch.order_glob_to_table(*args).collect()}
+    assert report == {"a.json": ("moved", 1), "b.json": ("moved", 2)}
+    assert read_table(spark, f"{db}.orders").count() == 3
+    assert not os.path.exists(local + "input_data/a.json")
+    with pytest.raises(FileNotFoundError):
+        batch.order_glob_to_table(*args)
