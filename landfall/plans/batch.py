@@ -69,7 +69,8 @@ def load_file_lines(lines: DataFrame, table: str, dead_letter_table: str,
 def order_file_to_table(spark: SparkSession, path: str, table: str, dead_letter_table: str,
                         on_error: str = "dead_letter") -> DataFrame:
     """Load one file of order JSON lines into the order table, replacing its rows."""
-    load_file_lines(scan_manifest(spark, file_manifest(spark, path)), table, dead_letter_table, on_error)
+    manifest = file_manifest(spark, path, literal=True)
+    load_file_lines(scan_manifest(spark, manifest), table, dead_letter_table, on_error)
     return read_table(spark, table)
 
 

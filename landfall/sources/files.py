@@ -53,9 +53,19 @@ def list_glob(spark: SparkSession, glob: str) -> list[tuple[str, int]]:
     return sorted(files)
 
 
-def file_manifest(spark: SparkSession, glob: str) -> DataFrame:
-    """Freeze the files matching ``glob`` as a manifest ``path, length``."""
-    files = list_glob(spark, glob)
+def list_file(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """One named file as ``[(path, length)]``, its name taken literally (no glob)."""
+    jpath, fs = _hadoop_fs(spark, path)
+    if not fs.isFile(jpath):
+        raise FileNotFoundError(f"no file {path}")
+    status = fs.getFileStatus(jpath)
+    return [(status.getPath().toString(), int(status.getLen()))]
+
+
+def file_manifest(spark: SparkSession, glob: str, literal: bool = False) -> DataFrame:
+    """Freeze the files matching ``glob`` (or the one file it names, with ``literal``)
+    as a manifest ``path, length``."""
+    files = list_file(spark, glob) if literal else list_glob(spark, glob)
     slices = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
     return spark.createDataFrame(spark.sparkContext.parallelize(files, slices), MANIFEST_SCHEMA)
 
@@ -101,6 +111,11 @@ def _read_hidden(batches):
         yield pd.DataFrame({"path": out_path, "line": out_line})
 
 
+def _glob_literal(path: str) -> str:
+    """Escape glob characters so Spark's reader takes a listed path as it is."""
+    return "".join("\\" + ch if ch in "\\*?[]{}" else ch for ch in path)
+
+
 def decode_file_path(c):
     """Turn Spark's escaped ``_metadata.file_path`` back into the listed path."""
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
@@ -117,7 +132,7 @@ def scan_manifest(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     hidden = [p for p in paths if is_hidden_name(p)]
     parts = []
     if visible:
-        parts.append(spark.read.option("lineSep", "\n").text(visible).select(
+        parts.append(spark.read.option("lineSep", "\n").text([_glob_literal(p) for p in visible]).select(
             decode_file_path(F.col("_metadata.file_path")).alias("path"),
             F.col("value").alias("line")))
     if hidden:

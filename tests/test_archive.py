@@ -69,3 +69,18 @@ def test_empty_glob_is_an_error(spark, tmp_path):
     import pytest
     with pytest.raises(FileNotFoundError):
         file_manifest(spark, qualify(spark, str(tmp_path)) + "/nothing/*.json")
+
+
+def test_literal_file_name(spark, tmp_path):
+    import pytest
+
+    from landfall.sources.files import file_manifest, scan_manifest
+    _write(str(tmp_path / "in" / "orders [v2] {a}.json"), b"x\n")
+    path = qualify(spark, str(tmp_path / "in" / "orders [v2] {a}.json"))
+    rows = file_manifest(spark, path, literal=True).collect()
+    assert [(os.path.basename(r.path), r.length) for r in rows] == [("orders [v2] {a}.json", 2)]
+    _write(str(tmp_path / "in" / "orders v.json"), b"other\n")
+    lines = scan_manifest(spark, file_manifest(spark, path, literal=True)).collect()
+    assert [(r.path, r.line) for r in lines] == [(path, "x")]
+    with pytest.raises(FileNotFoundError):
+        file_manifest(spark, path + ".missing", literal=True)
