@@ -277,3 +277,15 @@ def test_rerun_finishes_an_interrupted_archive(spark, db, tmp_path, monkeypatch)
     assert not os.path.exists(local + "input_data/a.json")
     with pytest.raises(FileNotFoundError):
         batch.order_glob_to_table(*args)
+
+
+def test_compaction_keeps_archive_records(spark, db):
+    from landfall.sinks.tables import compact_loads, loads
+    t = f"{db}.orders"
+    ensure_table(spark, t, ORDER_TABLE_SCHEMA)
+    for name in ("archive-0", "archive-1", "stream-q-0", "stream-q-1", "stream-q-2"):
+        write_load(_rows(spark, 1, name), t, name)
+    merged = compact_loads(spark, t)
+    assert sorted(loads(spark, t)) == sorted(["archive-0", "archive-1", "stream-q-2", merged])
+    assert read_table(spark, t).count() == 5
+    assert compact_loads(spark, t) is None
