@@ -1,0 +1 @@
+"""Column expressions, row helpers and the per-value payload codec."""

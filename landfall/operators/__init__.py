@@ -1,0 +1 @@
+"""Operators over DataFrames: parsers, conforming, payload jobs, outcomes, archiving, word counts."""

@@ -1,0 +1 @@
+"""Batch loads and jobs over a folder of captured tables."""

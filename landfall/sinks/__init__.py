@@ -1,0 +1 @@
+"""Sinks: load-partitioned catalog tables and text shards."""

@@ -1,0 +1 @@
+"""Sources: glob manifests, line scans, watched folders and message streams."""

@@ -1,0 +1 @@
+"""Structured Streaming loads: watched folders and message subscriptions."""
