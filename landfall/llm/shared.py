@@ -57,6 +57,27 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
+def deal_buckets(keyed: DataFrame, limit: int) -> DataFrame:
+    """Cut every bucket of more than ``limit`` rows, so that no task gets a large one whole.
+
+    ``keyed`` has a long ``bucket`` and a unique ``id`` in it.  A large bucket is
+    dealt into chunks, and every pair of chunks becomes a bucket of its own.  The
+    added column ``part`` is null for rows whose pairs all count, and the row's
+    chunk where only pairs between the two chunks do.
+    """
+    large = keyed.groupBy("bucket").count().where(F.col("count") > limit) \
+        .select("bucket", F.ceil(F.col("count") / limit).cast("long").alias("chunks"))
+    own = F.pmod(F.xxhash64("id"), F.coalesce("chunks", F.lit(1)))
+    split = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda other: F.struct(
+        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("bucket"),
+        F.when(own != other, own).alias("part")))
+    whole = F.array(F.struct("bucket", F.lit(None).cast("long").alias("part")))
+    rest = [c for c in keyed.columns if c != "bucket"]
+    return keyed.join(large, "bucket", "left") \
+        .select(F.explode(F.when(F.col("chunks").isNull(), whole).otherwise(split)).alias("_to"), *rest) \
+        .select("_to.bucket", *rest, "_to.part")
+
+
 def merge_links(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Union ``i`` and ``j`` pairwise; ``roots`` maps each position to the smallest of its set."""
     while True:

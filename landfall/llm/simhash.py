@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.shared import connected_components, merge_links, stored, work_folder
+from landfall.llm.shared import connected_components, deal_buckets, merge_links, stored, work_folder
 
 BITS = 64
 ALL = np.uint64(2**64 - 1)
@@ -134,23 +134,13 @@ def _link_buckets(max_bits: int):
 
 
 def _buckets(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """``(bucket, id, fingerprint)``: each fingerprint under every pair of its bit blocks.
-
-    A bucket beyond ``BUCKET_ROWS`` is cut into chunks, and every pair of chunks
-    becomes a bucket of its own, so that no task gets more than two chunks.
-    """
+    """``(bucket, id, fingerprint)``: each fingerprint under every pair of its bit blocks."""
     edges = [round(BITS * k / (max_bits + 2)) for k in range(max_bits + 3)]
     masks = [sum(((1 << edges[k + 1]) - (1 << edges[k])) for k in pair) for pair in combinations(range(max_bits + 2), 2)]
     signed = [m - 2**64 if m >= 2**63 else m for m in masks]
     keyed = nodes.select("id", "fingerprint", F.explode(F.array(*(
         F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for n, m in enumerate(signed)))).alias("bucket"))
-    large = keyed.groupBy("bucket").count().where(F.col("count") > BUCKET_ROWS) \
-        .select("bucket", F.ceil(F.col("count") / BUCKET_ROWS).cast("long").alias("chunks"))
-    dealt = keyed.join(large, "bucket", "left").withColumn("own", F.pmod(F.xxhash64("id"), F.coalesce("chunks", F.lit(1))))
-    meets = F.when(F.col("chunks").isNull(), F.array("bucket")).otherwise(F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1),
-        lambda other: F.xxhash64("bucket", F.least("own", other), F.greatest("own", other))))
-    return dealt.select(F.explode(meets).alias("bucket"), "id", "fingerprint")
+    return deal_buckets(keyed, BUCKET_ROWS).drop("part")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,

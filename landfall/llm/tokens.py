@@ -1,9 +1,10 @@
-"""Token ids of whole texts by the tokenizers library, with each distinct word encoded once.
+"""Token ids of whole texts by the tokenizers library, with repeated words encoded once.
 
-Both vocabularies in use split a text before white space, whatever stands
-around it, so a text's ids are those of its white-space-led words in a row.
-Natural text repeats words so often that looking their ids up is several times
-faster than encoding every text anew.
+The vocabularies in use split a text wherever white space follows another
+character, so its ids are those of its space-led words in a row.  Natural text
+repeats words so often that looking up their ids is several times faster than
+encoding each text anew.  Words of plain letters go straight to the library's
+BPE model; everything else takes its whole pipeline.
 """
 
 from __future__ import annotations
@@ -14,42 +15,77 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: The characters with Unicode's White_Space property.
-WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
-#: White space up to and with the word that follows it.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+#: Letters that any later letter or mark leaves as they are, with at most one mark of punctuation after them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(f"( ?[{LETTERS}]+)([.,;:!?]?)")
 #: Words held for lookup by one encoder; all are forgotten when there are more.
-HELD_WORDS = 600_000
+HELD_WORDS = 1_000_000
 #: Longer words are rare and large, and are not held.
 HELD_CHARS = 64
 
-_encoders: dict[str, WordEncoder] = {}
+class LooseSpace(Exception):
+    """The text cannot be split at every space."""
 
 
-class WordEncoder:
-    """Encodes texts with the tokenizer of a local file, without special tokens."""
+def _is_loose(word: str) -> bool:
+    """Whether a space beside this part of a text stands next to other white space or at an end."""
+    return not word or word[0].isspace() or word[-1].isspace()
+
+
+_encoders: dict[str, "WordEncoder"] = {}
+
+
+class WordEncoder(dict):
+    """Encodes texts with the tokenizer of a local file, without special tokens.
+
+    As a mapping it holds the packed ids of words led by one space.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         small = self.tokenizer.get_vocab_size() <= 2**16
         #: Little-endian unsigned integers, of 16 bits where all ids fit.
         self.dtype = np.dtype("<u2" if small else "<u4")
-        self.words: dict[str, bytes] = {}
+        letters = [chr(c) for c in range(256) if re.match(f"[{LETTERS}.,;:!?]", chr(c))]
+        self.as_read = str.maketrans({c: self._read(c) for c in letters} | {" ": self._read(" a")[:-1]})
+
+    def _read(self, text: str) -> str:
+        """The characters that the BPE model gets to see for a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as packed integers of ``dtype``."""
-        words = LED_WORD.findall(text)
+        first, *words = text.split(" ")
+        if _is_loose(first):
+            return b"".join(map(self._word, LED_WORD.findall(text)))
         try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            pass
-        if len(self.words) > HELD_WORDS:
-            self.words.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        found = {w: np.array(e.ids, dtype=self.dtype).tobytes()
-                 for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        self.words.update((w, ids) for w, ids in found.items() if len(w) <= HELD_CHARS)
-        return b"".join([found[w] if w in found else self.words[w] for w in words])
+            return b"".join(map(self._word, LED_WORD.findall(first))) + b"".join(map(self.__getitem__, words))
+        except LooseSpace:
+            return b"".join(map(self._word, LED_WORD.findall(text)))
+
+    def __missing__(self, word: str) -> bytes:
+        if _is_loose(word):
+            raise LooseSpace
+        ids = b"".join(map(self._word, LED_WORD.findall(" " + word)))
+        if len(word) <= HELD_CHARS:
+            if len(self) >= HELD_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        if plain := PLAIN_WORD.fullmatch(word):
+            ids = [t.id for part in plain.groups() if part for t in self.model.tokenize(part.translate(self.as_read))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, dtype=self.dtype).tobytes()
 
 
 def word_encoder(path: str) -> WordEncoder:
