@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from landfall.llm.shared import stored, work_folder
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Hundreds of small state stores otherwise reserve megabytes of disk each.
+PREALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -63,13 +65,15 @@ def _seen_digests(spark: SparkSession, arrivals: DataFrame, folder: str) -> Data
     def keep(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/seen/batch={number}")
 
-    before = spark.conf.get(STATE_STORE)
+    before = spark.conf.get(STATE_STORE), spark.conf.get(PREALLOCATE, "true")
     spark.conf.set(STATE_STORE, ROCKSDB)
+    spark.conf.set(PREALLOCATE, "false")
     try:
         (seen.writeStream.outputMode("update").foreachBatch(keep).trigger(availableNow=True)
          .option("checkpointLocation", f"{folder}/state").start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        spark.conf.set(STATE_STORE, before[0])
+        spark.conf.set(PREALLOCATE, before[1])
     if arrivals.isEmpty():
         return arrivals.groupBy("digest").agg(F.count("*").alias("n"),
                                               F.max(F.struct("id", "row", "locator")).alias("last"))
