@@ -27,7 +27,7 @@ DEPTH = 5
 #: Contexts that a task can hold; the tree is as deep as this allows.
 MOST_NODES = 12_000_000
 #: Bytes of text whose strings are counted or looked up together.
-TEXT_BYTES = 6_000_000
+TEXT_BYTES = 2_000_000
 #: Words with at least this share of all tokens are looked up in place; there are no more than its inverse.
 FREQUENT = 1 / 200_000
 #: The token that ends each text.
@@ -213,7 +213,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
             codes, place = np.unique(strings(own), return_inverse=True)
             ends = np.cumsum([len(t) + 1 for t in own])
             scores = np.add.reduceat(tree.value.log10(codes)[place], np.concatenate([[0], ends[:-1]]))
-            n_tokens, known, logs, rest = [], [], [], []
+            n_tokens, known, logs = [], [], []
+            rare, rare_n, rare_ends = [], [], [0]
             for text in own:
                 found = Counter(text.split())
                 found[END.encode()] = 1
@@ -221,11 +222,15 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 n_tokens.append(sum(found.values()))
                 known.append(sum(n for _, n in common))
                 logs.append(float(np.dot(np.log10([c + 1 for c, _ in common]), [n for _, n in common])) if common else 0.0)
-                rest.append([{"word": w.decode(), "n": n} for w, n in found.items() if w not in frequent])
+                new = [w for w in found if w not in frequent]
+                rare += new
+                rare_n += [found[w] for w in new]
+                rare_ends.append(len(rare))
+            rest = pa.StructArray.from_arrays([pa.array(rare, pa.binary()).cast(pa.string()), pa.array(rare_n, pa.int64())], ["word", "n"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[0] for row in pack], pa.int64()), pa.array([row[1] for row in pack], pa.int64()),
                  pa.array([len(t) for t in own], pa.int64()), pa.array(n_tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(logs), pa.array(scores), pa.array(rest, pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())])))],
+                 pa.array(logs), pa.array(scores), pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rest)],
                 ["row", "id", "n_bytes", "n_tokens", "known", "logs", "score", "rest"])
 
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
