@@ -25,7 +25,7 @@ JAVA_DOUBLE_PATTERN = (
 NUMERIC_TEXT_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # An optional sign followed by ASCII digits, as Integer.parseInt accepts them.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def java_double_text(c: Column) -> Column:

@@ -60,10 +60,20 @@ def load_file_lines(lines: DataFrame, table: str, dead_letter_table: str,
     outcomes = file_line_outcomes(lines) if "stage" not in lines.columns else lines
     if on_error == "fail":
         outcomes = fail_on_error(outcomes, F.col("path"))
-    load_id = replace_table(loaded_rows(outcomes), table, load_id)
-    if on_error == "dead_letter":
-        write_load(file_dead_letter_rows(outcomes), dead_letter_table, load_id)
-    return load_id
+        return replace_table(loaded_rows(outcomes), table, load_id)
+    return _replace_with_dead_letters(loaded_rows(outcomes), table, file_dead_letter_rows(outcomes), dead_letter_table, load_id)
+
+
+def _replace_with_dead_letters(rows: DataFrame, table: str, dead_letters: DataFrame, dead_letter_table: str,
+                               load_id: str | None = None) -> str:
+    """Write the dead letters, then replace the table; if that fails, both are as they were."""
+    load_id = load_id or new_load_id()
+    write_load(dead_letters, dead_letter_table, load_id)
+    try:
+        return replace_table(rows, table, load_id)
+    except Exception:
+        drop_load(rows.sparkSession, dead_letter_table, load_id)
+        raise
 
 
 def order_file_to_table(spark: SparkSession, path: str, table: str, dead_letter_table: str,
@@ -162,11 +172,10 @@ def _load_messages(messages: DataFrame, table: str, dead_letter_table: str, deco
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
     outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load_id = replace_table(loaded_rows(outcomes, [c for c, _ in columns]), table)
-        write_load(dead_letter_rows(outcomes), dead_letter_table, load_id)
+        return _replace_with_dead_letters(loaded_rows(outcomes, [c for c, _ in columns]), table,
+                                          dead_letter_rows(outcomes), dead_letter_table)
     finally:
         outcomes.unpersist()
-    return load_id
 
 
 def order_messages_backfill(messages: DataFrame, table: str, dead_letter_table: str,

@@ -73,7 +73,7 @@ def file_manifest(spark: SparkSession, glob: str, literal: bool = False) -> Data
 def is_hidden_name(path: str) -> bool:
     """Whether Spark's file index would skip this file for its name."""
     name = posixpath.basename(path)
-    return name.startswith("_") or name.startswith(".")
+    return name.startswith(".") or name.startswith("_") and "=" not in name
 
 
 def _local(uri: str) -> str:

@@ -28,7 +28,7 @@ from landfall.operators.schemas import SchemaColumn, read_schema_file
 from landfall.sinks.tables import (
     DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, batch_load_id, current_table, ensure_table,
     loads, stream_load_prefix, write_load)
-from landfall.sources.files import MAX_FILES_PER_TRIGGER, new_hidden_files, scan_manifest, stream_files
+from landfall.sources.files import MAX_FILES_PER_TRIGGER, list_glob, new_hidden_files, scan_manifest, stream_files
 from landfall.sources.messages import stream_binary_messages
 
 FOLDER_POLL = "30 seconds"
@@ -121,6 +121,15 @@ def order_messages_to_table(spark: SparkSession, subscription: str | DataFrame,
     return _start(outcomes, sink, checkpoint, LOAD_TRIGGER, available_now)
 
 
+def committed_batches(spark: SparkSession, checkpoint: str) -> int:
+    """One more than the last micro-batch that the stream's checkpoint records as committed."""
+    try:
+        commits = [path.rsplit("/", 1)[1] for path, _ in list_glob(spark, f"{checkpoint}/commits/*")]
+    except FileNotFoundError:
+        return 0
+    return max((int(name) + 1 for name in commits if name.isdigit()), default=0)
+
+
 def archive_pending(spark: SparkSession, root: str, pending_table: str, archive_log: str,
                     before_batch: int | None = None) -> None:
     """Move the files of committed batches that have no archive record yet.
@@ -185,9 +194,12 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
 
 def finish_folder_watch(spark: SparkSession, query: StreamingQuery, root: str, pending_table: str,
                         archive_log: str, glob: str | None = None, table: str | None = None,
-                        dead_letter_table: str | None = None) -> None:
+                        dead_letter_table: str | None = None, *, checkpoint: str) -> None:
     """Stop the watch and archive the files of its last committed batches.
 
+    A batch that ``checkpoint`` does not record as committed is replayed when the
+    watch starts again, so its files stay where they are.
+
     Given ``glob`` and the two tables, it first loads the files no micro-batch
     could take up: hidden names or empty files that arrived after the last
     file Spark's source delivered.  They are recorded like a batch of their
@@ -211,7 +223,7 @@ def finish_folder_watch(spark: SparkSession, query: StreamingQuery, root: str, p
                            pending_table, load, fresh=True)
             finally:
                 outcomes.unpersist()
-    archive_pending(spark, root, pending_table, archive_log)
+    archive_pending(spark, root, pending_table, archive_log, before_batch=committed_batches(spark, checkpoint))
 
 
 def archive_status(spark: SparkSession, archive_log: str) -> DataFrame:

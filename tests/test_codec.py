@@ -120,3 +120,17 @@ def test_audit_reports_and_fails_on_a_changed_text(spark):
         audit_payloads(df, "text", mode="fail").collect()
     (clean,) = audit_payloads(df.where("text in ('ok text', 'zebra')"), "text", mode="fail").collect()
     assert (clean.checked, clean.mismatches) == (2, 0)
+
+
+def test_huffman_table_with_very_long_codes():
+    """A table made up for the test, whose codes are 1, 01, 001 and so on up to 3,000 bits."""
+    table = "".join("01" + "0" * n + "1" + f"{65 + n % 26:08b}" for n in range(3000))
+    bits = "1010" + "1" + table + "11" + "1" + "01" + "0" * 2999 + "1"
+    bits = bits.ljust(-(-len(bits) // 8) * 8, "0")
+    text, error = codec.decode(int(bits, 2).to_bytes(len(bits) // 8, "big"))[1:]
+    assert (text is None) == (error is not None)
+
+
+def test_long_texts_are_not_cut():
+    text = "a" * (65 * 1024 * 1024)
+    assert codec.decode(codec.encode(text, codec.GZIP))[1:] == (text, None)

@@ -147,11 +147,13 @@ def test_folder_watch_loads_and_archives_each_file_once(spark, db, tmp_path):
             f"{db}.pending", f"{db}.archive_log")
     q = loads.order_folder_watch(*args, available_now=True)
     q.awaitTermination()
-    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log")
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log",
+                              checkpoint=args[5])
     _bucket(tmp_path, {"input_data/c.json": [GOOD % 3, "oops"]})
     q = loads.order_folder_watch(*args, available_now=True)
     q.awaitTermination()
-    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log")
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log",
+                              checkpoint=args[5])
     assert sorted(r.Order_ID for r in read_table(spark, f"{db}.orders").collect()) == ["A-1", "A-2", "A-3"]
     status = {os.path.basename(r.source_uri): r.status for r in loads.archive_status(spark, f"{db}.archive_log").collect()}
     assert status == {"a.json": "moved", "_b.json": "moved", "c.json": "moved"}
@@ -209,7 +211,8 @@ def test_replayed_watch_batch_loads_and_moves_once(spark, db, tmp_path):
     _forget_last_commit(checkpoint)
     q = loads.order_folder_watch(*args, available_now=True)
     q.awaitTermination()
-    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log")
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log",
+                              checkpoint=args[5])
     assert read_table(spark, f"{db}.orders").count() == 2
     status = [(os.path.basename(r.source_uri), r.status)
               for r in loads.archive_status(spark, f"{db}.archive_log").collect()]
@@ -227,7 +230,7 @@ def test_watch_stop_takes_up_files_no_batch_delivered(spark, db, tmp_path):
     q = loads.order_folder_watch(*args, available_now=True)
     q.awaitTermination()
     loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", "input_data/*.json",
-                              *tables)
+                              *tables, checkpoint=args[5])
     assert sorted(r.Order_ID for r in read_table(spark, f"{db}.orders").collect()) == ["A-1", "A-2"]
     status = sorted((os.path.basename(r.source_uri), r.status)
                     for r in loads.archive_status(spark, f"{db}.archive_log").collect())
@@ -235,7 +238,7 @@ def test_watch_stop_takes_up_files_no_batch_delivered(spark, db, tmp_path):
     q = loads.order_folder_watch(*args, available_now=True)
     q.awaitTermination()
     loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", "input_data/*.json",
-                              *tables)
+                              *tables, checkpoint=args[5])
     assert read_table(spark, f"{db}.orders").count() == 2
 
 
@@ -289,3 +292,14 @@ def test_compaction_keeps_archive_records(spark, db):
     assert sorted(loads(spark, t)) == sorted(["archive-0", "archive-1", "stream-q-2", merged])
     assert read_table(spark, t).count() == 5
     assert compact_loads(spark, t) is None
+
+
+def test_files_of_an_uncommitted_batch_stay_for_its_replay(spark, db, tmp_path):
+    root, checkpoint = _bucket(tmp_path, {"input_data/a.json": [GOOD % 1, GOOD % 2]}), str(tmp_path / "cp")
+    args = (spark, root, "input_data/*.json", f"{db}.orders", f"{db}.dead", checkpoint, f"{db}.pending", f"{db}.archive_log")
+    q = loads.order_folder_watch(*args, available_now=True)
+    q.awaitTermination()
+    _forget_last_commit(checkpoint)
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", checkpoint=checkpoint)
+    loads.order_folder_watch(*args, available_now=True).awaitTermination()
+    assert read_table(spark, f"{db}.orders").count() == 2

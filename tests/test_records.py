@@ -180,3 +180,14 @@ def test_render_orders(spark):
                       "category=Home, subCategory=Lamps)")
     assert got[2] == ("OrderDetails(orderID=null, amount=1.0E7, profit=0.0, quantity=0, "
                       "category=null, subCategory=null)")
+
+
+def test_integers_end_where_the_text_ends(spark):
+    from landfall.functions.text import INTEGER_TEXT_PATTERN
+    rows = spark.createDataFrame([("12",), ("12\n",), ("5\r",), ("-3",)], "t string")
+    assert [r[0] for r in rows.select(rows.t.rlike(INTEGER_TEXT_PATTERN)).collect()] == [True, False, False, True]
+
+
+def test_names_with_a_partition_value_are_not_hidden():
+    from landfall.sources.files import is_hidden_name
+    assert [is_hidden_name("a/" + n) for n in ("_dt=1.json", "_tmp.json", ".x=1", "a.json")] == [False, True, True, False]
