@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.shared import stored, work_folder
+
 #: Usual notices of common licences, in their customary words.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -57,6 +59,8 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] | None = Non
         F.filter(F.split("text", r"\R"), lambda line: line.rlike(NOTICE)))).alias("line"), whole.alias("whole")) \
         .select("path", F.array_sort(_terms(F.col("line"))).alias("terms"), "whole") \
         .where((F.size("terms") > 0) & (F.col("whole") | (F.size("terms") <= NOTICE_TERMS)))
+    folder = work_folder(spark, "licences")
+    notices = stored(notices, f"{folder}/notices")
     # Files repeat a few notices; each distinct one is compared once, with its count of files kept for the weights.
     distinct = notices.groupBy("terms").agg(F.count("*").alias("files"))
     notices_of = [(name, notice) for name, wordings in (templates or TEMPLATES).items() for notice in wordings]
@@ -78,7 +82,7 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] | None = Non
         .where(F.col("cosine") >= least) \
         .groupBy("terms").agg(F.min(F.struct((-F.round("cosine", 12)).alias("far"), "licence")).alias("best"))
 
-    own = notices.join(matched, "terms").groupBy("path").agg(F.min("best").alias("best"))
+    own = stored(notices.join(matched, "terms").groupBy("path").agg(F.min("best").alias("best")), f"{folder}/own")
     folders = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(_folder(F.col("path")).alias("folder")) \
         .agg(F.min(F.struct("best", "path")).alias("above"))
     paths = files.select("path").distinct().join(own, "path", "left")
