@@ -35,7 +35,8 @@ def message_outcomes(messages: DataFrame, decode: bool = True,
     Works on batch and streaming frames alike: it is one narrow projection and
     explode, with no shuffle.  ``decode=False`` reads payloads as UTF-8 text
     (the text-message load); a null payload then fails at stage 'decode' too.
-    The declared columns of ``schema`` (default: six strings) are added.
+    The declared columns of ``schema`` (default: six strings) are added as the
+    struct ``record``, apart from the delivery's own columns of the same names.
     """
     schema = schema or FIXED_ORDER_SCHEMA
     p = F.col("payload")
@@ -66,7 +67,7 @@ def message_outcomes(messages: DataFrame, decode: bool = True,
     parsed = parse_orders_strict(base, "line")
     values, conform_error = conform_columns(parsed, schema, TABLE_COLUMNS)
     keep = [c for c in parsed.columns if c not in TABLE_COLUMNS and c != "error"]
-    out = parsed.select(*keep, *values, F.col("error").alias("__parse_error"),
+    out = parsed.select(*keep, F.struct(*values).alias("record"), F.col("error").alias("__parse_error"),
                         conform_error.alias("__conform_error"))
     stage = (F.when(F.col("__failed"), F.lit(DECODE))
              .when(F.col("__parse_error").isNotNull(), F.lit(PARSE))
@@ -79,7 +80,7 @@ def message_outcomes(messages: DataFrame, decode: bool = True,
 
 
 def file_line_outcomes(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Lenient file-dialect parse of every line, conformed to the six string columns."""
+    """Lenient file-dialect parse of every line, conformed to six string columns in ``record``."""
     out = parse_orders_lenient(lines, line)
     out = out.select(*lines.columns, *[F.col(f).alias("__" + f) for f in FILE_FIELDS + ["error"]])
     rendered = []
@@ -87,16 +88,16 @@ def file_line_outcomes(lines: DataFrame, line: str = "line") -> DataFrame:
         c = F.col("__" + f)
         rendered.append((java_double_text(c) if f in ("amount", "profit") else c.cast("string")).alias(name))
     return out.select(
-        *lines.columns, *rendered,
+        *lines.columns, F.struct(*rendered).alias("record"),
         F.when(F.col("__error").isNotNull(), F.lit(PARSE)).alias("stage"),
         F.col("__error").alias("error"),
         F.lit(None).cast("string").alias("detail"),
     )
 
 
-def loaded_rows(outcomes: DataFrame, columns: list[str] = TABLE_COLUMNS) -> DataFrame:
+def loaded_rows(outcomes: DataFrame) -> DataFrame:
     """The rows that load: declared columns of outcomes with a null stage."""
-    return keep_rows(outcomes, F.col("stage").isNull()).select(*columns)
+    return keep_rows(outcomes, F.col("stage").isNull()).select("record.*")
 
 
 def dead_letter_rows(outcomes: DataFrame) -> DataFrame:

@@ -43,12 +43,6 @@ _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def _raw_number_pattern(key: str) -> str:
-    """Regex capturing the text of the last ``key: number`` pair of a JSON line."""
-    return (r"(?s).*(?:^|[{,\s])[\"']?" + key + r"[\"']?\s*:\s*"
-            r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]")
-
-
 def _first_error(*errors: Column) -> Column:
     return F.coalesce(*errors)
 
@@ -65,12 +59,9 @@ def parse_orders_lenient(df: DataFrame, line: str = "line") -> DataFrame:
     The work is split over three projections (parse, per-field JSON types,
     checks) so that every expression stays small enough for code generation.
     """
+    options = {"allowUnquotedFieldNames": "true", "columnNameOfCorruptRecord": _UNPARSED, "mode": "PERMISSIVE"}
     schema = ", ".join(f"`{f}` variant" for f in FILE_FIELDS) + f", `{_UNPARSED}` string"
-    parsed = df.withColumn("__p", F.from_json(F.col(line), schema, {
-        "allowUnquotedFieldNames": "true",
-        "columnNameOfCorruptRecord": _UNPARSED,
-        "mode": "PERMISSIVE",
-    }))
+    parsed = df.withColumn("__p", F.from_json(F.col(line), schema, options))
     typed = parsed.select(
         "*",
         *[F.col("__p")[f].alias(f"__v_{f}") for f in FILE_FIELDS],
@@ -87,11 +78,10 @@ def parse_orders_lenient(df: DataFrame, line: str = "line") -> DataFrame:
         is_str = t == "STRING"
         absent = v.isNull() | (t == "VOID")
         if f in _STRING_FIELDS:
-            # A number in a string field keeps its source text (1.50 stays 1.50): the
-            # last top-level "key": number of the line, else Spark's rendering.
-            raw = F.regexp_extract(F.col(line), _raw_number_pattern(f), 1)
+            # Read as a string, a number keeps its source text (1.50 stays 1.50).  Only lines
+            # that hold one are parsed again.
             values[f] = (F.when(is_str, F.variant_get(v, "$", "string"))
-                         .when(is_num, F.when(raw != "", raw).otherwise(v.cast("string")))
+                         .when(is_num, F.from_json(F.col(line), f"`{f}` string", options)[f])
                          .when(t == "BOOLEAN", v.cast("string")))
             checks.append(F.when(t.startswith("OBJECT") | t.startswith("ARRAY"),
                                  F.lit(f"{f}: object or array for a string")).alias(f"__e_{f}"))
@@ -121,8 +111,8 @@ def parse_orders_lenient(df: DataFrame, line: str = "line") -> DataFrame:
 def parse_orders_strict(df: DataFrame, line: str = "line") -> DataFrame:
     """Parse message-dialect lines strictly into the six table columns and ``error``.
 
-    A line must be one JSON object without repeated keys holding all six keys
-    (case-sensitive).  OrderID, Category and SubCategory must be JSON strings;
+    A line must begin with one JSON object without repeated keys holding all six
+    keys (case-sensitive); text after its closing brace is ignored.  OrderID, Category and SubCategory must be JSON strings;
     Amount, Profit and Quantity JSON numbers truncated toward zero, or strings of
     an integer, and must fit a signed 32-bit integer.
     """

@@ -8,6 +8,7 @@ case-insensitive; mode defaults to NULLABLE.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 import pandas as pd
@@ -44,6 +45,11 @@ class SchemaColumn:
     required: bool
 
 
+def _type_name(name: str) -> str:
+    """A sub-field's name as a type string spells it: quoted unless it is a plain word."""
+    return name if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name) else "`" + name.replace("`", "``") + "`"
+
+
 def _field_type(field: dict) -> str:
     if not isinstance(field, dict) or not isinstance(field.get("name"), str):
         raise SchemaFileError("a field lacks a name")
@@ -58,7 +64,8 @@ def _field_type(field: dict) -> str:
         subs = field.get("fields")
         if not isinstance(subs, list) or not subs:
             raise SchemaFileError(f"field {field['name']}: RECORD without fields")
-        base = "struct<" + ",".join(f"{s['name']}:{_field_type(s)}" for s in subs) + ">"
+        types = [_field_type(s) for s in subs]
+        base = "struct<" + ",".join(f"{_type_name(s['name'])}:{t}" for s, t in zip(subs, types)) + ">"
     elif kind in TYPE_NAMES:
         base = TYPE_NAMES[kind]
     else:
@@ -125,6 +132,8 @@ def _cast(value: Column, source_type: str, target: str) -> tuple[Column, bool]:
         return value, False
     if (source_type, target) in _SAFE_CASTS:
         return value.cast(target), False
+    if target.startswith(("array<", "struct<")):  # no single value reads as a list or record
+        return F.lit(None).cast(target), True
     text = java_double_text(value) if source_type in ("double", "float") else value.cast("string")
     return (text, False) if target == "string" else (try_cast(text, target), True)
 
@@ -163,11 +172,12 @@ def conform_runtime_schema(df: DataFrame, schema: list[SchemaColumn],
     """Conform record rows to a run-time schema; adds ``conform_error``.
 
     The output holds the other columns of ``df``, the declared columns in file
-    order, and ``conform_error`` (null for rows that conform).
+    order as the struct ``record``, since a file may declare any name, and
+    ``conform_error`` (null for rows that conform).
     """
     values, error = conform_columns(df, schema, record_columns)
     keep = [c for c in df.columns if c not in record_columns]
-    return df.select(*keep, *values, error.alias("conform_error"))
+    return df.select(*keep, F.struct(*values).alias("record"), error.alias("conform_error"))
 
 
 def _catalog_rows(texts: pd.Series) -> pd.Series:

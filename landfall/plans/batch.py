@@ -14,6 +14,8 @@ archive the same manifest.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +63,8 @@ def load_file_lines(lines: DataFrame, table: str, dead_letter_table: str,
     if on_error == "fail":
         outcomes = fail_on_error(outcomes, F.col("path"))
         return replace_table(loaded_rows(outcomes), table, load_id)
-    return _replace_with_dead_letters(loaded_rows(outcomes), table, file_dead_letter_rows(outcomes), dead_letter_table, load_id)
+    return _replace_with_dead_letters(loaded_rows(outcomes), table, file_dead_letter_rows(outcomes),
+                                      dead_letter_table, load_id)
 
 
 def _replace_with_dead_letters(rows: DataFrame, table: str, dead_letters: DataFrame, dead_letter_table: str,
@@ -80,7 +83,11 @@ def order_file_to_table(spark: SparkSession, path: str, table: str, dead_letter_
                         on_error: str = "dead_letter") -> DataFrame:
     """Load one file of order JSON lines into the order table, replacing its rows."""
     manifest = file_manifest(spark, path, literal=True)
-    load_file_lines(scan_manifest(spark, manifest), table, dead_letter_table, on_error)
+    outcomes = file_line_outcomes(scan_manifest(spark, manifest)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        load_file_lines(outcomes, table, dead_letter_table, on_error)
+    finally:
+        outcomes.unpersist()
     return read_table(spark, table)
 
 
@@ -95,13 +102,14 @@ def order_glob_to_table(spark: SparkSession, root: str, glob: str, table: str,
     number of the file's rows now in the table, is appended to ``archive_log``.
     Returns this run's archive rows.
 
-    If an earlier run committed its table write but stopped while archiving,
-    this call only finishes that run's archive step (over its own manifest,
+    If an earlier run of the same table, root and glob committed its table write
+    but stopped while archiving, this call only finishes that run's archive step (over its own manifest,
     kept in the log) and returns its rows; the committed table is not reloaded
     from the files that were still in place.
     """
     _check_mode(on_error)
-    finished = _finish_interrupted_archive(spark, root, archive_log)
+    kind = "batch-" + uuid.uuid5(uuid.NAMESPACE_URL, "\n".join((table, root, glob))).hex[:16]
+    finished = _finish_interrupted_archive(spark, root, archive_log, kind)
     if finished is not None:
         return finished
     manifest = file_manifest(spark, root + glob)
@@ -110,14 +118,14 @@ def order_glob_to_table(spark: SparkSession, root: str, glob: str, table: str,
     outcomes = file_line_outcomes(scan_manifest(spark, manifest)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _load_and_archive(spark, root, manifest, outcomes, table, dead_letter_table,
-                                 archive_log, on_error)
+                                 archive_log, on_error, new_load_id(kind))
     finally:
         outcomes.unpersist()
 
 
 def _load_and_archive(spark, root, manifest, outcomes, table, dead_letter_table, archive_log,
-                      on_error):
-    load_id = load_file_lines(outcomes, table, dead_letter_table, on_error)
+                      on_error, load_id):
+    load_file_lines(outcomes, table, dead_letter_table, on_error, load_id)
     # Per-file counts are taken before any file moves, and kept in the log.
     loaded = (keep_rows(outcomes, F.col("stage").isNull())
               .groupBy(F.col("path").alias("source_uri")).agg(F.count(F.lit(1)).alias("rows_loaded")))
@@ -151,11 +159,11 @@ def _archive_staged(spark: SparkSession, root: str, archive_log: str, load_id: s
     drop_load(spark, staged, load_id)
 
 
-def _finish_interrupted_archive(spark: SparkSession, root: str, archive_log: str) -> DataFrame | None:
+def _finish_interrupted_archive(spark: SparkSession, root: str, archive_log: str, kind: str) -> DataFrame | None:
     staged = _staged_counts(archive_log)
     if not spark.catalog.tableExists(staged):
         return None
-    pending = loads(spark, staged)
+    pending = [x for x in loads(spark, staged) if x.startswith(kind)]
     if not pending:
         return None
     for load_id in pending:
@@ -164,35 +172,43 @@ def _finish_interrupted_archive(spark: SparkSession, root: str, archive_log: str
 
 
 def _load_messages(messages: DataFrame, table: str, dead_letter_table: str, decode: bool,
-                   schema: list[SchemaColumn] | None) -> str:
+                   schema: list[SchemaColumn] | None, on_error: str) -> str:
+    _check_mode(on_error)
     spark = messages.sparkSession
     outcomes = message_outcomes(messages, decode=decode, schema=schema)
     columns = [(c.name, c.data_type) for c in schema] if schema else ORDER_TABLE_SCHEMA
     ensure_table(spark, table, columns)
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
+    if on_error == "fail":
+        message = F.concat(F.lit("message "), F.coalesce("message_id", F.lit("without id")))
+        return replace_table(loaded_rows(fail_on_error(outcomes, message)), table)
     outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _replace_with_dead_letters(loaded_rows(outcomes, [c for c, _ in columns]), table,
+        return _replace_with_dead_letters(loaded_rows(outcomes), table,
                                           dead_letter_rows(outcomes), dead_letter_table)
     finally:
         outcomes.unpersist()
 
 
 def order_messages_backfill(messages: DataFrame, table: str, dead_letter_table: str,
-                            schema: list[SchemaColumn] | None = None) -> DataFrame:
+                            schema: list[SchemaColumn] | None = None,
+                            on_error: str = "dead_letter") -> DataFrame:
     """Replay captured deliveries through the compressed-message load as one batch.
 
     Each payload is decoded, split, parsed strictly and conformed to ``schema``
     (default: six strings); the table is replaced by the accepted rows, and
-    failing payloads and lines go to the dead-letter table.
+    failing payloads and lines go to the dead-letter table.  With
+    ``on_error="fail"`` the first of them stops the run with an error that names
+    its message, and nothing changes.
     """
-    _load_messages(messages, table, dead_letter_table, True, schema)
+    _load_messages(messages, table, dead_letter_table, True, schema, on_error)
     return read_table(messages.sparkSession, table)
 
 
-def order_text_messages_backfill(messages: DataFrame, table: str, dead_letter_table: str) -> DataFrame:
+def order_text_messages_backfill(messages: DataFrame, table: str, dead_letter_table: str,
+                                 on_error: str = "dead_letter") -> DataFrame:
     """Replay captured deliveries through the text-message load (no decoding) as one batch."""
-    _load_messages(messages, table, dead_letter_table, False, None)
+    _load_messages(messages, table, dead_letter_table, False, None, on_error)
     return read_table(messages.sparkSession, table)
 
 
@@ -231,8 +247,11 @@ def sales_csv_to_text(spark: SparkSession, glob: str, out_dir: str, dead_letter_
 
 
 def word_count_to_text(texts: DataFrame, out_dir: str, text: str = "text") -> DataFrame:
-    """Count the words of a text column and write ``word: count`` lines to ``out_dir``."""
-    counts = word_count(texts, text)
+    """Count the words of a text column and write ``word: count`` lines to ``out_dir``.
+
+    The returned counts are persisted; unpersist them when done.
+    """
+    counts = word_count(texts, text).persist(StorageLevel.MEMORY_AND_DISK)
     write_text(count_lines(counts), out_dir)
     return counts
 

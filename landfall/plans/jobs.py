@@ -121,7 +121,8 @@ def order_dialect_audit(spark: SparkSession, tables: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, tables: str, glob: str = ORDER_GLOB) -> DataFrame:
     """Per file a glob load reads: its lines, the rows it loads and the lines it rejects."""
     files = manifest_files(spark, tables, glob).select("file_id", "path")
-    parsed = orders.parse_orders_lenient(order_lines(spark, tables).select("file_id", "line"))
+    lines = order_lines(spark, tables).select("file_id", "line").join(files, "file_id", "left_semi")
+    parsed = orders.parse_orders_lenient(lines)
     per_file = parsed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("error").isNull()).alias("loaded"))
@@ -170,7 +171,7 @@ def conform_runtime_schema(spark: SparkSession, tables: str, schema_id: int = 6)
     """Parsed records conformed to a schema file read at start."""
     schema = parse_schema_file(schema_text(spark, tables, schema_id))
     conformed = schemas.conform_runtime_schema(parsed_records(spark, tables), schema)
-    return keep_rows(conformed, F.col("conform_error").isNull()).select(*[c.name for c in schema])
+    return keep_rows(conformed, F.col("conform_error").isNull()).select("record.*")
 
 
 def runtime_schema_catalog(spark: SparkSession, tables: str) -> DataFrame:
@@ -215,18 +216,18 @@ def dead_letter_by_source(spark: SparkSession, tables: str) -> DataFrame:
 def message_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Message ids delivered more than once, and whether their bodies agree.
 
-    Bodies are compared through their smallest and largest value per id, two
-    aggregates Spark combines inside each task, so a much-redelivered id costs
-    one small row per task rather than a shuffle of all its payloads.
+    Deliveries are counted without their bodies first.  Only the bodies of ids
+    that came more than once are then compared, through their smallest and
+    largest value, which Spark combines inside each task.
     """
     m = table(spark, tables, "order_messages")
-    return (m.groupBy("message_id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.max("delivery_attempt").alias("max_attempt"),
+    repeated = m.groupBy(F.col("message_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.max("delivery_attempt").alias("max_attempt")).where("deliveries > 1")
+    bodies = m.select("message_id", "payload").join(repeated, F.col("message_id").eqNullSafe(F.col("id")))
+    return (bodies.groupBy("message_id", "deliveries", "max_attempt").agg(
         F.count_if(F.col("payload").isNull()).alias("__nulls"),
         F.min("payload").alias("__low"),
         F.max("payload").alias("__high"))
-        .where(F.col("deliveries") > 1)
         .select("message_id", "deliveries", "max_attempt",
                 ((F.col("__nulls") == F.col("deliveries"))
                  | ((F.col("__nulls") == 0) & (F.col("__low") == F.col("__high")))).alias("same_payload")))

@@ -8,12 +8,14 @@ does not accumulate them):
 * a micro-batch writes partition ``<stream>-<batch id>`` with dynamic partition
   overwrite, so replaying the batch after a crash rewrites that partition
   instead of adding its rows again;
-* a batch reload first writes a new partition, and only when that write has
-  committed drops every other partition.  If the write fails, the table keeps
-  its previous rows untouched.
+* a batch reload writes its partition while a table property hides it from
+  readers.  One change of the table's properties then shows the new partition
+  and hides the others, which are dropped afterwards.  Wherever the reload
+  stops, readers see either all previous rows or all new ones.
 
 Batch and streaming writers can therefore share one table, and readers see the
-rows of both.  :func:`read_table` hides ``load_id``.
+rows of both.  Only one job at a time may reload a table.  Read it with
+:func:`read_table`, which leaves out hidden loads and ``load_id``.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOAD_ID = "load_id"
+# Table property, completed by a load id, that tells whether readers skip the load.
+_HIDDEN = "hidden_load."
 
 # Columns of the order table, all strings.
 ORDER_TABLE_SCHEMA = [(c, "string") for c in
@@ -77,23 +81,66 @@ def write_load(df: DataFrame, table: str, load_id: str, fresh: bool = False) ->
         spark.catalog.dropTempView(view)
 
 
-def loads(spark: SparkSession, table: str) -> list[str]:
-    """Load ids currently held by the table (catalog metadata, one entry per load)."""
+def _all_loads(spark: SparkSession, table: str) -> list[str]:
     return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
-def replace_table(df: DataFrame, table: str, load_id: str | None = None) -> str:
-    """Replace all rows of the table by ``df``, in one commit of the new rows.
+def _hidden_loads(spark: SparkSession, table: str) -> list[str]:
+    """Loads that a reload has not shown yet, or has replaced and not dropped yet."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+    return [r.key[len(_HIDDEN):] for r in properties if r.key.startswith(_HIDDEN) and r.value == "true"]
+
+
+def loads(spark: SparkSession, table: str) -> list[str]:
+    """Load ids that readers of the table see (catalog metadata, one entry per load)."""
+    return sorted(set(_all_loads(spark, table)) - set(_hidden_loads(spark, table)))
+
+
+def _set_hidden(spark: SparkSession, table: str, hidden: dict[str, bool]) -> None:
+    """Hide or show loads, all in one change of the table's properties."""
+    values = ", ".join(f"'{_HIDDEN}{x}' = '{str(h).lower()}'" for x, h in hidden.items())
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({values})")
+
+
+def _discard(spark: SparkSession, table: str, load_ids: list[str], shown: str | None = None) -> None:
+    """Drop hidden loads, then the properties that tell of them and of ``shown``."""
+    drop_load(spark, table, *load_ids)
+    keys = ", ".join(f"'{_HIDDEN}{x}'" for x in [*load_ids, *([shown] if shown else [])])
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({keys})")
 
-    The new rows are written first as their own load; the older loads are
-    dropped only after that write has committed, so a failed write leaves the
-    table as it was.  Returns the load id.
+
+def _write_instead(df: DataFrame, table: str, load_id: str, replaced: list[str] | None) -> bool:
+    """Write ``df`` as a new load that takes the place of ``replaced`` (None: of all loads) at once.
+
+    Returns False, with the table unchanged, if ``replaced`` names loads that
+    another job has replaced meanwhile.
     """
     spark = df.sparkSession
-    fresh = load_id is None
+    _set_hidden(spark, table, {load_id: True})
+    try:
+        write_load(df, table, load_id, fresh=True)
+        if replaced is None:
+            old = [x for x in {*_all_loads(spark, table), *_hidden_loads(spark, table)} if x != load_id]
+        elif set(replaced) <= set(loads(spark, table)):
+            old = replaced
+        else:
+            _discard(spark, table, [load_id])
+            return False
+        _set_hidden(spark, table, {load_id: False} | dict.fromkeys(old, True))
+    except Exception:
+        _discard(spark, table, [load_id])
+        raise
+    _discard(spark, table, old, shown=load_id)
+    return True
+
+
+def replace_table(df: DataFrame, table: str, load_id: str | None = None) -> str:
+    """Replace all rows of the table by ``df`` at once, and return the load id.
+
+    ``load_id`` must not have been used before.  ``df`` may read the table itself.
+    """
     load_id = load_id or new_load_id()
-    write_load(df, table, load_id, fresh=fresh)
-    drop_load(spark, table, *[x for x in loads(spark, table) if x != load_id])
+    _write_instead(df, table, load_id, None)
     return load_id
 
 
@@ -116,7 +163,8 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The table as it is now (with ``load_id``), its file listing refreshed."""
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    hidden = _hidden_loads(spark, table)
+    return spark.table(table).where(~F.col(LOAD_ID).isin(hidden)) if hidden else spark.table(table)
 
 
 def stream_load_prefix(checkpoint: str) -> str:
@@ -135,9 +183,10 @@ def batch_load_id(batch: DataFrame, batch_id: int, fallback_prefix: str) -> str:
     return f"{prefix}-{batch_id}"
 
 
-# Loads that may be merged: stream batches, batch loads and earlier merges.
-# Other loads (an archive log's per-batch records) keep their identity.
-_MERGEABLE = ("stream-", "batch-", "compacted-")
+# Loads that may be merged: stream batches and batch loads.  Merged loads stay as
+# they are, so a row is rewritten once, and other loads (an archive log's per-batch
+# records) keep their identity.
+_MERGEABLE = ("stream-", "batch-")
 
 
 def _stream_batch(load_id: str) -> tuple[str, int] | None:
@@ -151,9 +200,9 @@ def compact_loads(spark: SparkSession, table: str) -> str | None:
     """Merge the table's settled loads into one, keeping the row bag unchanged.
 
     Every micro-batch adds a partition, so a long-running stream leaves many
-    small ones.  This rewrites all loads except each stream's newest batch
-    (which a restart may still replay) as a single new load, then drops
-    exactly the loads it read; loads written meanwhile are untouched.  Returns
+    small ones.  This rewrites all loads not merged before, except each stream's
+    newest batch (which a restart may still replay), as a single new load that
+    takes their place at once; loads written meanwhile are untouched.  Returns
     the new load id, or None when there was nothing to merge.
     """
     current = [x for x in loads(spark, table) if x.startswith(_MERGEABLE)]
@@ -167,6 +216,5 @@ def compact_loads(spark: SparkSession, table: str) -> str | None:
     if len(settled) < 2:
         return None
     merged = new_load_id("compacted")
-    write_load(current_table(spark, table).where(F.col(LOAD_ID).isin(settled)), table, merged, fresh=True)
-    drop_load(spark, table, *settled)
-    return merged
+    rows = current_table(spark, table).where(F.col(LOAD_ID).isin(settled))
+    return merged if _write_instead(rows, table, merged, settled) else None

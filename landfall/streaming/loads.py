@@ -14,26 +14,30 @@ loads for messages); pass ``available_now=True`` to drain what is there and stop
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from landfall.operators.archive import archive_files
+from landfall.operators.archive import MOVED, archive_files
 from landfall.operators.dead_letter import (
     dead_letter_rows, file_dead_letter_rows, file_line_outcomes, loaded_rows, message_outcomes)
 from landfall.operators.schemas import SchemaColumn, read_schema_file
 from landfall.sinks.tables import (
-    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, batch_load_id, current_table, ensure_table,
-    loads, stream_load_prefix, write_load)
+    DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, batch_load_id, compact_loads, current_table,
+    drop_load, ensure_table, loads, stream_load_prefix, write_load)
 from landfall.sources.files import MAX_FILES_PER_TRIGGER, list_glob, new_hidden_files, scan_manifest, stream_files
 from landfall.sources.messages import stream_binary_messages
 
 FOLDER_POLL = "30 seconds"
 LOAD_TRIGGER = "5 seconds"
 
+# Micro-batches after which their small loads are merged.
+BATCHES_TO_MERGE = 1000
+
 # Columns of the pending-archive and archive-log tables of a watched folder.
 PENDING_SCHEMA = [("source_uri", "string"), ("batch_id", "bigint")]
 ARCHIVE_LOG_SCHEMA = [("source_uri", "string"), ("target_uri", "string"), ("status", "string")]
@@ -63,6 +67,7 @@ def append_stream(rows: DataFrame, table: str, columns: list[tuple[str, str]], c
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_load(batch.select(*names), table, batch_load_id(batch, batch_id, prefix))
+        _merge_settled(batch.sparkSession, batch_id, table)
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
@@ -72,15 +77,23 @@ def append_stream(rows: DataFrame, table: str, columns: list[tuple[str, str]], c
     return writer.start()
 
 
-def _message_sink(table: str, dead_letter_table: str, names: list[str], prefix: str):
+def _merge_settled(spark: SparkSession, batch_id: int, *tables: str) -> None:
+    """Now and then, merge the small loads of earlier micro-batches."""
+    if (batch_id + 1) % BATCHES_TO_MERGE == 0:
+        for table in tables:
+            compact_loads(spark, table)
+
+
+def _message_sink(table: str, dead_letter_table: str, prefix: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         load = batch_load_id(batch, batch_id, prefix)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_load(loaded_rows(batch, names), table, load)
+            write_load(loaded_rows(batch), table, load)
             write_load(dead_letter_rows(batch), dead_letter_table, load)
         finally:
             batch.unpersist()
+        _merge_settled(batch.sparkSession, batch_id, table, dead_letter_table)
     return sink
 
 
@@ -117,7 +130,7 @@ def order_messages_to_table(spark: SparkSession, subscription: str | DataFrame,
     messages = (subscription if isinstance(subscription, DataFrame)
                 else stream_binary_messages(spark, subscription, max_files_per_trigger))
     outcomes = observed_outcomes(message_outcomes(messages, decode=decode, schema=schema), metrics_name)
-    sink = _message_sink(table, dead_letter_table, [c for c, _ in columns], stream_load_prefix(checkpoint))
+    sink = _message_sink(table, dead_letter_table, stream_load_prefix(checkpoint))
     return _start(outcomes, sink, checkpoint, LOAD_TRIGGER, available_now)
 
 
@@ -132,20 +145,30 @@ def committed_batches(spark: SparkSession, checkpoint: str) -> int:
 
 def archive_pending(spark: SparkSession, root: str, pending_table: str, archive_log: str,
                     before_batch: int | None = None) -> None:
-    """Move the files of committed batches that have no archive record yet.
+    """Move the files of committed batches, log the outcome and clear them from the pending table.
 
     The files of batch *k* are archived together and logged as load
     ``archive-k`` in the same job, so a failure leaves no record and the next
-    call moves that batch's files again (moves are idempotent).
+    call moves that batch's files again (moves are idempotent).  Files that had
+    to stay in the folder stay in the pending table too, as load ``kept-k``, so
+    no later batch takes them for new ones.
     """
-    done = {int(x[len("archive-"):]) for x in loads(spark, archive_log) if x.startswith("archive-")}
-    pending = current_table(spark, pending_table)
+    done = _archived_batches(spark, archive_log)
+    pending = current_table(spark, pending_table).where(~F.col(LOAD_ID).startswith("kept-"))
     if before_batch is not None:
         pending = pending.where(F.col("batch_id") < before_batch)
-    batches = [r[0] for r in pending.select("batch_id").distinct().collect()]
-    for k in sorted(set(batches) - done):
-        files = pending.where(F.col("batch_id") == k).select(F.col("source_uri").alias("path"))
-        write_load(archive_files(files, root), archive_log, f"archive-{k}")
+    for k, load in sorted(tuple(r) for r in pending.select("batch_id", LOAD_ID).distinct().collect()):
+        log = f"archive-{k}"
+        if k not in done:
+            files = pending.where(F.col(LOAD_ID) == load).select(F.col("source_uri").alias("path"))
+            write_load(archive_files(files, root), archive_log, log)
+        stayed = current_table(spark, archive_log).where((F.col(LOAD_ID) == log) & (F.col("status") != MOVED))
+        write_load(stayed.select("source_uri", F.lit(k).cast("long").alias("batch_id")), pending_table, f"kept-{k}")
+        drop_load(spark, pending_table, load)
+
+
+def _archived_batches(spark: SparkSession, archive_log: str) -> set[int]:
+    return {int(x[len("archive-"):]) for x in loads(spark, archive_log) if x.startswith("archive-")}
 
 
 def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, dead_letter_table: str,
@@ -169,7 +192,6 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
     ensure_table(spark, archive_log, ARCHIVE_LOG_SCHEMA)
     prefix = stream_load_prefix(checkpoint)
     outcomes = file_line_outcomes(stream_files(spark, root + glob, max_files_per_trigger))
-    names = [c for c, _ in ORDER_TABLE_SCHEMA]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -181,13 +203,14 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
         batch = batch.unionByName(file_line_outcomes(scan_manifest(session, extra)))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_load(loaded_rows(batch, names), table, load)
+            write_load(loaded_rows(batch), table, load)
             write_load(file_dead_letter_rows(batch), dead_letter_table, load)
             files = batch.select("path").unionByName(extra.select("path")).distinct()
             write_load(files.select(F.col("path").alias("source_uri"),
                                     F.lit(batch_id).cast("long").alias("batch_id")), pending_table, load)
         finally:
             batch.unpersist()
+        _merge_settled(session, batch_id, table, dead_letter_table)
 
     return _start(outcomes, sink, checkpoint, FOLDER_POLL, available_now)
 
@@ -211,15 +234,15 @@ def finish_folder_watch(spark: SparkSession, query: StreamingQuery, root: str, p
         extra = new_hidden_files(spark, root + glob,
                                  pending.select(F.col("source_uri").alias("path")), empty=True)
         if extra.count():
-            sweeps = pending.where(F.col("batch_id") < 0).select("batch_id").distinct().count()
+            used = pending.agg(F.min("batch_id")).first()[0] or 0
+            sweep = min(0, used, *_archived_batches(spark, archive_log)) - 1
             load = f"sweep-{uuid.uuid4().hex}"
             outcomes = file_line_outcomes(scan_manifest(spark, extra)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                names = [c for c, _ in ORDER_TABLE_SCHEMA]
-                write_load(loaded_rows(outcomes, names), table, load, fresh=True)
+                write_load(loaded_rows(outcomes), table, load, fresh=True)
                 write_load(file_dead_letter_rows(outcomes), dead_letter_table, load, fresh=True)
                 write_load(extra.select(F.col("path").alias("source_uri"),
-                                        F.lit(-(sweeps + 1)).cast("long").alias("batch_id")),
+                                        F.lit(sweep).cast("long").alias("batch_id")),
                            pending_table, load, fresh=True)
             finally:
                 outcomes.unpersist()
@@ -254,17 +277,46 @@ def watch_file_lines(spark: SparkSession, glob: str, table: str, checkpoint: str
                   available_now)
 
 
-def observed_totals(query: StreamingQuery, name: str) -> dict[str, int]:
-    """Add up one observed metric set over the query's retained progress reports.
+class ObservedTotals(StreamingQueryListener):
+    """Adds up one set of observed metrics over all micro-batches of the streams started after it.
 
-    Each micro-batch reports its own ``records`` and ``bytes``; Spark keeps the
-    last ``spark.sql.streaming.numRecentProgressUpdates`` reports, so for a
-    long-running query read them from a listener instead.
+    Spark itself keeps only the latest progress reports of a stream.
     """
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(name)
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name = spark, name
+        self._totals: dict[str, int] = {}
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+        spark.streams.addListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        metrics = event.progress.observedMetrics.get(self._name)
         if metrics is not None:
-            for key, value in metrics.asDict().items():
-                totals[key] = totals.get(key, 0) + (value or 0)
-    return totals
+            with self._news:
+                for key, value in metrics.asDict().items():
+                    self._totals[key] = self._totals.get(key, 0) + (value or 0)
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def so_far(self) -> dict[str, int]:
+        """The totals of the micro-batches reported until now."""
+        with self._news:
+            return dict(self._totals)
+
+    def of_ended(self, query: StreamingQuery, timeout: float = 60.0) -> dict[str, int]:
+        """The totals once all reports of an ended query have come in; listens no longer."""
+        with self._news:
+            if not self._news.wait_for(lambda: str(query.runId) in self._ended, timeout):
+                raise TimeoutError("the stream's last report has not come in")
+        self._spark.streams.removeListener(self)
+        return self.so_far()

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions import codec
 from landfall.operators.dead_letter import loaded_rows, message_outcomes
+from landfall.operators.schemas import SchemaColumn
 from landfall.plans import batch
+from landfall.sinks import tables
 from landfall.sinks.tables import ORDER_TABLE_SCHEMA, ensure_table, read_table, replace_table, write_load
 from landfall.sources.files import qualify
 from landfall.sources.messages import MESSAGE_SCHEMA
@@ -303,3 +305,89 @@ def test_files_of_an_uncommitted_batch_stay_for_its_replay(spark, db, tmp_path):
     loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", checkpoint=checkpoint)
     loads.order_folder_watch(*args, available_now=True).awaitTermination()
     assert read_table(spark, f"{db}.orders").count() == 2
+
+
+@pytest.mark.parametrize("step", ["_set_hidden", "write_load", "swap", "drop_load"])
+def test_replacement_stopped_anywhere_leaves_old_or_new_rows(spark, db, monkeypatch, step):
+    t = f"{db}.orders"
+    ensure_table(spark, t, ORDER_TABLE_SCHEMA)
+    replace_table(_rows(spark, 5, "OLD"), t)
+    name, calls_before = ("_set_hidden", 1) if step == "swap" else (step, 0)
+    real, calls = getattr(tables, name), []
+
+    def stops(*args, **options):
+        calls.append(name)
+        if len(calls) > calls_before:
+            raise KeyboardInterrupt  # like a killed process, it leaves no time to clean up
+        return real(*args, **options)
+
+    monkeypatch.setattr(tables, name, stops)
+    with pytest.raises(KeyboardInterrupt):
+        replace_table(_rows(spark, 3, "NEW"), t)
+    monkeypatch.undo()
+    assert read_table(spark, t).count() == (3 if step == "drop_load" else 5)
+    replace_table(_rows(spark, 2, "LAST"), t)
+    assert read_table(spark, t).count() == 2 and len(tables.loads(spark, t)) == 1
+
+
+def test_merge_gives_way_to_a_reload(spark, db, monkeypatch):
+    t = f"{db}.orders"
+    ensure_table(spark, t, ORDER_TABLE_SCHEMA)
+    for b in range(3):
+        write_load(_rows(spark, 1, f"S{b}"), t, f"stream-abc-{b}")
+    real = tables.write_load
+
+    def reload_meanwhile(*args, **options):
+        real(*args, **options)
+        monkeypatch.undo()
+        replace_table(_rows(spark, 4, "NEW"), t)
+
+    monkeypatch.setattr(tables, "write_load", reload_meanwhile)
+    assert tables.compact_loads(spark, t) is None
+    assert read_table(spark, t).count() == 4
+
+
+def test_backfill_can_fail_on_the_first_bad_message(spark, db):
+    ensure_table(spark, f"{db}.orders", ORDER_TABLE_SCHEMA)
+    replace_table(_rows(spark, 2, "OLD"), f"{db}.orders")
+    for backfill in (batch.order_messages_backfill, batch.order_text_messages_backfill):
+        with pytest.raises(Exception, match="message [0-9]+: "):
+            backfill(_messages(spark), f"{db}.orders", f"{db}.dead", on_error="fail")
+        assert read_table(spark, f"{db}.orders").count() == 2 and read_table(spark, f"{db}.dead").count() == 0
+
+
+def test_schema_may_declare_the_delivery_columns(spark, db):
+    names = ["message_id", "attributes", "Order_ID", "Amount", "Profit", "Quantity", "Category", "Sub_Category"]
+    schema = [SchemaColumn(n, "string", False) for n in names]
+    rows = batch.order_messages_backfill(_messages(spark), f"{db}.orders", f"{db}.dead", schema)
+    assert rows.columns == names and rows.where("message_id is null and Order_ID is not null").count() == 5
+
+
+def test_totals_cover_more_batches_than_spark_reports(spark, db, tmp_path):
+    folder = str(tmp_path / "lines")
+    spark.range(6).selectExpr("cast(id as string) as line").repartition(6).write.parquet(folder)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        totals = loads.ObservedTotals(spark, "lines")
+        lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).parquet(folder)
+        q = loads.append_stream(loads.observed_outcomes(lines, "lines"), f"{db}.rows", [("line", "string")],
+                                str(tmp_path / "checkpoint"), available_now=True)
+        q.awaitTermination()
+        assert totals.of_ended(q) == {"records": 6, "bytes": 6} and len(q.recentProgress) <= 2
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_pending_table_keeps_only_files_still_in_the_folder(spark, db, tmp_path):
+    # Another object already holds the archive name of _b.json.
+    root = qualify(spark, _bucket(tmp_path, {"input_data/a.json": [GOOD % 1], "input_data/_b.json": [GOOD % 2],
+                                             "archive/_b.json": ["another object"]})) + "/"
+    checkpoint = str(tmp_path / "checkpoint")
+    args = (spark, root, "input_data/*.json", f"{db}.orders", f"{db}.dead", checkpoint, f"{db}.pending", f"{db}.archive_log")
+    for more in ({}, {"input_data/c.json": [GOOD % 3]}):
+        _bucket(tmp_path, more)
+        q = loads.order_folder_watch(*args, available_now=True)
+        q.awaitTermination()
+        loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", checkpoint=checkpoint)
+        assert [os.path.basename(r.source_uri) for r in read_table(spark, f"{db}.pending").collect()] == ["_b.json"]
+    assert sorted(r.Order_ID for r in read_table(spark, f"{db}.orders").collect()) == ["A-1", "A-2", "A-3"]

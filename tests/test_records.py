@@ -191,3 +191,10 @@ def test_integers_end_where_the_text_ends(spark):
 def test_names_with_a_partition_value_are_not_hidden():
     from landfall.sources.files import is_hidden_name
     assert [is_hidden_name("a/" + n) for n in ("_dt=1.json", "_tmp.json", ".x=1", "a.json")] == [False, True, True, False]
+
+
+def test_number_in_a_string_field_keeps_its_own_text(spark):
+    lines = ['{"orderID":5,"meta":{"orderID":7}}', '{"orderID":5,"note":"x, orderID: 7, y"}', '{"orderID":5} {"orderID":7}',
+             '{"orderID":7,"orderID":5}', '{"orderID":1.50}', '{orderID:1e3}']
+    df = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, line string")
+    assert [r.orderID for r in orders.parse_orders_lenient(df).orderBy("k").collect()] == ["5", "5", "5", "5", "1.50", "1e3"]

@@ -48,9 +48,19 @@ def test_conform_runtime_schema(spark):
     schema = parse_schema_file('[{"name": "Order_ID", "type": "STRING", "mode": "REQUIRED"},'
                                ' {"name": "Amount", "type": "INTEGER"}, {"name": "Note", "type": "DATE"}]')
     rows = spark.createDataFrame([("a", 5), (None, 7)], "Order_ID string, Amount int")
-    out = conform_runtime_schema(rows, schema, ["Order_ID", "Amount"]).orderBy(F.col("Amount")).collect()
+    out = conform_runtime_schema(rows, schema, ["Order_ID", "Amount"]).select("record.*", "conform_error") \
+        .orderBy("Amount").collect()
     assert (out[0].Order_ID, out[0].Amount, out[0].Note, out[0].conform_error) == ("a", 5, None, None)
     assert "required" in out[1].conform_error
     lacking = parse_schema_file('[{"name": "Order_ID", "type": "STRING"}]')
     out = conform_runtime_schema(rows, lacking, ["Order_ID", "Amount"]).collect()
     assert all("not declared" in r.conform_error for r in out)
+
+
+def test_repeated_column_fails_rows_and_nameless_field_fails_its_file(spark):
+    rows = spark.createDataFrame([("a",), (None,)], "Category string")
+    repeated = parse_schema_file('[{"name": "Category", "type": "STRING", "mode": "REPEATED"}]')
+    out = conform_runtime_schema(rows, repeated, ["Category"]).collect()
+    assert [r.conform_error is None for r in out] == [False, True]
+    with pytest.raises(SchemaFileError):
+        parse_schema_file('[{"name": "r", "type": "RECORD", "fields": [{"type": "STRING"}]}]')
