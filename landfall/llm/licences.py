@@ -58,31 +58,33 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] | None = Non
         F.when(whole, F.array("text")).otherwise(F.array().cast("array<string>")),
         F.filter(F.split("text", r"\R"), lambda line: line.rlike(NOTICE)))).alias("line"), whole.alias("whole")) \
         .select("path", F.array_sort(_terms(F.col("line"))).alias("terms"), "whole") \
-        .where((F.size("terms") > 0) & (F.col("whole") | (F.size("terms") <= NOTICE_TERMS)))
+        .where((F.size("terms") > 0) & (F.col("whole") | (F.size("terms") <= NOTICE_TERMS))) \
+        .select("path", F.sha2(F.concat_ws(" ", "terms"), 256).alias("notice"), "terms")
     folder = work_folder(spark, "licences")
     notices = stored(notices, f"{folder}/notices")
     # Files repeat a few notices; each distinct one is compared once, with its count of files kept for the weights.
-    distinct = notices.groupBy("terms").agg(F.count("*").alias("files"))
+    distinct = notices.groupBy("notice").agg(F.count("*").alias("files"), F.any_value("terms").alias("terms"))
     notices_of = [(name, notice) for name, wordings in (templates or TEMPLATES).items() for notice in wordings]
     asked = spark.createDataFrame(notices_of, "licence string, template string") \
         .select("licence", "template", F.explode(_terms(F.col("template"))).alias("term")).groupBy("licence", "template", "term") \
         .agg(F.count("*").alias("tf"))
 
-    terms = distinct.select("terms", "files", F.explode("terms").alias("term")).groupBy("terms", "files", "term").agg(F.count("*").alias("tf"))
+    terms = distinct.select("notice", "files", F.explode("terms").alias("term")).groupBy("notice", "files", "term").agg(F.count("*").alias("tf"))
+    terms = stored(terms, f"{folder}/terms")
     known = terms.groupBy("term").agg(F.sum("files").alias("df"))
-    total = distinct.agg(F.coalesce(F.sum("files"), F.lit(0)).alias("total"))
+    total = notices.agg(F.count("*").alias("total"))
     idf = F.log((F.col("total") + 1) / (F.coalesce("df", F.lit(0)) + 1)) + 1
-    weighted = terms.join(known, "term").crossJoin(total).select("terms", "term", (F.col("tf") * idf).alias("w"))
+    weighted = terms.join(known, "term").crossJoin(total).select("notice", "term", (F.col("tf") * idf).alias("w"))
     asked = asked.join(known, "term", "left").crossJoin(total).select("licence", "template", "term", (F.col("tf") * idf).alias("v"))
-    lengths = weighted.groupBy("terms").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    lengths = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
     asked_lengths = asked.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("asked_length"))
-    matched = weighted.join(asked, "term").groupBy("terms", "licence", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot")) \
-        .join(lengths, "terms").join(asked_lengths, "template") \
-        .select("terms", "licence", (F.col("dot") / F.col("length") / F.col("asked_length")).alias("cosine")) \
+    matched = weighted.join(asked, "term").groupBy("notice", "licence", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot")) \
+        .join(lengths, "notice").join(asked_lengths, "template") \
+        .select("notice", "licence", (F.col("dot") / F.col("length") / F.col("asked_length")).alias("cosine")) \
         .where(F.col("cosine") >= least) \
-        .groupBy("terms").agg(F.min(F.struct((-F.round("cosine", 12)).alias("far"), "licence")).alias("best"))
+        .groupBy("notice").agg(F.min(F.struct((-F.round("cosine", 12)).alias("far"), "licence")).alias("best"))
 
-    own = stored(notices.join(matched, "terms").groupBy("path").agg(F.min("best").alias("best")), f"{folder}/own")
+    own = stored(notices.select("path", "notice").join(matched, "notice").groupBy("path").agg(F.min("best").alias("best")), f"{folder}/own")
     folders = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(_folder(F.col("path")).alias("folder")) \
         .agg(F.min(F.struct("best", "path")).alias("above"))
     paths = files.select("path").distinct().join(own, "path", "left")
