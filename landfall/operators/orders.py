@@ -43,6 +43,12 @@ _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+# A JSON line up to and including its next bare number, and that number: strings
+# and words are passed over whole, so no digit inside them counts.
+_NEXT_NUMBER = (r"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[\p{L}_$][\p{L}\p{N}_$]*+|[^"'\p{L}_$0-9-]++)*+)"""
+                r"(-?[0-9][0-9.eE+-]*+)")
+
+
 def _first_error(*errors: Column) -> Column:
     return F.coalesce(*errors)
 
@@ -70,6 +76,7 @@ def parse_orders_lenient(df: DataFrame, line: str = "line") -> DataFrame:
          .when(F.col("__p")[_UNPARSED].isNotNull(), F.lit("line: not one JSON object"))
          .alias("__e_line"),
     )
+    quoted = F.regexp_replace(F.col(line), _NEXT_NUMBER, '$1"$2"')
     values: dict[str, Column] = {}
     checks = []
     for f in FILE_FIELDS:
@@ -78,10 +85,10 @@ def parse_orders_lenient(df: DataFrame, line: str = "line") -> DataFrame:
         is_str = t == "STRING"
         absent = v.isNull() | (t == "VOID")
         if f in _STRING_FIELDS:
-            # Read as a string, a number keeps its source text (1.50 stays 1.50).  Only lines
-            # that hold one are parsed again.
+            # A number keeps its source text (1.50 stays 1.50): lines that hold one are
+            # parsed again with their numbers in quotes.
             values[f] = (F.when(is_str, F.variant_get(v, "$", "string"))
-                         .when(is_num, F.from_json(F.col(line), f"`{f}` string", options)[f])
+                         .when(is_num, F.from_json(quoted, f"`{f}` string", options)[f])
                          .when(t == "BOOLEAN", v.cast("string")))
             checks.append(F.when(t.startswith("OBJECT") | t.startswith("ARRAY"),
                                  F.lit(f"{f}: object or array for a string")).alias(f"__e_{f}"))

@@ -195,6 +195,9 @@ def test_names_with_a_partition_value_are_not_hidden():
 
 def test_number_in_a_string_field_keeps_its_own_text(spark):
     lines = ['{"orderID":5,"meta":{"orderID":7}}', '{"orderID":5,"note":"x, orderID: 7, y"}', '{"orderID":5} {"orderID":7}',
-             '{"orderID":7,"orderID":5}', '{"orderID":1.50}', '{orderID:1e3}']
+             '{"orderID":7,"orderID":5}', '{"orderID":1.50}', '{orderID:1e3}',
+             '{"note":"a \\" 1 \\\\", \'k2\': [1, {"orderID": 2}], "orderID" : -0.50 , "amount":1}',
+             '{"amount":1,"orderID":2.0,"category":"' + "\\u0430 1" * 5000 + '"}']
     df = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, line string")
-    assert [r.orderID for r in orders.parse_orders_lenient(df).orderBy("k").collect()] == ["5", "5", "5", "5", "1.50", "1e3"]
+    assert [r.orderID for r in orders.parse_orders_lenient(df).orderBy("k").collect()] == [
+        "5", "5", "5", "5", "1.50", "1e3", "-0.50", "2.0"]
