@@ -127,6 +127,26 @@ def archive_conflicts(manifest: DataFrame, archived: DataFrame, root: str) -> Da
         (F.col("length") == F.col("target_bytes")).alias("same_size"))
 
 
+def archive_resume_plan(manifest: DataFrame, inventory: DataFrame, root: str) -> DataFrame:
+    """What an archive run that was cut off still has to do for each file of its manifest.
+
+    ``manifest`` holds ``path``; ``inventory`` lists the bucket afterwards, as
+    ``path, generation, size_bytes, md5_hex``, where the highest generation of a
+    path counts.  Adds ``source_uri, target_uri, action``: 'none' (already
+    moved), 'move', 'delete_source' (size and checksum prove the copy),
+    'conflict' (they don't) or 'missing'.
+    """
+    now = inventory.groupBy("path").agg(F.max_by(F.struct("size_bytes", "md5_hex"), "generation").alias("object"))
+    source = now.select(F.col("path").alias("source_uri"), F.col("object").alias("__source"))
+    target = now.select(F.col("path").alias("target_uri"), F.col("object").alias("__target"))
+    files = manifest.select("*", F.col("path").alias("source_uri"), plan_columns(F.col("path"), root)["target_uri"].alias("target_uri"))
+    there, copied = F.col("__source").isNotNull(), F.col("__target").isNotNull()
+    action = (F.when(~there & ~copied, "missing").when(~there, "none").when(~copied, "move")
+              .when(F.col("__source") == F.col("__target"), F.when(F.col("__source.md5_hex").isNotNull(), "delete_source")))
+    return (files.join(source, "source_uri", "left").join(target, "target_uri", "left")
+            .select(*manifest.columns, "source_uri", "target_uri", F.coalesce(action, F.lit("conflict")).alias("action")))
+
+
 def archive_reconcile(landing: DataFrame, moves: DataFrame, root: str, glob: str) -> DataFrame:
     """Account for every landing object after a glob load.
 

@@ -66,6 +66,11 @@ def sales_csv_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return rejects.join(files, "file_id").select("path", "line_no", "line", "reason")
 
 
+def sales_daily_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Units sold and revenue per product and day."""
+    return sales.sales_daily_revenue(spread(table(spark, tables, "sales_csv_lines").select("line")))
+
+
 SALES_CSV_REJECTS_SQL = r"""
 WITH l AS (
   SELECT file_id, line_no, line,
@@ -331,6 +336,32 @@ FROM t
 """
 
 
+def archive_resume_plan(spark: SparkSession, tables: str, glob: str = ORDER_GLOB,
+                        bucket: str = LANDING_BUCKET) -> DataFrame:
+    """What is left to do for every file of an archive run that was cut off."""
+    files = manifest_files(spark, tables, glob, bucket).select("file_id", "path")
+    return archive.archive_resume_plan(files, table(spark, tables, "bucket_inventory"), bucket).drop("path")
+
+
+ARCHIVE_RESUME_PLAN_SQL = r"""
+WITH now AS (
+  SELECT * FROM bucket_inventory QUALIFY row_number() OVER (PARTITION BY path ORDER BY generation DESC) = 1
+), m AS (
+  SELECT file_id, path AS source_uri,
+         regexp_replace(path, '^(gs://ingest-landing-demo/)input_data', '\1archive') AS target_uri
+  FROM landing_files
+  WHERE regexp_full_match(path, 'gs://ingest-landing-demo/input_data/[^/]*\.json')
+)
+SELECT file_id, source_uri, target_uri,
+       CASE WHEN s.path IS NULL AND t.path IS NULL THEN 'missing'
+            WHEN s.path IS NULL THEN 'none'
+            WHEN t.path IS NULL THEN 'move'
+            WHEN s.size_bytes = t.size_bytes AND s.md5_hex = t.md5_hex THEN 'delete_source'
+            ELSE 'conflict' END AS action
+FROM m LEFT JOIN now s ON s.path = source_uri LEFT JOIN now t ON t.path = target_uri
+"""
+
+
 def archive_conflicts(spark: SparkSession, tables: str, glob: str = ORDER_GLOB,
                       bucket: str = LANDING_BUCKET) -> DataFrame:
     """Manifest files whose archive target already exists, and whether sizes agree."""

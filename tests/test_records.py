@@ -201,3 +201,11 @@ def test_number_in_a_string_field_keeps_its_own_text(spark):
     df = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, line string")
     assert [r.orderID for r in orders.parse_orders_lenient(df).orderBy("k").collect()] == [
         "5", "5", "5", "5", "1.50", "1e3", "-0.50", "2.0"]
+
+
+def test_sales_per_product_and_day(spark):
+    lines = ["1,Cable,2,1.5,03/01/26 10:00", "2,Cable,-1,1.5,03/01/26 23:59,x", "3,Cable,1,NaN,03/01/26 00:00",
+             "4,Cable,1,1,02/30/26 10:00", "5,Cable,1,Infinity,3/1/26 10:00", "6,Cable,x,1,03/01/26 10:00", "7,,1,2,12/31/99 24:00"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {(r.product, str(r.sale_date)): tuple(r)[2:] for r in sales.sales_daily_revenue(df).collect()}
+    assert got == {("Cable", "2026-03-01"): (3, 2, 1.5, 1), ("Cable", "None"): (2, 2, 1.0, 1), ("", "None"): (1, 1, 2.0, 0)}

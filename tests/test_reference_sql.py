@@ -12,6 +12,7 @@ from landfall.plans import jobs
 CASES = {
     "archive_plan": (jobs.archive_plan, jobs.ARCHIVE_PLAN_SQL),
     "archive_conflicts": (jobs.archive_conflicts, jobs.ARCHIVE_CONFLICTS_SQL),
+    "archive_resume_plan": (jobs.archive_resume_plan, jobs.ARCHIVE_RESUME_PLAN_SQL),
     "message_redeliveries": (jobs.message_redeliveries, jobs.MESSAGE_REDELIVERIES_SQL),
     "sales_csv_rejects": (jobs.sales_csv_rejects, jobs.SALES_CSV_REJECTS_SQL),
     "word_count": (jobs.word_counts, jobs.WORD_COUNT_SQL),
