@@ -4,7 +4,7 @@ Ids are coded in blocks that each start afresh and carry a checksum, so any
 block can be read or found damaged on its own.  Within a block, the last id
 seen after the same two ids (order 2) and after the same id (order 1) are
 predicted; how far to trust a prediction is a mix of adaptive estimates.  An id
-that neither predicts is coded by the block's own distribution of ids (order 0).
+that neither predicts is coded by how often the block has had its like (order 0).
 All blocks of a segment are coded in step, one id of each at a time.
 """
 
@@ -33,8 +33,10 @@ SLOTS = 1_024
 #: Version, ids, coded bytes, plain bytes and CRC-32 of the ids of a block.
 HEADER = "<BHIII"
 HEADER_SIZE = struct.calcsize(HEADER)
-VERSION = 1
-FULL = 0xFFFFFFFF
+VERSION = 2
+#: Likelihoods are whole numbers out of ``SCALE``.
+SCALE_BITS = 12
+SCALE = 1 << SCALE_BITS
 SEGMENTS = "part int, segment int, ids long, docs array<struct<id:long,length:long>>, content binary"
 
 
@@ -42,124 +44,135 @@ class BadBlock(ValueError):
     """A block whose ids do not match its checksum."""
 
 
-class RangeCoder:
-    """Binary arithmetic coders, one for each block, that write, or read given ``data``."""
+class Coder:
+    """Arithmetic coders, one for each block, that write 16-bit words, or read given ``data``.
+
+    A coder holds how wide its interval is.  Beside that, a writer has where the
+    interval begins, and a reader how far into it the coded number lies.
+    """
 
     def __init__(self, blocks: int, data: np.ndarray | None = None):
         self.reading = data is not None
-        self.data = data if self.reading else np.zeros((blocks, 10 * BLOCK + 16), dtype=np.uint8)
-        self.low, self.high = np.zeros(blocks, dtype=np.int64), np.full(blocks, FULL, dtype=np.int64)
+        # A symbol settles one word at most, and an id takes two symbols at most.
+        self.data = data if self.reading else np.zeros((blocks, 2 * BLOCK + 1), dtype=np.int32)
+        self.place, self.width = np.zeros(blocks, dtype=np.int64), np.full(blocks, 1 << 32, dtype=np.int64)
         self.at = np.zeros(blocks, dtype=np.int64)
         if self.reading:
-            self.value = data[:, :4].astype(np.int64) @ (1 << np.array([24, 16, 8, 0]))
-            self.at += 4
-
-    def code(self, rows: np.ndarray, steps: int, likely, bits) -> None:
-        """Code ``steps`` bits for each of ``rows``.
-
-        ``likely(step)`` gives how likely each is a one, out of 65,536, and
-        ``bits(step, read)`` the bits to write; it is told those read instead.
-        """
-        low, high, at = self.low[rows], self.high[rows], self.at[rows]
-        value = self.value[rows] if self.reading else None
-        for step in range(steps):
-            middle = low + ((high - low) * likely(step) >> 16)
-            bit = bits(step, value <= middle if self.reading else None)
-            high, low = np.where(bit, middle, high), np.where(bit, low, middle + 1)
-            settled = np.nonzero((low ^ high) < 1 << 24)[0]
-            while len(settled):
-                if self.reading:
-                    value[settled] = value[settled] << 8 & FULL | self.data[rows[settled], at[settled]]
-                else:
-                    self.data[rows[settled], at[settled]] = high[settled] >> 24
-                at[settled] += 1
-                low[settled] = new_low = low[settled] << 8 & FULL
-                high[settled] = new_high = high[settled] << 8 & FULL | 255
-                settled = settled[(new_low ^ new_high) < 1 << 24]
-        self.low[rows], self.high[rows], self.at[rows] = low, high, at
+            self.place += data[:, 0].astype(np.int64) << 16 | data[:, 1]
+            self.at += 2
+
+    def ask(self, rows) -> np.ndarray:
+        """Where in the intervals of ``rows`` the numbers read lie, out of ``SCALE``."""
+        # These numbers are small enough for the rounded quotient to be exact; damaged data may lead beyond the scale.
+        return (self.place[rows] / (self.width[rows] >> SCALE_BITS)).astype(np.int64) & SCALE - 1
+
+    def narrow(self, rows, start: np.ndarray, stop: np.ndarray) -> None:
+        """Code one symbol for each of ``rows``, which has the share from ``start`` to ``stop`` of its interval."""
+        share = self.width[rows] >> SCALE_BITS
+        self.place[rows] += -share * start if self.reading else share * start
+        self.width[rows] = share * (stop - start)
+        settled = np.nonzero(self.width < 1 << 16)[0]
+        at, place = self.at[settled], self.place[settled]
         if self.reading:
-            self.value[rows] = value
+            self.place[settled] = place << 16 | self.data[settled, at]
+        else:
+            self.data[settled, at] = place >> 16
+            self.place[settled] = (place & 65_535) << 16
+        self.width[settled] <<= 16
+        self.at[settled] = at + 1
 
     def close(self) -> None:
-        """Write what still tells the last interval apart."""
-        for shift in (24, 16, 8, 0):
-            self.data[np.arange(len(self.at)), self.at] = self.high >> shift & 255
-            self.at += 1
-
-
-class Adaptive:
-    """Estimates, one row for each block, of how likely a one is in each of several contexts."""
-
-    def __init__(self, blocks: int, contexts: int, likely: int, rate: int):
-        self.table, self.contexts, self.rate = np.full(blocks * contexts, likely, dtype=np.int32), contexts, rate
-
-    def ask(self, rows: np.ndarray, context: np.ndarray) -> np.ndarray:
-        self.asked = rows * self.contexts + context
-        self.told = self.table[self.asked]
-        return self.told
+        """Write a last word that lies in the interval, and carry what overflowed to the words before."""
+        self.data[np.arange(len(self.at)), self.at] = self.place + 65_535 >> 16
+        self.at += 1
+        while (over := self.data >> 16).any():
+            self.data &= 65_535
+            self.data[:, :-1] += over[:, 1:]
+
+
+class ByteShares:
+    """How likely each high byte is in each block, by those the block has had so far."""
+
+    def __init__(self, blocks: int, reading: bool):
+        self.counts, self.reading, self.due = np.zeros(blocks * 256, dtype=np.int64), reading, 0
+
+    def renew(self, step: int) -> None:
+        """Take in the bytes counted since the last time, ever less often."""
+        if step < self.due:
+            return
+        self.due = step + min(256, 16 + step // 2)
+        counts = self.counts.reshape(-1, 256)
+        shares = 1 + (counts * 8 + 1) * (SCALE - 256) // (counts.sum(axis=1, keepdims=True) * 8 + 256)
+        shares[np.arange(len(shares)), shares.argmax(axis=1)] += SCALE - shares.sum(axis=1)
+        self.edges = np.concatenate([np.zeros((len(shares), 1), dtype=np.int64), shares.cumsum(axis=1)], axis=1).ravel()
+        if self.reading:
+            self.byte_at = np.repeat(np.tile(np.arange(256, dtype=np.uint8), len(shares)), shares.ravel())
 
-    def learn(self, bits: np.ndarray) -> None:
-        """Move the estimates asked for last towards what came."""
-        self.table[self.asked] = self.told + ((bits * 64_512 + 512 - self.told) >> self.rate)
+    def code(self, coder: Coder, rows: np.ndarray, byte: np.ndarray | None) -> np.ndarray:
+        """Code a byte for each of ``rows``, and return them."""
+        if self.reading:
+            byte = self.byte_at[rows * SCALE + coder.ask(rows)].astype(np.int64)
+        edge = rows * 257 + byte
+        coder.narrow(rows, self.edges[edge], self.edges[edge + 1])
+        self.counts[rows * 256 + byte] += 1
+        return byte
 
 
-def code_blocks(coder: RangeCoder, ids: np.ndarray, plain: np.ndarray, steps: int) -> np.ndarray:
+def code_blocks(coder: Coder, ids: np.ndarray, plain: np.ndarray, steps: int) -> np.ndarray:
     """Code ``steps`` ids of every block; ``ids`` is filled when reading, and ``plain`` when writing.
 
     ``plain`` takes the low bytes of ids that are not predicted, which are close
     to evenly distributed.  Returns how many each block has.
     """
     blocks = len(ids)
-    every = np.arange(blocks)
-    # What each order remembers for a slot: the last id, and above it how often in a row it was right.
-    memory = np.zeros((2, blocks * SLOTS), dtype=np.int32)
-    by_trust, by_past = [Adaptive(blocks, 16, 16_384, 4) for _ in range(2)], [Adaptive(blocks, 8, 16_384, 5) for _ in range(2)]
-    tree = Adaptive(blocks, 256, 32_768, 5)
+    every, shares = np.arange(blocks), ByteShares(blocks, coder.reading)
+    # By order 2 and order 1: the id last seen in a slot, and above it how often in a row it was right.
+    memory = np.zeros(2 * blocks * SLOTS, dtype=np.int64)
+    own_slots = np.stack([every, every + blocks]) * SLOTS
+    # Two estimates of each order's being right, by its trust and by how the last ids went, out of 65,536.
+    estimates = np.full(4 * blocks * 16, 16_384, dtype=np.int64)
+    own_estimates = (np.arange(4 * blocks) * 16).reshape(4, blocks)
+    rate = np.array([[4], [5], [4], [5]])
+    edges = np.zeros((4, blocks), dtype=np.int64)
+    edges[3] = SCALE
     past, plain_at = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
     last = before = np.zeros(blocks, dtype=np.int64)
     by_step = np.ascontiguousarray(ids.T)
     for step in range(steps):
-        now = by_step[step].astype(np.int64)
-        slots = every * SLOTS + ((last * 40_503 + before * 30_011) >> 3) % SLOTS, every * SLOTS + last % SLOTS
-        known = memory[0, slots[0]], memory[1, slots[1]]
-        guess, sure = [k & 65_535 for k in known], [k >> 16 for k in known]
-        context = sure[0] * 4 + sure[1]
-        missed, rows = np.ones(blocks, dtype=bool), every
-        for k in range(2):
-            hit = np.zeros(0, dtype=bool)
-
-            def is_guessed(_: int, read: np.ndarray | None) -> np.ndarray:
-                nonlocal hit
-                hit = now[rows] == guess[k][rows] if read is None else read
-                return hit
-
-            p = by_trust[k].ask(rows, context[rows]).astype(np.int64) + by_past[k].ask(rows, past[rows]) >> 1
-            coder.code(rows, 1, lambda _: p, is_guessed)
-            by_trust[k].learn(hit)
-            by_past[k].learn(hit)
-            right = rows[hit]
-            now[right], missed[right] = guess[k][right], False
-            rows = np.nonzero(missed & (guess[0] != guess[1]))[0]  # a guess that has just failed is not tried again
-        rows = np.nonzero(missed)[0]
-        node, byte = np.ones(len(rows), dtype=np.int64), now[rows] >> 8
-
-        def next_bit(n: int, read: np.ndarray | None) -> np.ndarray:
-            nonlocal node
-            bit = (byte >> (7 - n) & 1).astype(bool) if read is None else read
-            tree.learn(bit)
-            node = node * 2 + bit
-            return bit
-
-        coder.code(rows, 8, lambda _: tree.ask(rows, node).astype(np.int64), next_bit)
+        shares.renew(step)
+        slots = own_slots + (np.stack([last * 40_503 + before * 30_011 >> 3, last]) & SLOTS - 1)
+        known = memory[slots]
+        guess, sure = known & 65_535, known >> 16
+        trust = sure[0] * 4 + sure[1]
+        asked = own_estimates + np.stack([trust, past, trust, past])
+        told = estimates[asked]
+        likely = told[::2] + told[1::2] >> 17 - SCALE_BITS
+        edges[1] = likely[0]
+        differ = guess[0] != guess[1]  # a guess that has just failed is not tried again
+        edges[2] = likely[0] + differ * (((SCALE - 2 - likely[0]) * likely[1] >> SCALE_BITS) + 1)
+        if coder.reading:
+            at = coder.ask(slice(None))
+            kind = (at >= edges[1]).astype(np.int64) + (at >= edges[2])
+            now = np.where(kind == 0, guess[0], guess[1])
+        else:
+            now = by_step[step].astype(np.int64)
+            kind = np.where(now == guess[0], 0, np.where(now == guess[1], 1, 2))
+        coder.narrow(slice(None), edges[kind, every], edges[kind + 1, every])
+        rows = np.nonzero(kind == 2)[0]
         if coder.reading:
-            now[rows] = (node - 256) << 8 | plain[rows, plain_at[rows]]
+            now[rows] = shares.code(coder, rows, None) << 8 | plain[rows, plain_at[rows]]
             by_step[step] = now
         else:
-            plain[rows, plain_at[rows]] = now[rows] & 255
+            missed = now[rows]
+            shares.code(coder, rows, missed >> 8)
+            plain[rows, plain_at[rows]] = missed & 255
         plain_at[rows] += 1
-        past = past * 2 % 8 + ~missed
-        for k in range(2):
-            memory[k, slots[k]] = now | np.where(guess[k] == now, np.minimum(sure[k] + 1, 3), 0) << 16
+        right = guess == now
+        moved = (np.repeat(right, 2, axis=0) * 65_408 + 64 - told) >> rate
+        moved[2:] *= differ & ~right[0]
+        estimates[asked] = told + moved
+        memory[slots] = now | right * np.minimum(sure + 1, 3) << 16
+        past = past * 2 % 16 + (kind < 2)
         last, before = now, last
     ids[:] = by_step.T
     return plain_at
@@ -173,14 +186,14 @@ def compress_ids(ids: np.ndarray) -> bytes:
     padded = np.zeros(blocks * BLOCK, dtype=np.uint16)
     padded[:len(ids)] = ids
     padded = padded.reshape(blocks, BLOCK)
-    coder, plain = RangeCoder(blocks), np.zeros((blocks, BLOCK), dtype=np.uint8)
+    coder, plain = Coder(blocks), np.zeros((blocks, BLOCK), dtype=np.uint8)
     plain_size = code_blocks(coder, padded, plain, min(BLOCK, len(ids)))
     coder.close()
     parts = []
     for k in range(blocks):
         own = ids[k * BLOCK:(k + 1) * BLOCK].astype("<u2").tobytes()
-        parts += [struct.pack(HEADER, VERSION, len(own) // 2, coder.at[k], plain_size[k], zlib.crc32(own)),
-                  coder.data[k, :coder.at[k]].tobytes(), plain[k, :plain_size[k]].tobytes()]
+        parts += [struct.pack(HEADER, VERSION, len(own) // 2, 2 * coder.at[k], plain_size[k], zlib.crc32(own)),
+                  coder.data[k, :coder.at[k]].astype("<u2").tobytes(), plain[k, :plain_size[k]].tobytes()]
     return b"".join(parts)
 
 
@@ -202,12 +215,12 @@ def expand_ids(content: bytes) -> np.ndarray:
         return np.zeros(0, dtype=np.uint16)
 
     def table(rows: list[bytes], least: int) -> np.ndarray:
-        width = max(least, *map(len, rows)) + 8
+        width = (max(least, *map(len, rows)) + 9) // 2 * 2
         return np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), dtype=np.uint8).reshape(len(rows), width)
 
     ids = np.zeros((len(headers), BLOCK), dtype=np.uint16)
     try:
-        code_blocks(RangeCoder(len(headers), table(coded, 8)), ids, table(plain, BLOCK), max(h[1] for h in headers))
+        code_blocks(Coder(len(headers), table(coded, 8).view("<u2")), ids, table(plain, BLOCK), max(h[1] for h in headers))
     except IndexError as wrong:
         raise BadBlock("a block reads beyond its end") from wrong
     for k, (_, size, _, _, checksum) in enumerate(headers):
