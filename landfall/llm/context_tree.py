@@ -4,7 +4,8 @@ Each byte is eight binary decisions, and each decision has a tree of contexts:
 the bytes before it, up to ``DEPTH``.  Every context holds a Krichevsky-Trofimov
 estimate, and context-tree weighting mixes the estimates of all depths by how
 well each has coded the training texts.  The mixtures are worked out once for
-all contexts seen, so a text is scored by looking up its distinct byte strings.
+all contexts seen, and so is the probability of each byte after each of them; a
+text is scored by looking up its distinct byte strings.
 
 Beside it stands a baseline: word frequencies with one added to each count.
 """
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ DEPTH = 5
 MOST_NODES = 12_000_000
 #: Bytes of text whose strings are counted or looked up together.
 TEXT_BYTES = 2_000_000
+#: Distinct strings that a task holds while it counts.
+HELD_STRINGS = 4_000_000
 #: Words with at least this share of all tokens are looked up in place; there are no more than its inverse.
 FREQUENT = 1 / 200_000
 #: The token that ends each text.
@@ -68,12 +72,19 @@ def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    codes, counts = [], []
     for pack in _packs(batches):
-        codes, counts = np.unique(strings([row[-1] for row in pack]), return_counts=True)
-        found, total = _merged([held[0][0], codes], [held[1][0], counts])
-        held = [found], [total]
-    yield pa.RecordBatch.from_arrays([pa.array(held[0][0]), pa.array(held[1][0])], ["code", "n"])
+        found, total = np.unique(strings([row[-1] for row in pack]), return_counts=True)
+        codes.append(found)
+        counts.append(total)
+        if sum(map(len, codes)) > HELD_STRINGS:
+            found, total = _merged(codes, counts)
+            codes, counts = [found], [total]
+            if len(found) > HELD_STRINGS / 2:
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total)], ["code", "n"])
+                codes, counts = [], []
+    if codes:
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in _merged(codes, counts)], ["code", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,14 +152,33 @@ def weigh_contexts(codes: np.ndarray, n: np.ndarray, depth: int) -> tuple[np.nda
 
 
 class ContextTree:
-    """Mixed probabilities by context, sorted for lookup; ``first`` serves contexts never seen."""
+    """Mixed probabilities by context, sorted for lookup; ``first`` serves contexts never seen.
+
+    A key without a depth is a whole string, and gives its last byte's log10 probability.
+    """
 
     def __init__(self, keys: np.ndarray, mixed: np.ndarray, first: np.ndarray, depth: int):
         order = np.argsort(keys)
         self.keys, self.mixed, self.first, self.depth = keys[order], mixed[order], first, depth
 
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys there are, and what those give."""
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=bool), np.zeros(0)
+        at = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return found, self.mixed[at[found]]
+
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability of each string's last byte after the bytes before it."""
+        place, codes = pd.factorize(codes & (1 << 8 * (self.depth + 1)) - 1, sort=True)
+        total = np.zeros(len(codes))
+        found, known = self._find(codes)
+        total[found], total[~found] = known, self._by_bits(codes[~found])
+        return total[place]
+
+    def _by_bits(self, codes: np.ndarray) -> np.ndarray:
+        """As :meth:`log10`, from the decisions of each byte."""
         total, byte = np.zeros(len(codes)), codes & 255
         deepest = np.full(len(codes), self.depth)
         for bit in range(8):
@@ -157,13 +187,10 @@ class ContextTree:
             left = np.arange(len(codes))
             for d in range(self.depth, 0, -1):
                 asked = left[deepest[left] >= d]
-                if len(asked):
-                    key = codes[asked] & ((1 << 8 * (d + 1)) - 1) & ~255 | known[asked] | d << 56
-                    at = np.searchsorted(self.keys, key).clip(max=max(0, len(self.keys) - 1))
-                    found = self.keys[at] == key if len(self.keys) else np.zeros(len(key), dtype=bool)
-                    one[asked[found]] = self.mixed[at[found]]
-                    deepest[asked[~found]] = d - 1  # what is new here is new in all that follows
-                    left = np.setdiff1d(left, asked[found], assume_unique=True) if not found.all() else left[deepest[left] < d]
+                found, mixed = self._find(codes[asked] & ((1 << 8 * (d + 1)) - 1) & ~255 | known[asked] | d << 56)
+                one[asked[found]] = mixed
+                deepest[asked[~found]] = d - 1  # what is new here is new in all that follows
+                left = np.setdiff1d(left, asked[found], assume_unique=True)
             total += np.log10(np.where(byte >> (7 - bit) & 1, one, 1 - one))
         return total
 
@@ -173,11 +200,14 @@ def fit_context_tree(texts: DataFrame, folder: str) -> ContextTree:
     counts = stored(texts.mapInArrow(_count_strings, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), f"{folder}/strings")
     sizes = counts.agg(*(F.approx_count_distinct(F.col("code").bitwiseAND((1 << 8 * (d + 1)) - 1)) for d in range(1, DEPTH + 1))).first()
     # A string has about three decisions that no other string shares; sums over depths stay within the limit.
-    depth = max(d for d in range(1, DEPTH + 1) if d == 1 or 3 * sum(sizes[:d]) <= MOST_NODES)
+    depth = max(d for d in range(1, DEPTH + 1) if d == 1 or 3 * sum(sizes[:d]) + sizes[d - 1] <= MOST_NODES)
+    counts = counts.groupBy(F.col("code").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
 
     def weigh(table: pa.Table) -> pa.Table:
-        keys, mixed = weigh_contexts(table["code"].to_numpy(), table["n"].to_numpy(), depth)
-        return pa.table({"key": keys, "mixed": mixed})
+        codes = table["code"].to_numpy()
+        keys, mixed = weigh_contexts(codes, table["n"].to_numpy(), depth)
+        whole = ContextTree(keys, mixed, np.full(256, 0.5), depth).log10(codes).astype(np.float32)
+        return pa.table({"key": np.concatenate([codes, keys]), "mixed": np.concatenate([whole, mixed])})
 
     # All contexts that end in the same byte make a tree of their own.
     last = F.shiftright("code", 8).bitwiseAND(255)
@@ -210,9 +240,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in _packs(batches):
             own = [row[-1] for row in pack]
-            codes, place = np.unique(strings(own), return_inverse=True)
             ends = np.cumsum([len(t) + 1 for t in own])
-            scores = np.add.reduceat(tree.value.log10(codes)[place], np.concatenate([[0], ends[:-1]]))
+            scores = np.add.reduceat(tree.value.log10(strings(own)), np.concatenate([[0], ends[:-1]]))
             n_tokens, known, logs = [], [], []
             rare, rare_n, rare_ends = [], [], [0]
             for text in own:
