@@ -3,9 +3,10 @@
 Each byte is eight binary decisions, and each decision has a tree of contexts:
 the bytes before it, up to ``DEPTH``.  Every context holds a Krichevsky-Trofimov
 estimate, and context-tree weighting mixes the estimates of all depths by how
-well each has coded the training texts.  The mixtures are worked out once for
-all contexts seen, and so is the probability of each byte after each of them; a
-text is scored by looking up its distinct byte strings.
+well each has coded the training texts.  The tree is never in one place: its
+contexts are weighed in groups that share their last ``SHARED`` bytes, and the
+few levels above those in groups of their own.  A text is scored by its distinct
+byte strings: the most frequent ones are looked up in place, all others by a join.
 
 Beside it stands a baseline: word frequencies with one added to each count.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,12 @@ from landfall.llm.shared import stored, work_folder
 
 #: Context bytes at most.
 DEPTH = 5
-#: Contexts that a task can hold; the tree is as deep as this allows.
-MOST_NODES = 12_000_000
+#: Last context bytes that the strings of a group have in common.
+SHARED = 3
+#: Distinct strings that are weighed together, about.
+GROUP_STRINGS = 100_000
+#: Strings with at least this share of all are looked up in place; there are no more than its inverse.
+FREQUENT_STRINGS = 1 / 4_000_000
 #: Bytes of text whose strings are counted or looked up together.
 TEXT_BYTES = 2_000_000
 #: Distinct strings that a task holds while it counts.
@@ -103,122 +109,154 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
 
 
-def _decisions(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The binary decisions of byte strings: context with the bits known so far, how often, how often one."""
-    nodes, ones, total = [], [], []
+def _estimate(total: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (total + 1)
+
+
+def _log_estimate(total: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The logarithm of the probability that the estimates give to all decisions of a context."""
+    return log_gamma(ones + 0.5) + log_gamma(total - ones + 0.5) - log_gamma(total + 1) - np.log(np.pi)
+
+
+class Level(NamedTuple):
+    """Contexts of one depth, each with the bits known so far.
+
+    A node is the context's bytes, then a one and the known bits in the lowest byte.
+    """
+
+    node: np.ndarray
+    total: np.ndarray
+    ones: np.ndarray
+    #: The logarithm of the weighted probability of all decisions here.
+    weighted: np.ndarray
+    #: How the context's own estimate stands to those of longer contexts; none at the deepest level.
+    ratio: np.ndarray | None = None
+    #: Places of the next level's nodes in this level.
+    parents: np.ndarray | None = None
+
+
+def decisions(codes: np.ndarray, n: np.ndarray) -> tuple[Level, np.ndarray]:
+    """The deepest contexts of distinct sorted strings, and the place among them of each string's eight decisions."""
+    nodes, total, ones, places, size = [], [], [], [], 0
     for bit in range(8):
         byte = codes & 255
         node = codes & ~255 | 1 << bit | byte >> (8 - bit)
         # The strings are sorted, so equal nodes are neighbours.
-        first = np.nonzero(np.concatenate([[True], node[1:] != node[:-1]]))[0]
+        new = np.concatenate([[True], node[1:] != node[:-1]])
+        first = np.nonzero(new)[0]
+        places.append(np.cumsum(new) - 1 + size)
+        size += len(first)
         nodes.append(node[first])
         total.append(np.add.reduceat(n, first))
         ones.append(np.add.reduceat(n * (byte >> (7 - bit) & 1), first))
-    order = np.argsort(node := np.concatenate(nodes), kind="stable")
-    return node[order], np.concatenate(total)[order], np.concatenate(ones)[order]
+    total, ones = np.concatenate(total).astype(float), np.concatenate(ones).astype(float)
+    return Level(np.concatenate(nodes), total, ones, _log_estimate(total, ones)), np.stack(places)
+
 
+def weigh(deepest: Level, depth: int, top: int) -> list[Level]:
+    """The levels from ``top`` to ``depth``, weighed from the deepest upwards."""
+    levels = [deepest]
+    for d in range(depth, top, -1):
+        below = levels[0]
+        parents, node = pd.factorize(below.node & (1 << 8 * d) - 1)
+        total, ones, longer = (np.bincount(parents, x, len(node)) for x in (below.total, below.ones, below.weighted))
+        own = _log_estimate(total, ones)
+        levels.insert(0, Level(node, total, ones, np.log(0.5) + np.logaddexp(own, longer), np.exp(np.clip(own - longer, -50, 50)), parents))
+    return levels
 
-def weigh_contexts(codes: np.ndarray, n: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mixed probabilities of a one for every context of 1 to ``depth`` bytes, by context-tree weighting.
 
-    A key is the depth, the context's bytes and the bits known so far.  Contexts
-    deeper than one byte count from their second visit on: the first codes at one
-    bit whatever the estimate.
+def mix(levels: list[Level], share: np.ndarray, above: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Carry mixtures from the first level down to the last.
+
+    The probability of a one is ``above``, from shorter contexts, and ``share``
+    of what a context and those longer than it say.  Contexts never seen have no
+    share and keep what the longest one seen gives.
     """
-    levels = []
-    for d in range(1, depth + 1):
-        short, total = _merged([codes & (1 << 8 * (d + 1)) - 1], [n])
-        node, total, ones = _decisions(short, total)
-        seen = total > (d > 1)
-        levels.append((node[seen], total[seen].astype(float), ones[seen].astype(float)))
-    parents = [None] + [np.searchsorted(up[0], down[0] & (1 << 8 * d) - 1) for d, (up, down) in enumerate(zip(levels, levels[1:]), 2)]
-    own = [log_gamma(ones + 0.5) + log_gamma(total - ones + 0.5) - log_gamma(total + 1) - np.log(np.pi) for _, total, ones in levels]
-    weighted, ratio = own[-1], [None] * depth
-    for d in range(depth - 2, -1, -1):
-        size = len(own[d])
-        single = levels[d][1] - np.bincount(parents[d + 1], levels[d + 1][1], size)
-        below = np.bincount(parents[d + 1], weighted, size) + single * np.log(0.5)
-        ratio[d] = np.exp(np.clip(own[d] - below, -50, 50))
-        weighted = np.log(0.5) + np.logaddexp(own[d], below)
-    keys, mixed = [], []
-    share, sum_above = np.ones(len(own[0])), np.zeros(len(own[0]))
-    for d, (node, total, ones) in enumerate(levels):
-        if d:
-            estimate, stays = (levels[d - 1][2] + 0.5) / (levels[d - 1][1] + 1), ratio[d - 1] / (1 + ratio[d - 1])
-            share, sum_above = (share * (1 - stays))[parents[d]], (sum_above + share * stays * estimate)[parents[d]]
-        keys.append(node | (d + 1) << 56)
-        mixed.append(sum_above + share * (ones + 0.5) / (total + 1))
-    return np.concatenate(keys), np.concatenate(mixed).astype(np.float32)
-
-
-class ContextTree:
-    """Mixed probabilities by context, sorted for lookup; ``first`` serves contexts never seen.
-
-    A key without a depth is a whole string, and gives its last byte's log10 probability.
+    for level, below in zip(levels, levels[1:]):
+        own, stays = _estimate(level.total, level.ones), level.ratio / (1 + level.ratio)
+        seen = below.total > 0
+        share, above = (np.where(seen, (share * (1 - stays))[level.parents], 0),
+                        np.where(seen, (above + share * stays * own)[level.parents], (above + share * own)[level.parents]))
+    return share, above
+
+
+def _log10(codes: np.ndarray, places: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """The log10 probability of each string's last byte, from those of a one at its eight decisions."""
+    total = np.zeros(len(codes))
+    for bit, place in enumerate(places):
+        total += np.log10(np.where(codes >> (7 - bit) & 1, one[place], 1 - one[place]))
+    return total
+
+
+def string_scores(counts: DataFrame, folder: str) -> DataFrame:
+    """``(code, score)``: the log10 probability of the last byte of each string after those before it.
+
+    ``counts`` has each distinct string once as ``code``, with its count ``n`` in
+    the training texts, which is 0 for strings that are only asked for, and with
+    ``asked`` true where a score is wanted.
     """
+    by_byte = counts.groupBy(F.col("code").bitwiseAND(255)).agg(F.sum("n"), F.count("*")).collect()
+    groups = 64 + sum(size for *_, size in by_byte) // GROUP_STRINGS
 
-    def __init__(self, keys: np.ndarray, mixed: np.ndarray, first: np.ndarray, depth: int):
-        order = np.argsort(keys)
-        self.keys, self.mixed, self.first, self.depth = keys[order], mixed[order], first, depth
-
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys there are, and what those give."""
-        if not len(self.keys):
-            return np.zeros(len(keys), dtype=bool), np.zeros(0)
-        at = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
-        found = self.keys[at] == keys
-        return found, self.mixed[at[found]]
-
-    def log10(self, codes: np.ndarray) -> np.ndarray:
-        """The log10 probability of each string's last byte after the bytes before it."""
-        place, codes = pd.factorize(codes & (1 << 8 * (self.depth + 1)) - 1, sort=True)
-        total = np.zeros(len(codes))
-        found, known = self._find(codes)
-        total[found], total[~found] = known, self._by_bits(codes[~found])
-        return total[place]
-
-    def _by_bits(self, codes: np.ndarray) -> np.ndarray:
-        """As :meth:`log10`, from the decisions of each byte."""
-        total, byte = np.zeros(len(codes)), codes & 255
-        deepest = np.full(len(codes), self.depth)
-        for bit in range(8):
-            known = 1 << bit | byte >> (8 - bit)
-            one = self.first[known]
-            left = np.arange(len(codes))
-            for d in range(self.depth, 0, -1):
-                asked = left[deepest[left] >= d]
-                found, mixed = self._find(codes[asked] & ((1 << 8 * (d + 1)) - 1) & ~255 | known[asked] | d << 56)
-                one[asked[found]] = mixed
-                deepest[asked[~found]] = d - 1  # what is new here is new in all that follows
-                left = np.setdiff1d(left, asked[found], assume_unique=True)
-            total += np.log10(np.where(byte >> (7 - bit) & 1, one, 1 - one))
-        return total
-
-
-def fit_context_tree(texts: DataFrame, folder: str) -> ContextTree:
-    """Learn a tree from the single text column of ``texts``."""
-    counts = stored(texts.mapInArrow(_count_strings, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), f"{folder}/strings")
-    sizes = counts.agg(*(F.approx_count_distinct(F.col("code").bitwiseAND((1 << 8 * (d + 1)) - 1)) for d in range(1, DEPTH + 1))).first()
-    # A string has about three decisions that no other string shares; sums over depths stay within the limit.
-    depth = max(d for d in range(1, DEPTH + 1) if d == 1 or 3 * sum(sizes[:d]) + sizes[d - 1] <= MOST_NODES)
-    counts = counts.groupBy(F.col("code").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
-
-    def weigh(table: pa.Table) -> pa.Table:
-        codes = table["code"].to_numpy()
-        keys, mixed = weigh_contexts(codes, table["n"].to_numpy(), depth)
-        whole = ContextTree(keys, mixed, np.full(256, 0.5), depth).log10(codes).astype(np.float32)
-        return pa.table({"key": np.concatenate([codes, keys]), "mixed": np.concatenate([whole, mixed])})
-
-    # All contexts that end in the same byte make a tree of their own.
-    last = F.shiftright("code", 8).bitwiseAND(255)
-    nodes = stored(counts.groupBy(last).applyInArrow(weigh, "key long, mixed float"), f"{folder}/contexts").toArrow()
-    first, ones, total = np.full(256, 0.5), np.zeros(256), np.zeros(256)
-    for byte, n in counts.groupBy(F.col("code").bitwiseAND(255)).agg(F.sum("n")).collect():
+    def group(code: str):
+        """By the last context bytes, so that a group has whole trees below them."""
+        return F.pmod(F.xxhash64(F.shiftright(code, 8).bitwiseAND((1 << 8 * SHARED) - 1)), F.lit(groups))
+
+    ones, total = np.zeros(256), np.zeros(256)
+    for byte, n, _ in by_byte:
         for bit in range(8):
             total[1 << bit | byte >> (8 - bit)] += n
             ones[1 << bit | byte >> (8 - bit)] += n * (byte >> (7 - bit) & 1)
-    first = (ones + 0.5) / (total + 1)
-    return ContextTree(nodes["key"].to_numpy(), nodes["mixed"].to_numpy(), first, depth)
+    first = _estimate(total, ones)
+
+    def read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, Level, np.ndarray]:
+        order = np.argsort(table["code"].to_numpy())
+        codes = table["code"].to_numpy()[order]
+        return order, codes, *decisions(codes, table["n"].to_numpy()[order])
+
+    def upwards(table: pa.Table) -> pa.Table:
+        top = weigh(read(table)[2], DEPTH, SHARED)[0]
+        return pa.table({"node": top.node, "total": top.total, "ones": top.ones, "weighted": top.weighted})
+
+    def shortest(table: pa.Table) -> pa.Table:
+        levels = weigh(Level(*(table[c].to_numpy() for c in ("node", "total", "ones", "weighted"))), SHARED, 1)
+        seen = levels[0].total > 0
+        share, above = mix(levels, seen.astype(float), np.where(seen, 0, first[levels[0].node & 255]))
+        return pa.table({"node": table["node"], "share": share, "above": above})
+
+    def downwards(table: pa.Table, shorter: pa.Table) -> pa.Table:
+        order, codes, deepest, places = read(table)
+        levels = weigh(deepest, DEPTH, SHARED)
+        by_node = np.argsort(shorter["node"].to_numpy())
+        at = by_node[np.searchsorted(shorter["node"].to_numpy(), levels[0].node, sorter=by_node)]
+        share, above = mix(levels, shorter["share"].to_numpy()[at], shorter["above"].to_numpy()[at])
+        asked = table["asked"].to_numpy()[order]
+        scores = _log10(codes[asked], places[:, asked], above + share * _estimate(deepest.total, deepest.ones))
+        return pa.table({"code": codes[asked], "score": scores})
+
+    tops = stored(counts.groupBy(group("code")).applyInArrow(upwards, "node long, total double, ones double, weighted double"), f"{folder}/tops")
+    # Each context of one byte, with its known bits, is the root of a tree of its own.
+    roots = F.pmod(F.xxhash64(F.col("node").bitwiseAND((1 << 16) - 1)), F.lit(64))
+    shorter = stored(tops.groupBy(roots).applyInArrow(shortest, "node long, share double, above double"), f"{folder}/shorter")
+    return stored(counts.groupBy(group("code")).cogroup(shorter.groupBy(group("node"))).applyInArrow(downwards, "code long, score double"),
+                  f"{folder}/scores")
+
+
+def _look_up(texts: list[bytes], known: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """For each text the summed scores of its known strings, and its other strings with their counts."""
+    lengths = np.array([len(t) + 1 for t in texts])
+    place, found = pd.factorize(strings(texts))
+    at = np.searchsorted(known, found).clip(max=max(0, len(known) - 1))
+    new = known[at] != found if len(known) else np.ones(len(found), dtype=bool)
+    value = np.zeros(len(found))
+    value[~new] = scores[at[~new]]
+    total = np.add.reduceat(value[place], np.cumsum(lengths) - lengths)
+    left = np.nonzero(new[place])[0]
+    text = np.repeat(np.arange(len(texts)), lengths)[left]
+    pairs, n = np.unique(text * len(found) + place[left], return_counts=True)
+    ends = np.searchsorted(pairs, np.arange(len(texts) + 1) * len(found))
+    rest = pa.StructArray.from_arrays([pa.array(found[pairs % len(found)]), pa.array(n)], ["code", "n"])
+    return total, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -232,7 +270,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     """
     spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "context-tree")
     texts = training.select(text_col)
-    tree = spark.sparkContext.broadcast(fit_context_tree(texts, folder))  # at most MOST_NODES contexts
+    counts = stored(texts.mapInArrow(_count_strings, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), f"{folder}/strings")
+    n_strings = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    often = F.col("n") >= max(1, n_strings * FREQUENT_STRINGS)
+    known = string_scores(counts.withColumn("asked", often), f"{folder}/frequent").toArrow().sort_by("code")
+    in_place = spark.sparkContext.broadcast((known["code"].to_numpy(), known["score"].to_numpy()))  # at most 1 / FREQUENT_STRINGS
     words = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("c")), f"{folder}/words")
     tokens, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     frequent = {r.word.encode(): r.c for r in words.where(F.col("c") >= max(1, tokens * FREQUENT)).collect()}  # at most 1 / FREQUENT
@@ -240,8 +282,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in _packs(batches):
             own = [row[-1] for row in pack]
-            ends = np.cumsum([len(t) + 1 for t in own])
-            scores = np.add.reduceat(tree.value.log10(strings(own)), np.concatenate([[0], ends[:-1]]))
+            scores, others = _look_up(own, *in_place.value)
             n_tokens, known, logs = [], [], []
             rare, rare_n, rare_ends = [], [], [0]
             for text in own:
@@ -259,18 +300,26 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[0] for row in pack], pa.int64()), pa.array([row[1] for row in pack], pa.int64()),
                  pa.array([len(t) for t in own], pa.int64()), pa.array(n_tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(logs), pa.array(scores), pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rest)],
-                ["row", "id", "n_bytes", "n_tokens", "known", "logs", "score", "rest"])
+                 pa.array(logs), pa.array(scores), pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rest), others],
+                ["row", "id", "n_bytes", "n_tokens", "known", "logs", "score", "rest", "others"])
 
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
-        score, "row long, id long, n_bytes long, n_tokens long, known long, logs double, score double, rest array<struct<word:string,n:long>>"),
-        f"{folder}/scores")
+        score, "row long, id long, n_bytes long, n_tokens long, known long, logs double, score double, rest array<struct<word:string,n:long>>, "
+        "others array<struct<code:long,n:long>>"), f"{folder}/scores")
+    others = scored.select("row", F.inline("others"))
+    # Strings that no training text has are weighed with the others, as contexts never seen.
+    asked = others.select("code", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked")).distinct()
+    asked = stored(counts.withColumn("asked", F.lit(False)).union(asked).groupBy("code").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")),
+                   f"{folder}/asked")
+    others = others.join(string_scores(asked, f"{folder}/others"), "code").groupBy("row") \
+        .agg(F.sum(F.col("n") * F.col("score")).alias("other_scores"))
     rare = scored.select("row", F.inline("rest")).join(words, "word").groupBy("row") \
         .agg(F.sum("n").alias("rare_known"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("rare_logs"))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))
-    return scored.drop("rest").join(rare, "row", "left").select(
+    return scored.drop("rest", "others").join(rare, "row", "left").join(others, "row", "left").select(
         "id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), "n_bytes", base.alias("base_score"), "score")
+        F.lit(tokens).cast("long").alias("train_tokens"), "n_bytes", base.alias("base_score"),
+        (F.col("score") + F.coalesce("other_scores", F.lit(0.0))).alias("score"))
 
 
 def is_held_out(doc_id: str = "doc_id"):

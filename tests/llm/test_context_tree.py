@@ -1,7 +1,9 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pytest
 
 from landfall.llm import context_tree as ct
 
@@ -11,62 +13,95 @@ def test_log_gamma():
     assert np.allclose(ct.log_gamma(x), [math.lgamma(v) for v in x])
 
 
-def slow_one(texts, context, known, depth):
-    """The mixed probability of a one, by the weighting's definition, for contexts ending in ``context[-1]``."""
+@cache
+def tally(texts):
+    """How often a zero and a one follow each context and its known bits."""
+    found = defaultdict(lambda: [0, 0])
+    for t in texts:
+        data = bytes(ct.DEPTH) + t + b"\0"
+        for k in range(ct.DEPTH, len(data)):
+            byte = f"{data[k]:08b}"
+            for length in range(ct.DEPTH + 1):
+                for bit in range(8):
+                    found[data[k - length:k], byte[:bit]][int(byte[bit])] += 1
+    return found
+
+
+@cache
+def slow_one(texts, context, known):
+    """The mixed probability of a one after ``context`` and the ``known`` bits, by the weighting's definition."""
+    letters = {0, *b"".join(texts)}
+
     def counts(ctx):
-        bits = []
-        for t in texts:
-            data = bytes(ct.DEPTH) + t + b"\0"
-            for k in range(ct.DEPTH, len(data)):
-                byte = f"{data[k]:08b}"
-                if data[k - len(ctx):k] == ctx and byte.startswith(known):
-                    bits.append(int(byte[len(known)]))
-        return len(bits) - sum(bits), sum(bits)
+        return tuple(tally(texts).get((ctx, known), (0, 0)))
 
     def own(a, b):
         return math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi)
 
+    def longer(ctx):
+        return sum(weighted(bytes([c]) + ctx) for c in letters)
+
+    @cache
     def weighted(ctx):
-        a, b = counts(ctx)
-        if a + b == 0:
+        if counts(ctx) == (0, 0):
             return 0.0
-        if len(ctx) == depth:
-            return own(a, b)
-        below = sum(weighted(bytes([c]) + ctx) for c in range(256) if counts(bytes([c]) + ctx) != (0, 0))
-        return math.log(0.5) + np.logaddexp(own(a, b), below)
+        if len(ctx) == ct.DEPTH:
+            return own(*counts(ctx))
+        return math.log(0.5) + np.logaddexp(own(*counts(ctx)), longer(ctx))
 
     def mixed(n):
-        ctx = context[-n:]
+        ctx = context[len(context) - n:]
         a, b = counts(ctx)
         estimate = (b + .5) / (a + b + 1)
-        if n == depth or sum(counts(context[-n - 1:])) < 2:
+        if n == ct.DEPTH:
             return estimate
-        below = sum(weighted(bytes([c]) + ctx) for c in range(256) if counts(bytes([c]) + ctx) != (0, 0))
-        ratio = math.exp(own(a, b) - below)
-        return (ratio * estimate + mixed(n + 1)) / (1 + ratio)
-
-    return mixed(1)
-
-
-def test_mixture_matches_its_definition():
-    texts = [b"abcabdabcabc", b"abdabd", b"cab"]
-    codes, n = np.unique(ct.strings(texts), return_counts=True)
-    own = codes >> 8 & 255 == ord("b")
-    keys, mixed = ct.weigh_contexts(codes[own], n[own], 3)
-    tree = dict(zip(keys.tolist(), mixed.tolist()))
-    for context, known in ((b"cab", "0110001"), (b"cab", "01100"), (b"dab", ""), (b"cab", "")):
-        node = int.from_bytes(context, "big") << 8 | 1 << len(known) | int(known or "0", 2)
-        n = max(d for d in (1, 2, 3) if (node & (1 << 8 * (d + 1)) - 1 | d << 56) in tree)
-        assert math.isclose(tree[node & (1 << 8 * (n + 1)) - 1 | n << 56], slow_one(texts, context, known, 3), rel_tol=1e-5)
+        ratio = math.exp(own(a, b) - longer(ctx))
+        # A longer context never seen adds nothing to what this one gives.
+        rest = mixed(n + 1) if counts(context[len(context) - n - 1:]) != (0, 0) else estimate
+        return (ratio * estimate + rest) / (1 + ratio)
+
+    if counts(context[-1:]) != (0, 0):
+        return mixed(1)
+    zeros, ones = counts(b"")
+    return (ones + .5) / (zeros + ones + 1)
+
+
+def slow_score(texts, text):
+    """The log10 probability of a text, bit by bit."""
+    total, data = 0.0, bytes(ct.DEPTH) + text + b"\0"
+    for k in range(ct.DEPTH, len(data)):
+        byte = f"{data[k]:08b}"
+        for bit in range(8):
+            one = slow_one(texts, data[k - ct.DEPTH:k], byte[:bit])
+            total += math.log10(one if byte[bit] == "1" else 1 - one)
+    return total
+
+
+@pytest.mark.parametrize("frequent", [1 / 4_000_000, 0.05, 1.0])
+def test_scores_match_the_definition_at_full_depth(spark, monkeypatch, frequent):
+    monkeypatch.setattr(ct, "FREQUENT_STRINGS", frequent)  # from all strings looked up in place to all of them joined
+    monkeypatch.setattr(ct, "GROUP_STRINGS", 1)
+    training = ["abcabdabcabc", "abdabd", "cab", "once only"]
+    asked = [*training, "cabd abx", "zzz", "", "only abc"]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = {r.id: r.score for r in ct.score_texts(docs, docs.where(f"doc_id < {len(training)}")).collect()}
+    for i, text in enumerate(asked):
+        assert math.isclose(found[i], slow_score(tuple(t.encode() for t in training), text.encode()), rel_tol=1e-6), text
 
 
 def test_probabilities_add_up_and_fit(spark):
     texts = ["the cat sat on the mat " * 5, "The dog sat on the log", None, "", "é\x00 x", "the hat"] * 4
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("score", ct.F.lit("x"))
-    tree = ct.fit_context_tree(docs.select("text"), ct.work_folder(spark, "test"))
-    for context in (b"", b"on the", b"zzzzz", b"t"):
-        start = int.from_bytes(context[-5:], "big") << 8
-        assert math.isclose((10 ** tree.log10(start + np.arange(256))).sum(), 1, rel_tol=1e-5)
+    codes, n = np.unique(ct.strings([(t or "").encode().lower() for t in texts]), return_counts=True)
+    starts = [int.from_bytes(context[-5:], "big") << 8 for context in (b"", b"on the", b"zzzzz", b"t")]
+    counts = Counter(dict(zip(codes.tolist(), n.tolist())))
+    wanted = {start + byte for start in starts for byte in range(256)}
+    rows = [(c, counts[c], c in wanted) for c in wanted | set(counts)]
+    answers = {r.code: r.score for r in ct.string_scores(spark.createDataFrame(rows, "code long, n long, asked boolean"),
+                                                         ct.work_folder(spark, "test")).collect()}
+    assert set(answers) == wanted
+    for start in starts:
+        assert math.isclose(sum(10 ** answers[start + byte] for byte in range(256)), 1, rel_tol=1e-9)
     rows = {r.id: r for r in ct.score_texts(docs, docs).collect()}
     words = Counter(w for t in texts for w in [*(t or "").encode().lower().split(), b"\n"])
     for i, text in enumerate(texts):
@@ -74,7 +109,7 @@ def test_probabilities_add_up_and_fit(spark):
         base = sum(math.log10((words[w] + 1) / (sum(words.values()) + len(words) + 1)) for w in own)
         assert math.isclose(rows[i].base_score, base, rel_tol=1e-9)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), len(own), sum(words.values()))
-        assert math.isclose(rows[i].score, tree.log10(ct.strings([(text or "").encode().lower()])).sum(), rel_tol=1e-6)
+        assert math.isclose(rows[i].score, slow_score(tuple((t or "").encode().lower() for t in texts), (text or "").encode().lower()), rel_tol=1e-6)
     assert rows[0].score > rows[0].base_score
 
 
