@@ -19,9 +19,28 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy."],
     "BSD-3-Clause": ["Released under the BSD License.",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted."],
-    "GPL-3.0": ["Licensed under the GNU General Public License, version 3."],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", "Released under the Simplified BSD License."],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "GPL-3.0": ["Licensed under the GNU General Public License, version 3.", "Licensed under GPL v3."],
+    "GPL-2.0": ["Licensed under the GNU General Public License, version 2.", "Licensed under GPL v2."],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.", "Licensed under LGPL v3."],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1.", "Licensed under LGPL v2.1."],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.", "Licensed under AGPL v3."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
+                  "Licensed under CC BY 4.0."],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+                     "Licensed under CC BY-SA 4.0."],
+    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+                     "Licensed under CC BY-NC 4.0."],
+    "CC-BY-ND-4.0": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+                     "Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+                        "Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-NC-ND-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+                        "Licensed under CC BY-NC-ND 4.0."],
+    "CC0-1.0": ["This work is licensed under a Creative Commons CC0 1.0 Universal License.", "Licensed under CC0 1.0."],
     "Proprietary": ["All rights reserved."],
 }
 NOTICE = r"(?i)\b(licen[cs]e[ds]?|copyright|rights reserved|spdx|permission is hereby granted|redistribution and use)\b"

@@ -1,4 +1,4 @@
-from landfall.llm.licences import scan_licences
+from landfall.llm.licences import TEMPLATES, scan_licences
 
 #: A small source tree made up for the test.
 FILES = [("a/LICENSE", "Released under the MIT License."), ("a/one.py", "x = 1"), ("a/b/two.py", None), ("a/b/c/LICENSE.txt", "Licensed under the Apache License, Version 2.0."),
@@ -21,3 +21,18 @@ def test_top_folder_and_no_files(spark):
     files = spark.createDataFrame([("COPYING", "All rights reserved."), ("x/y.txt", "")], "path string, text string")
     assert {r.path: r.declared_in for r in scan_licences(files).collect()} == {"COPYING": "COPYING", "x/y.txt": "COPYING"}
     assert scan_licences(files.limit(0)).count() == 0
+
+
+def test_each_licence_is_told_from_its_relatives(spark):
+    wordings = {notice: name for name, notices in TEMPLATES.items() for notice in notices if "licen" in notice.lower()}
+    wordings |= {"Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+                 "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+                 "# Licensed under the GNU General Public License, version 2": "GPL-2.0",
+                 "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+                 "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+                 "Released under the BSD 2-Clause License": "BSD-2-Clause", "Released under the ISC License": "ISC",
+                 "Licensed under CC0 1.0": "CC0-1.0", "Released under the MIT License.": "MIT"}
+    # A notice in a subfolder counts before the freer licence file above it.
+    files = [("LICENSE", "Released under the MIT License."), *((f"src/{i}.txt", f"text\n{w}\nmore") for i, w in enumerate(wordings))]
+    found = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {w: found[f"src/{i}.txt"] for i, w in enumerate(wordings)} == wordings
