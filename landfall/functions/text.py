@@ -40,39 +40,15 @@ def java_double_text(c: Column) -> Column:
     """
     s = c.cast("string")
     digits = F.length(F.regexp_replace(F.regexp_extract(s, r"^-?([0-9.]+)", 1), r"[.]", ""))
-    p15 = F.format_string("%.14e", c)
-    p16 = F.format_string("%.15e", c)
-    p17 = F.format_string("%.16e", c)
-    shorter = (
-        F.when(try_cast(p15, "double") == c, _sci_to_java(p15))
-        .when(try_cast(p16, "double") == c, _sci_to_java(p16))
-        .when(try_cast(p17, "double") == c, _sci_to_java(p17))
-        .otherwise(s)
-    )
+    rounded = [F.format_string(f"%.{n}e", c) for n in (14, 15, 16)]
+    kept = F.when(try_cast(rounded[0], "double") == c, rounded[0]) \
+        .when(try_cast(rounded[1], "double") == c, rounded[1]).otherwise(rounded[2])
+    scientific = F.regexp_replace(kept, r"(\.[0-9]+?)0*e(?:\+|(-))0?([0-9]+)$", "$1E$2$3")
+    plain = F.regexp_replace(kept.cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    shorter = F.when((F.abs(c) >= 1e7) | (F.abs(c) < 1e-3), scientific).otherwise(plain)
     return F.when(c.isNull(), F.lit(None)).when(digits >= 16, shorter).otherwise(s)
 
 
-def _sci_to_java(sci: Column) -> Column:
-    """Turn ``-d.dddde+XX`` into Java's layout, dropping trailing zero digits."""
-    sign = F.regexp_extract(sci, r"^(-?)", 1)
-    mant = F.regexp_replace(F.regexp_extract(sci, r"^-?([0-9.]+)e", 1), r"[.]", "")
-    mant = F.regexp_replace(mant, r"0+$", "")
-    mant = F.when(mant == "", F.lit("0")).otherwise(mant)
-    exp = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int")
-    lead = F.substring(mant, 1, 1)
-    rest = F.substring(mant, 2, 400)
-    sci_form = F.concat(sign, lead, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest),
-                        F.lit("E"), exp.cast("string"))
-    # Plain form for 10^-3 <= |x| < 10^7.
-    int_part = F.when(exp >= 0, F.rpad(F.substring(mant, 1, exp + 1), exp + 1, "0"))
-    frac_pos = F.substring(mant, exp + 2, 400)
-    plain_pos = F.concat(sign, int_part, F.lit("."),
-                         F.when(frac_pos == "", F.lit("0")).otherwise(frac_pos))
-    plain_neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), mant)
-    plain = F.when(exp >= 0, plain_pos).otherwise(plain_neg)
-    return F.when((exp >= 7) | (exp < -3), sci_form).otherwise(plain)
-
-
 def record_lines(text: Column) -> Column:
     """Split a message body into its record lines.
 

@@ -1,149 +1,169 @@
 """File sources: globs, frozen manifests, line scans and watched folders.
 
-Paths are Hadoop URIs (``gs://bucket/...``, ``hdfs://...``, ``file:/...``).  A
-manifest is a DataFrame ``path string, length bigint`` of exactly the files a
-load works on; it is taken once, at the start, so files that land later are
-neither read nor archived by that run.
-
-Spark's file index hides names starting with ``_`` or ``.``.  Landing drops
-may use such names (``_tmp_orders.json``), so manifest files with hidden names
-are read by a small executor-side reader instead; every other file goes
-through Spark's text source, which splits large files and inflates ``.gz``.
+Paths are URIs (``gs://bucket/...``, ``hdfs://...``, ``file:/...``).  A manifest is
+a DataFrame ``path string, length bigint`` of exactly the files a load works on;
+it is taken once, at the start, so files that land later are neither read nor
+archived by that run.
+
+Spark's own file index hides names starting with ``_`` or ``.`` and a file stream
+never delivers empty files, but landing drops hold both.  Files are therefore
+listed here, and read on the executors in byte ranges that end at line breaks.
 """
 
 from __future__ import annotations
 
+import glob as globs
+import json
 import posixpath
+import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 MANIFEST_SCHEMA = "path string, length bigint"
+LINES_SCHEMA = "path string, position bigint, line string"
 
 # Files a stream takes into one micro-batch at most, so a backlog is worked off
 # in bounded batches instead of one batch the size of the backlog.
 MAX_FILES_PER_TRIGGER = 1000
-LINES_SCHEMA = "path string, line string"
-
-
-def _hadoop_fs(spark: SparkSession, uri: str):
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+# Bytes of a file that one task reads at a time.
+RANGE_BYTES = 32 << 20
+# Compressed files are read whole.
+COMPRESSED = r"\.(gz|bz2|zst|lz4)$"
 
 
 def qualify(spark: SparkSession, uri: str) -> str:
     """Fully qualified form of a path (``/tmp/x`` becomes ``file:/tmp/x``)."""
-    path, fs = _hadoop_fs(spark, uri)
-    return fs.makeQualified(path).toString()
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def open_fs(uri: str) -> tuple[pafs.FileSystem, str]:
+    """pyarrow filesystem and in-filesystem path for a Hadoop-style URI."""
+    if "://" not in uri or uri.startswith("file:"):
+        return pafs.LocalFileSystem(), re.sub("^file:(//)?", "", uri) or "/"
+    # Only the store goes through URI parsing, which would trip over or decode characters of file names.
+    store, path = re.fullmatch("([^:]+://[^/]*)/?(.*)", uri, re.DOTALL).groups()
+    fs, root = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", store) + "/")
+    return fs, f"{root.rstrip('/')}/{path}"
+
+
+def _alternatives(glob: str) -> Iterator[str]:
+    """The globs that one with ``{a,b}`` stands for."""
+    braces = re.search(r"\{([^{}]*)\}", glob)
+    if not braces:
+        yield glob
+        return
+    for part in braces[1].split(","):
+        yield from _alternatives(glob[:braces.start()] + part + glob[braces.end():])
+
+
+def _matching_files(glob: str) -> list[tuple[int, str, int]]:
+    """``(modification time, path, length)`` of the files matching a qualified glob, oldest first."""
+    fs, inner = open_fs(glob)
+    store = glob[:-len(inner)] if glob.endswith(inner) else ""
+    found = {}
+    for pattern in _alternatives(inner):
+        fixed = posixpath.dirname(re.split(r"[*?\[]", pattern)[0])
+        folder = pafs.FileSelector(fixed, allow_not_found=True, recursive="/" in pattern[len(fixed) + 1:])
+        is_match = re.compile(globs.translate(pattern, include_hidden=True)).match
+        found |= {f.path: f for f in fs.get_file_info(folder) if f.type == pafs.FileType.File and is_match(f.path)}
+    return sorted((f.mtime_ns or 0, store + f.path, f.size) for f in found.values())
 
 
 def list_glob(spark: SparkSession, glob: str) -> list[tuple[str, int]]:
-    """Files matching a Hadoop glob, as ``(path, length)``; ``*`` does not cross ``/``.
+    """Files matching a glob, as ``(path, length)``.
 
+    ``*`` and ``?`` do not cross ``/``; ``[ab]`` and ``{a,b}`` are alternatives.
     Hidden names and empty files are listed like any other.  Raises
     ``FileNotFoundError`` when nothing matches.
     """
-    path, fs = _hadoop_fs(spark, glob)
-    statuses = fs.globStatus(path)
-    files = [(s.getPath().toString(), int(s.getLen())) for s in (statuses or []) if s.isFile()]
+    files = sorted((path, length) for _, path, length in _matching_files(qualify(spark, glob)))
     if not files:
         raise FileNotFoundError(f"no file matches {glob}")
-    return sorted(files)
+    return files
 
 
 def list_file(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """One named file as ``[(path, length)]``, its name taken literally (no glob)."""
-    jpath, fs = _hadoop_fs(spark, path)
-    if not fs.isFile(jpath):
+    path = qualify(spark, path)
+    fs, inner = open_fs(path)
+    info = fs.get_file_info(inner)
+    if info.type != pafs.FileType.File:
         raise FileNotFoundError(f"no file {path}")
-    status = fs.getFileStatus(jpath)
-    return [(status.getPath().toString(), int(status.getLen()))]
+    return [(path, info.size)]
 
 
 def file_manifest(spark: SparkSession, glob: str, literal: bool = False) -> DataFrame:
     """Freeze the files matching ``glob`` (or the one file it names, with ``literal``)
     as a manifest ``path, length``."""
     files = list_file(spark, glob) if literal else list_glob(spark, glob)
-    slices = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
-    return spark.createDataFrame(spark.sparkContext.parallelize(files, slices), MANIFEST_SCHEMA)
-
-
-def is_hidden_name(path: str) -> bool:
-    """Whether Spark's file index would skip this file for its name."""
-    name = posixpath.basename(path)
-    return name.startswith(".") or name.startswith("_") and "=" not in name
-
-
-def _local(uri: str) -> str:
-    if uri.startswith("file://"):
-        return uri[len("file://"):] or "/"
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def open_fs(uri: str):
-    """pyarrow filesystem and in-filesystem path for a Hadoop-style URI."""
-    from pyarrow import fs as pafs
-
-    if "://" not in uri or uri.startswith("file:"):
-        return pafs.LocalFileSystem(), _local(uri)
-    return pafs.FileSystem.from_uri(uri)
-
-
-def _read_hidden(batches):
-    for pdf in batches:
-        out_path, out_line = [], []
-        for p in pdf["path"]:
-            fs, local = open_fs(p)
-            with fs.open_input_stream(local) as f:
-                data = f.read()
+    return spark.createDataFrame(pa.table({"path": [p for p, _ in files], "length": [n for _, n in files]}))
+
+
+def _read_range(path: str, start: int, end: int) -> tuple[int, bytes]:
+    """The lines that start in a byte range of a file, and where; the last one may reach beyond the range."""
+    fs, inner = open_fs(path)
+    if re.search(COMPRESSED, path):
+        with fs.open_input_stream(inner) as stream:
+            return 0, stream.read()
+    with fs.open_input_file(inner) as file:
+        # A line starts where the byte before is a line break.
+        before = max(start - 1, 0)
+        file.seek(before)
+        data = file.read(end - before)
+        skipped = data.find(b"\n") + 1 if start else 3 * data.startswith(b"\xef\xbb\xbf")
+        if start and skipped in (0, len(data)):
+            return start, b""
+        parts = [data[skipped:]]
+        while parts[-1] and not parts[-1].endswith(b"\n"):
+            more = file.read(1 << 16)
+            parts.append(more[:more.find(b"\n") + 1] or more)
+        return before + skipped, b"".join(parts)
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, start, end in zip(*(column.to_pylist() for column in batch.columns)):
+            start, data = _read_range(path, start, end)
             if not data:
                 continue
-            parts = data.split(b"\n")
-            if parts[-1] == b"":
-                parts.pop()
-            for part in parts:
-                out_path.append(p)
-                out_line.append(part.decode("utf-8", "replace"))
-        yield pd.DataFrame({"path": out_path, "line": out_line})
-
-
-def _glob_literal(path: str) -> str:
-    """Escape glob characters so Spark's reader takes a listed path as it is."""
-    return "".join("\\" + ch if ch in "\\*?[]{}" else ch for ch in path)
-
-
-def decode_file_path(c):
-    """Turn Spark's escaped ``_metadata.file_path`` back into the listed path."""
-    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+            lines = pc.split_pattern(pa.array([data.removesuffix(b"\n")], pa.binary()), b"\n").flatten()
+            lengths = pc.add(pc.binary_length(lines).cast(pa.int64()), 1)
+            positions = pc.subtract(pc.cumulative_sum(lengths, start=start), lengths)
+            try:
+                lines = lines.cast(pa.string())
+            except pa.ArrowInvalid:  # not UTF-8 throughout
+                lines = pa.array([line.decode("utf-8", "replace") for line in lines.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(path), len(lines)), positions, lines],
+                                             ["path", "position", "line"])
+
+
+def scan_lines(manifest: DataFrame) -> DataFrame:
+    """Every line of the manifest's files, as ``path, position, line``.
+
+    ``position`` is the byte at which a line starts in its file.  Lines end at ``\\n``; blank lines are kept and nothing is
+    trimmed.  Empty files give no rows.
+    """
+    spark = manifest.sparkSession
+    files = manifest.where("length > 0")
+    count, total = files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    step = F.when(F.col("path").rlike(COMPRESSED), F.col("length")).otherwise(F.lit(RANGE_BYTES))
+    ranges = files.select("path", "length", step.alias("step")) \
+        .select("path", "length", "step", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.col("step"))).alias("start")) \
+        .select("path", "start", F.least(F.col("start") + F.col("step"), "length").alias("end"))
+    tasks = max(total // RANGE_BYTES, min(count, spark.sparkContext.defaultParallelism)) + 1
+    return ranges.repartition(tasks).mapInArrow(_read_lines, LINES_SCHEMA)
 
 
 def scan_manifest(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Every line of exactly the manifest's files, as ``path, line``.
-
-    Lines end at ``\\n``; blank lines are kept and nothing is trimmed.  Paths are
-    the manifest's own.  Empty files give no rows.
-    """
-    paths = [r[0] for r in manifest.select("path").collect()]
-    visible = [p for p in paths if not is_hidden_name(p)]
-    hidden = [p for p in paths if is_hidden_name(p)]
-    parts = []
-    if visible:
-        parts.append(spark.read.option("lineSep", "\n").text([_glob_literal(p) for p in visible]).select(
-            decode_file_path(F.col("_metadata.file_path")).alias("path"),
-            F.col("value").alias("line")))
-    if hidden:
-        parts.append(manifest.where(F.col("path").isin(hidden)).select("path")
-                     .mapInPandas(_read_hidden, LINES_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], LINES_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every line of exactly the manifest's files, as ``path, line``; see :func:`scan_lines`."""
+    return scan_lines(manifest).select("path", "line")
 
 
 def scan_text(spark: SparkSession, glob: str) -> DataFrame:
@@ -151,41 +171,87 @@ def scan_text(spark: SparkSession, glob: str) -> DataFrame:
     return scan_manifest(spark, file_manifest(spark, glob)).select(F.col("line").alias("value"))
 
 
-def stream_files(spark: SparkSession, glob: str,
-                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Stream the lines of each new file matching ``glob`` once, as ``path, line``.
+class NewFiles(DataSource):
+    """Streaming source of the files that appear under a glob, each delivered once as ``path, length``.
 
-    Spark's file stream source remembers the files it has read in the query's
-    checkpoint, so a restart reads no file twice.  ``maxFileAge`` is set far in
-    the past so late drops with old modification times still load.  Like every
-    Spark file source it skips names starting with ``_`` or ``.``; the watch
-    jobs of :mod:`landfall.streaming.loads` pick those up with
-    :func:`new_hidden_files`.
+    Options: ``glob`` (qualified), ``log``, a folder for the source's own record,
+    and ``maxFiles`` for each poll.  The record has one numbered entry for each
+    poll that found new files, written before the stream hears of them, and
+    offsets count its entries.  So a batch that is run again gets the same files,
+    and what has been delivered does not depend on names, times or arrival order.
     """
-    reader = (spark.readStream.format("text").option("lineSep", "\n")
-              .option("maxFileAge", "36500d").option("latestFirst", "false"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(glob).select(decode_file_path(F.col("_metadata.file_path")).alias("path"),
-                                    F.col("value").alias("line"))
-
-
-def new_hidden_files(spark: SparkSession, glob: str, seen: DataFrame, empty: bool = False) -> DataFrame:
-    """Manifest of matching files Spark's file stream source cannot deliver, not yet in ``seen``.
-
-    Those are files with hidden names and, with ``empty=True``, zero-length files
-    (the source lists them but they yield no row to record).  ``seen`` holds
-    the ``path`` of every file already handled.  The listing is the same
-    metadata walk Spark's own file source does on each trigger; only these few
-    names are looked up in ``seen``, and the result is a fixed list, so a job
-    may write to the table ``seen`` reads from.
+
+    @classmethod
+    def name(cls) -> str:
+        return "new_files"
+
+    def schema(self) -> str:
+        return MANIFEST_SCHEMA
+
+    def streamReader(self, schema) -> "NewFilesReader":
+        return NewFilesReader(self.options["glob"], self.options["log"], int(self.options.get("maxFiles", 0)))
+
+
+class NewFilesReader(DataSourceStreamReader):
+    #: Every so many entries, one repeats all paths before it, so that a restart reads few of them.
+    ENTRIES_TO_REPEAT = 100
+
+    def __init__(self, glob: str, log: str, max_files: int):
+        self.glob, self.log, self.max_files = glob, log, max_files
+        self.seen: set[str] | None = None
+        self.entries = 0
+
+    def _entry(self, number: int) -> dict:
+        fs, folder = open_fs(self.log)
+        with fs.open_input_stream(f"{folder}/{number}.json") as stream:
+            return json.loads(stream.read())
+
+    def _recall(self) -> None:
+        """Take up the record of earlier runs."""
+        fs, folder = open_fs(self.log)
+        fs.create_dir(folder, recursive=True)
+        names = [f.base_name for f in fs.get_file_info(pafs.FileSelector(folder))]
+        self.entries, self.seen = sum(bool(re.fullmatch(r"\d+\.json", name)) for name in names), set()
+        for number in reversed(range(self.entries)):
+            entry = self._entry(number)
+            self.seen.update(path for path, _ in entry["files"])
+            if "before" in entry:
+                self.seen.update(entry["before"])
+                break
+
+    def _record(self, files: list[tuple[str, int]]) -> None:
+        entry = {"files": files} | ({"before": sorted(self.seen)} if self.entries % self.ENTRIES_TO_REPEAT == 0 else {})
+        fs, folder = open_fs(self.log)
+        with fs.open_output_stream(f"{folder}/_next") as stream:
+            stream.write(json.dumps(entry).encode())
+        fs.move(f"{folder}/_next", f"{folder}/{self.entries}.json")
+        self.seen.update(path for path, _ in files)
+        self.entries += 1
+
+    def initialOffset(self) -> dict:
+        return {"entries": 0}
+
+    def latestOffset(self) -> dict:
+        if self.seen is None:
+            self._recall()
+        new = [(path, length) for _, path, length in _matching_files(self.glob) if path not in self.seen]
+        if new:
+            self._record(new[:self.max_files or None])
+        return {"entries": self.entries}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(self._entry(number)["files"]) for number in range(start["entries"], end["entries"])]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[str, int]]:
+        return map(tuple, partition.value)
+
+
+def stream_files(spark: SparkSession, glob: str, log: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files that appear under ``glob``, each once, as a manifest ``path, length``.
+
+    ``log`` is a folder that belongs to this stream as its checkpoint does, and
+    may lie in it.  Read the lines of a micro-batch with :func:`scan_lines`.
     """
-    try:
-        files = [(p, n) for p, n in list_glob(spark, glob) if is_hidden_name(p) or (empty and n == 0)]
-    except FileNotFoundError:
-        files = []
-    if files:
-        known = {r[0] for r in seen.where(F.col("path").isin([p for p, _ in files]))
-                 .select("path").distinct().collect()}
-        files = [(p, n) for p, n in files if p not in known]
-    return spark.createDataFrame(files, MANIFEST_SCHEMA)
+    spark.dataSource.register(NewFiles)
+    return spark.readStream.format("new_files").option("glob", qualify(spark, glob)).option("log", qualify(spark, log)) \
+        .option("maxFiles", max_files_per_trigger or 0).load()

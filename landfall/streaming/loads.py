@@ -15,7 +15,6 @@ loads for messages); pass ``available_now=True`` to drain what is there and stop
 from __future__ import annotations
 
 import threading
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from landfall.operators.schemas import SchemaColumn, read_schema_file
 from landfall.sinks.tables import (
     DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, batch_load_id, compact_loads, current_table,
     drop_load, ensure_table, loads, stream_load_prefix, write_load)
-from landfall.sources.files import MAX_FILES_PER_TRIGGER, list_glob, new_hidden_files, scan_manifest, stream_files
+from landfall.sources.files import MAX_FILES_PER_TRIGGER, list_glob, scan_manifest, stream_files
 from landfall.sources.messages import stream_binary_messages
 
 FOLDER_POLL = "30 seconds"
@@ -177,75 +176,56 @@ def order_folder_watch(spark: SparkSession, root: str, glob: str, table: str, de
                        available_now: bool = False) -> StreamingQuery:
     """Watch ``root + glob`` forever, append each new file's rows, archive files after commit.
 
-    The folder is polled every 30 seconds.  A micro-batch writes its rows, its
-    dead letters and the list of its files (``pending_table``), all under the
-    batch's load id; the files of earlier batches, which have committed, are
-    archived at the start of the next batch, and the last batch's by
-    :func:`finish_folder_watch` when the query stops.  Moves are idempotent and
-    logged in ``archive_log``.  Files Spark's file source skips for their names
-    (``_tmp...``) and empty files are listed at each micro-batch and handled
-    with it when no earlier batch has recorded them.
+    The folder is polled every 30 seconds.  Which files make up a micro-batch is
+    on record before it starts, so a batch that is run again after a crash loads
+    the same files under the same load id and doubles nothing.  It writes its
+    rows, its dead letters and the list of its files (``pending_table``); the
+    files of earlier batches, which have committed, are archived at the start of
+    the next batch, and the last batch's by :func:`finish_folder_watch` when the
+    query stops.  Moves are idempotent and logged in ``archive_log``.
     """
     ensure_table(spark, table, ORDER_TABLE_SCHEMA)
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
     ensure_table(spark, pending_table, PENDING_SCHEMA)
     ensure_table(spark, archive_log, ARCHIVE_LOG_SCHEMA)
     prefix = stream_load_prefix(checkpoint)
-    outcomes = file_line_outcomes(stream_files(spark, root + glob, max_files_per_trigger))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        load = batch_load_id(batch, batch_id, prefix)
+    def sink(files: DataFrame, batch_id: int) -> None:
+        session = files.sparkSession
+        load = batch_load_id(files, batch_id, prefix)
         archive_pending(session, root, pending_table, archive_log, before_batch=batch_id)
-        seen = (current_table(session, pending_table).where(F.col(LOAD_ID) != load)
-                .select(F.col("source_uri").alias("path")))
-        extra = new_hidden_files(session, root + glob, seen, empty=True)
-        batch = batch.unionByName(file_line_outcomes(scan_manifest(session, extra)))
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        outcomes = file_line_outcomes(scan_manifest(session, files)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_load(loaded_rows(batch), table, load)
-            write_load(file_dead_letter_rows(batch), dead_letter_table, load)
-            files = batch.select("path").unionByName(extra.select("path")).distinct()
-            write_load(files.select(F.col("path").alias("source_uri"),
-                                    F.lit(batch_id).cast("long").alias("batch_id")), pending_table, load)
+            write_load(loaded_rows(outcomes), table, load)
+            write_load(file_dead_letter_rows(outcomes), dead_letter_table, load)
+            write_load(files.select(F.col("path").alias("source_uri"), F.lit(batch_id).cast("long").alias("batch_id")),
+                       pending_table, load)
         finally:
-            batch.unpersist()
+            outcomes.unpersist()
         _merge_settled(session, batch_id, table, dead_letter_table)
 
-    return _start(outcomes, sink, checkpoint, FOLDER_POLL, available_now)
+    return _start_watch(spark, root + glob, sink, checkpoint, max_files_per_trigger, available_now)
+
+
+def _start_watch(spark: SparkSession, glob: str, sink, checkpoint: str, max_files_per_trigger: int | None,
+                 available_now: bool) -> StreamingQuery:
+    """Start a stream of new files, which are recorded beside its other checkpoint data."""
+    # Only with this setting, which Spark reads while the stream runs, does a run that first repeats an
+    # unfinished batch go on to drain the rest.  The caller's own session stays as it is.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+    files = stream_files(session, glob, f"{checkpoint}/new_files", None if available_now else max_files_per_trigger)
+    return _start(files, sink, checkpoint, FOLDER_POLL, available_now)
 
 
 def finish_folder_watch(spark: SparkSession, query: StreamingQuery, root: str, pending_table: str,
-                        archive_log: str, glob: str | None = None, table: str | None = None,
-                        dead_letter_table: str | None = None, *, checkpoint: str) -> None:
+                        archive_log: str, *, checkpoint: str) -> None:
     """Stop the watch and archive the files of its last committed batches.
 
     A batch that ``checkpoint`` does not record as committed is replayed when the
     watch starts again, so its files stay where they are.
-
-    Given ``glob`` and the two tables, it first loads the files no micro-batch
-    could take up: hidden names or empty files that arrived after the last
-    file Spark's source delivered.  They are recorded like a batch of their
-    own (a negative batch id), so a later run of the watch skips them.
     """
     query.stop()
-    if glob is not None and table is not None and dead_letter_table is not None:
-        pending = current_table(spark, pending_table)
-        extra = new_hidden_files(spark, root + glob,
-                                 pending.select(F.col("source_uri").alias("path")), empty=True)
-        if extra.count():
-            used = pending.agg(F.min("batch_id")).first()[0] or 0
-            sweep = min(0, used, *_archived_batches(spark, archive_log)) - 1
-            load = f"sweep-{uuid.uuid4().hex}"
-            outcomes = file_line_outcomes(scan_manifest(spark, extra)).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                write_load(loaded_rows(outcomes), table, load, fresh=True)
-                write_load(file_dead_letter_rows(outcomes), dead_letter_table, load, fresh=True)
-                write_load(extra.select(F.col("path").alias("source_uri"),
-                                        F.lit(sweep).cast("long").alias("batch_id")),
-                           pending_table, load, fresh=True)
-            finally:
-                outcomes.unpersist()
     archive_pending(spark, root, pending_table, archive_log, before_batch=committed_batches(spark, checkpoint))
 
 
@@ -259,22 +239,18 @@ def watch_file_lines(spark: SparkSession, glob: str, table: str, checkpoint: str
                      available_now: bool = False) -> StreamingQuery:
     """Append the lines (``path, line``) of every new file matching ``glob`` to a table, once.
 
-    Polls every 30 seconds.  Files Spark's source skips for their names are
-    picked up at each micro-batch when the table holds none of their lines yet.
+    Polls every 30 seconds.  Names, modification times and order of arrival make
+    no difference, and a restart from ``checkpoint`` reads no file twice.
     """
-    columns = [("path", "string"), ("line", "string")]
-    ensure_table(spark, table, columns)
+    ensure_table(spark, table, [("path", "string"), ("line", "string")])
     prefix = stream_load_prefix(checkpoint)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        load = batch_load_id(batch, batch_id, prefix)
-        seen = current_table(session, table).where(F.col(LOAD_ID) != load)
-        hidden = scan_manifest(session, new_hidden_files(session, glob, seen))
-        write_load(batch.select("path", "line").unionByName(hidden), table, load)
+    def sink(files: DataFrame, batch_id: int) -> None:
+        session = files.sparkSession
+        write_load(scan_manifest(session, files), table, batch_load_id(files, batch_id, prefix))
+        _merge_settled(session, batch_id, table)
 
-    return _start(stream_files(spark, glob, max_files_per_trigger), sink, checkpoint, FOLDER_POLL,
-                  available_now)
+    return _start_watch(spark, glob, sink, checkpoint, max_files_per_trigger, available_now)
 
 
 class ObservedTotals(StreamingQueryListener):

@@ -84,3 +84,26 @@ def test_literal_file_name(spark, tmp_path):
     assert [(r.path, r.line) for r in lines] == [(path, "x")]
     with pytest.raises(FileNotFoundError):
         file_manifest(spark, path + ".missing", literal=True)
+
+
+def test_ranges_of_a_file_give_each_line_once(spark, tmp_path, monkeypatch):
+    import gzip
+    import random
+
+    from landfall.sources import files
+    draw = random.Random(4)
+    texts = {}
+    for i in range(40):
+        lines = [draw.choice(["", "a", "é" * draw.randrange(30), "x\r", "\u2028"]) for _ in range(draw.randrange(12))]
+        texts[f"_{i}.txt"] = "\n".join(lines) + draw.choice(["", "\n"]) if lines else ""
+    for name, text in texts.items():
+        _write(str(tmp_path / "in" / name), text.encode())
+    _write(str(tmp_path / "in" / "z.txt.gz"), gzip.compress(b"1\n\n2\n" * 9))
+    _write(str(tmp_path / "in" / "bom.txt"), b"\xef\xbb\xbfa\xff\nb")
+    texts |= {"z.txt.gz": "1\n\n2\n" * 9, "bom.txt": "a\ufffd\nb"}
+    monkeypatch.setattr(files, "RANGE_BYTES", 7)
+    found = {}
+    manifest = file_manifest(spark, qualify(spark, str(tmp_path)) + "/in/*.{txt,gz}")
+    for r in files.scan_lines(manifest).orderBy("path", "position").collect():
+        found.setdefault(os.path.basename(r.path), []).append(r.line)
+    assert found == {n: t.removesuffix("\n").split("\n") for n, t in texts.items() if t}

@@ -221,7 +221,7 @@ def test_replayed_watch_batch_loads_and_moves_once(spark, db, tmp_path):
     assert status == [("a.json", "moved")]
 
 
-def test_watch_stop_takes_up_files_no_batch_delivered(spark, db, tmp_path):
+def test_watch_takes_up_late_hidden_and_empty_files(spark, db, tmp_path):
     root = qualify(spark, _bucket(tmp_path, {"input_data/a.json": [GOOD % 1]})) + "/"
     checkpoint = str(tmp_path / "checkpoint")
     tables = (f"{db}.orders", f"{db}.dead")
@@ -231,16 +231,14 @@ def test_watch_stop_takes_up_files_no_batch_delivered(spark, db, tmp_path):
     _bucket(tmp_path, {"input_data/_late.json": [GOOD % 2], "input_data/empty.json": []})
     q = loads.order_folder_watch(*args, available_now=True)
     q.awaitTermination()
-    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", "input_data/*.json",
-                              *tables, checkpoint=args[5])
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", checkpoint=args[5])
     assert sorted(r.Order_ID for r in read_table(spark, f"{db}.orders").collect()) == ["A-1", "A-2"]
     status = sorted((os.path.basename(r.source_uri), r.status)
                     for r in loads.archive_status(spark, f"{db}.archive_log").collect())
     assert status == [("_late.json", "moved"), ("a.json", "moved"), ("empty.json", "moved")]
     q = loads.order_folder_watch(*args, available_now=True)
     q.awaitTermination()
-    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", "input_data/*.json",
-                              *tables, checkpoint=args[5])
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", checkpoint=args[5])
     assert read_table(spark, f"{db}.orders").count() == 2
 
 
@@ -391,3 +389,56 @@ def test_pending_table_keeps_only_files_still_in_the_folder(spark, db, tmp_path)
         loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", checkpoint=checkpoint)
         assert [os.path.basename(r.source_uri) for r in read_table(spark, f"{db}.pending").collect()] == ["_b.json"]
     assert sorted(r.Order_ID for r in read_table(spark, f"{db}.orders").collect()) == ["A-1", "A-2", "A-3"]
+
+
+@pytest.mark.parametrize("stop_at", [1, 2, 3])
+def test_watch_stopped_between_its_writes_loads_each_file_once(spark, db, tmp_path, monkeypatch, stop_at):
+    root = qualify(spark, _bucket(tmp_path, {"input_data/a.json": [GOOD % 1]})) + "/"
+    checkpoint = str(tmp_path / "checkpoint")
+    args = (spark, root, "input_data/*.json", f"{db}.orders", f"{db}.dead", checkpoint, f"{db}.pending", f"{db}.archive_log")
+    loads.order_folder_watch(*args, available_now=True).awaitTermination()
+    _bucket(tmp_path, {"input_data/_late.json": [GOOD % 2, "oops"], "input_data/empty.json": []})
+    real, written = loads.write_load, []
+
+    def stops(rows, table, load, **options):
+        if ".archive_log" not in table and not load.startswith("kept-"):
+            written.append(table)
+            if len(written) == stop_at:
+                raise RuntimeError("killed")
+        real(rows, table, load, **options)
+
+    monkeypatch.setattr(loads, "write_load", stops)
+    with pytest.raises(Exception, match="killed"):
+        loads.order_folder_watch(*args, available_now=True).awaitTermination()
+    monkeypatch.undo()
+    _bucket(tmp_path, {"input_data/c.json": [GOOD % 3]})
+    q = loads.order_folder_watch(*args, available_now=True)
+    q.awaitTermination()
+    loads.finish_folder_watch(spark, q, root, f"{db}.pending", f"{db}.archive_log", checkpoint=checkpoint)
+    assert sorted(r.Order_ID for r in read_table(spark, f"{db}.orders").collect()) == ["A-1", "A-2", "A-3"]
+    assert [r.payloadString for r in read_table(spark, f"{db}.dead").collect()] == ["oops"]
+    assert sorted(os.listdir(tmp_path / "bucket" / "archive")) == ["_late.json", "a.json", "c.json", "empty.json"]
+
+
+def test_each_new_file_is_streamed_once(spark, db, tmp_path):
+    glob = qualify(spark, _bucket(tmp_path, {"in/a.txt": ["1", "", "2"], "in/.b.txt": ["3"]})) + "/in/*.txt"
+    checkpoint = str(tmp_path / "checkpoint")
+    for more in ({}, {"in/_c.txt": ["4"]}, {"in/d.txt": []}, {"in/=e.txt": ["5"], "in/f.csv": ["6"]}, {}):
+        _bucket(tmp_path, more)
+        for name in more:  # the files carry old modification times
+            os.utime(tmp_path / "bucket" / name, (1, 1))
+        loads.watch_file_lines(spark, glob, f"{db}.rows", checkpoint, available_now=True).awaitTermination()
+    rows = read_table(spark, f"{db}.rows").collect()
+    assert sorted((os.path.basename(r.path), r.line) for r in rows) == [
+        (".b.txt", "3"), ("=e.txt", "5"), ("_c.txt", "4"), ("a.txt", ""), ("a.txt", "1"), ("a.txt", "2")]
+
+
+def test_polls_take_up_a_backlog_in_bounded_batches(spark, db, tmp_path, monkeypatch):
+    glob = qualify(spark, _bucket(tmp_path, {f"in/{i}.txt": [str(i)] for i in range(5)})) + "/in/*.txt"
+    monkeypatch.setattr(loads, "FOLDER_POLL", "1 second")
+    q = loads.watch_file_lines(spark, glob, f"{db}.rows", str(tmp_path / "checkpoint"), max_files_per_trigger=2)
+    while not q.exception() and read_table(spark, f"{db}.rows").count() < 5:
+        q.awaitTermination(1)
+    q.stop()
+    assert len({p["batchId"] for p in q.recentProgress if p["numInputRows"]}) == 3
+    assert sorted(r.line for r in read_table(spark, f"{db}.rows").collect()) == list("01234")

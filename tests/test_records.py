@@ -188,11 +188,6 @@ def test_integers_end_where_the_text_ends(spark):
     assert [r[0] for r in rows.select(rows.t.rlike(INTEGER_TEXT_PATTERN)).collect()] == [True, False, False, True]
 
 
-def test_names_with_a_partition_value_are_not_hidden():
-    from landfall.sources.files import is_hidden_name
-    assert [is_hidden_name("a/" + n) for n in ("_dt=1.json", "_tmp.json", ".x=1", "a.json")] == [False, True, True, False]
-
-
 def test_number_in_a_string_field_keeps_its_own_text(spark):
     lines = ['{"orderID":5,"meta":{"orderID":7}}', '{"orderID":5,"note":"x, orderID: 7, y"}', '{"orderID":5} {"orderID":7}',
              '{"orderID":7,"orderID":5}', '{"orderID":1.50}', '{orderID:1e3}',
