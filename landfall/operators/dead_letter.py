@@ -29,7 +29,7 @@ def _empty_attributes() -> Column:
 
 
 def message_outcomes(messages: DataFrame, decode: bool = True,
-                     schema: list[SchemaColumn] | None = None) -> DataFrame:
+                     schema: list[SchemaColumn] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode (optionally), split, parse strictly and conform every delivery.
 
     Works on batch and streaming frames alike: it is one narrow projection and
@@ -37,6 +37,7 @@ def message_outcomes(messages: DataFrame, decode: bool = True,
     (the text-message load); a null payload then fails at stage 'decode' too.
     The declared columns of ``schema`` (default: six strings) are added as the
     struct ``record``, apart from the delivery's own columns of the same names.
+    Columns named in ``carry`` are passed on to each of its lines.
     """
     schema = schema or FIXED_ORDER_SCHEMA
     p = F.col("payload")
@@ -52,7 +53,7 @@ def message_outcomes(messages: DataFrame, decode: bool = True,
         reason = F.lit("payload: null")
         detail = F.lit(None).cast("string")
     lines = F.when(failed, F.array(F.lit(None).cast("string"))).otherwise(record_lines(F.col("text")))
-    passed = [c for c in ("message_id", "publish_time", "delivery_attempt", "attributes")
+    passed = [c for c in ("message_id", "publish_time", "delivery_attempt", "attributes", *carry)
               if c in messages.columns]
     base = dec.select(
         *passed,
@@ -134,6 +135,26 @@ def file_dead_letter_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def letter_outcomes(letters: DataFrame, decode: bool = True, schema: list[SchemaColumn] | None = None) -> DataFrame:
+    """Try dead letters again, each as a message of its own; the outcomes carry it as the struct ``letter``."""
+    messages = letters.select(F.col("payloadBytes").alias("payload"), F.struct(*letters.columns).alias("letter"))
+    return message_outcomes(messages, decode, schema, carry=("letter",))
+
+
+def letters_kept(outcomes: DataFrame, columns: list[str]) -> DataFrame:
+    """The dead letters that still fail, as they were.
+
+    Of a letter that held several lines, each failing one becomes a letter with
+    the same time and attributes.
+    """
+    letter, line = F.col("letter"), F.col("line")
+    is_whole = (F.col("stage") == DECODE) | line.eqNullSafe(letter["payloadString"])
+    own = {"payloadString": line, "payloadBytes": F.encode(line, "UTF-8"), "errorMessage": F.col("error"),
+           "stacktrace": F.col("detail")}
+    return keep_rows(outcomes, F.col("stage").isNotNull()).select(
+        *[F.when(is_whole, letter[c]).otherwise(own.get(c, letter[c])).alias(c) for c in columns])
+
+
 def dead_letter_summary(outcomes: DataFrame) -> DataFrame:
     """Dead letters per failing stage: ``stage, rows, messages``."""
     return (keep_rows(outcomes, F.col("stage").isNotNull()).groupBy("stage")

@@ -28,3 +28,14 @@ def observe_records(df: DataFrame, name: str, line: str = "line") -> DataFrame:
     """
     return df.observe(name, F.count(F.col(line)).alias("records"),
                       F.coalesce(F.sum(utf8_length(F.col(line))), F.lit(0)).cast("long").alias("bytes"))
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """One row for each ``message_id``: the delivery received first, of several the lowest attempt.
+
+    Messages without an id can't be told apart from others and all stay.
+    """
+    rest = [c for c in messages.columns if c != "message_id"]
+    first = F.min_by(F.struct(*rest), F.struct("received_at", "delivery_attempt")).alias("first")
+    known = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(first).select("message_id", "first.*")
+    return known.unionByName(messages.where("message_id IS NULL"))

@@ -23,17 +23,18 @@ from pyspark.sql import functions as F
 from landfall.functions.rows import keep_rows
 from landfall.operators.archive import archive_files
 from landfall.operators.dead_letter import (
-    dead_letter_rows, fail_on_error, file_dead_letter_rows, file_line_outcomes, loaded_rows,
-    message_outcomes)
+    dead_letter_rows, fail_on_error, file_dead_letter_rows, file_line_outcomes, letter_outcomes, letters_kept,
+    loaded_rows, message_outcomes)
+from landfall.operators.messages import first_deliveries
 from landfall.operators.orders import TABLE_COLUMNS
 from landfall.operators.sales import sales_line_totals
 from landfall.operators.schemas import SchemaColumn
 from landfall.operators.words import count_lines, word_count
 from landfall.sinks.tables import (
     DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, current_table, drop_load, ensure_table, loads,
-    new_load_id, read_table, replace_table, write_load)
+    move_rows, new_load_id, read_table, replace_table, settle_moves, settled_loads, write_load)
 from landfall.sinks.text import write_text
-from landfall.sources.files import file_manifest, scan_manifest
+from landfall.sources.files import distinct_files, file_manifest, scan_manifest
 
 ON_ERROR = ("dead_letter", "fail")
 
@@ -212,6 +213,58 @@ def order_text_messages_backfill(messages: DataFrame, table: str, dead_letter_ta
     return read_table(messages.sparkSession, table)
 
 
+def dead_letter_reload(spark: SparkSession, table: str, dead_letter_table: str, schema: list[SchemaColumn] | None = None,
+                       decode: bool = True, streams_committed: bool = False) -> DataFrame:
+    """Load the dead letters that pass by now into the order table, and keep the others.
+
+    Run it after a schema or parser fix.  Each letter is handled as a message of
+    the load that rejected it.  Its rows enter ``table`` in the same commit in
+    which it leaves ``dead_letter_table``, so a run that stops anywhere, and any
+    further run, loads nothing twice and loses no letter.
+
+    The newest batch of each stream is left for a later run, because a restart of
+    the stream may write its letters again.  ``streams_committed=True`` includes
+    it: say so only of streams that are stopped with all their batches committed.
+    """
+    ensure_table(spark, table, [(c.name, c.data_type) for c in schema] if schema else ORDER_TABLE_SCHEMA)
+    settle_moves(spark, table, dead_letter_table)
+    taken = loads(spark, dead_letter_table)
+    taken = taken if streams_committed else settled_loads(taken)
+    letters = current_table(spark, dead_letter_table).where(F.col(LOAD_ID).isin(taken)).drop(LOAD_ID)
+    outcomes = letter_outcomes(letters, decode, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = loaded_rows(outcomes)
+        if not rows.isEmpty():
+            move_rows(rows, table, letters_kept(outcomes, letters.columns), dead_letter_table, taken)
+    finally:
+        outcomes.unpersist()
+    return read_table(spark, table)
+
+
+def order_table_deduplicated(spark: SparkSession, glob: str, messages: DataFrame, table: str,
+                             dead_letter_table: str) -> DataFrame:
+    """Rebuild the order table from files and messages, counting each only once.
+
+    Of deliveries with the same ``message_id`` the first counts, and of files with
+    the same lines in the same order only one, whatever their names.  Equal lines
+    within a file or message, and equal messages under different ids, all count.
+    The table is replaced in one commit; what fails goes to the dead-letter table.
+    """
+    ensure_table(spark, table, ORDER_TABLE_SCHEMA)
+    ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
+    files = distinct_files(file_manifest(spark, glob)).persist()
+    from_files = file_line_outcomes(scan_manifest(spark, files)).persist(StorageLevel.MEMORY_AND_DISK)
+    from_messages = message_outcomes(first_deliveries(messages)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _replace_with_dead_letters(loaded_rows(from_files).unionByName(loaded_rows(from_messages)), table,
+                                   file_dead_letter_rows(from_files).unionByName(dead_letter_rows(from_messages)),
+                                   dead_letter_table)
+    finally:
+        for frame in (files, from_files, from_messages):
+            frame.unpersist()
+    return read_table(spark, table)
+
+
 def sales_csv_to_text(spark: SparkSession, glob: str, out_dir: str, dead_letter_table: str,
                       on_error: str = "dead_letter") -> DataFrame:
     """Write ``product,total,detail`` text lines for every sales line of the matching files.

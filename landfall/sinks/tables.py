@@ -26,8 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOAD_ID = "load_id"
-# Table property, completed by a load id, that tells whether readers skip the load.
+# Table property, completed by a load id, that tells whether readers skip the load: "true", "false", or, while rows
+# move between two tables, "until <table> <move>" or "after <table> <move>".
 _HIDDEN = "hidden_load."
+# Table property, completed by a load id, of a table that a move has brought rows to.
+_MOVED = "moved_load."
 
 # Columns of the order table, all strings.
 ORDER_TABLE_SCHEMA = [(c, "string") for c in
@@ -85,10 +88,25 @@ def _all_loads(spark: SparkSession, table: str) -> list[str]:
     return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
+def _properties(spark: SparkSession, table: str, kind: str) -> dict[str, str]:
+    """Values of the table properties of one kind, by load id."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+    return {r.key[len(kind):]: r.value for r in rows if r.key.startswith(kind)}
+
+
 def _hidden_loads(spark: SparkSession, table: str) -> list[str]:
-    """Loads that a reload has not shown yet, or has replaced and not dropped yet."""
-    properties = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
-    return [r.key[len(_HIDDEN):] for r in properties if r.key.startswith(_HIDDEN) and r.value == "true"]
+    """Loads that a reload or move has not shown yet, or has replaced and not dropped yet."""
+    hidden = []
+    for load, value in _properties(spark, table, _HIDDEN).items():
+        when, _, move = value.partition(" ")
+        if value == "true" or move and _has_moved(spark, move) == (when == "after"):
+            hidden.append(load)
+    return hidden
+
+
+def _has_moved(spark: SparkSession, move: str) -> bool:
+    table, load_id = move.split(" ")
+    return load_id in _properties(spark, table, _MOVED)
 
 
 def loads(spark: SparkSession, table: str) -> list[str]:
@@ -96,17 +114,27 @@ def loads(spark: SparkSession, table: str) -> list[str]:
     return sorted(set(_all_loads(spark, table)) - set(_hidden_loads(spark, table)))
 
 
+def _set_properties(spark: SparkSession, table: str, values: dict[str, str]) -> None:
+    """Set table properties, all in one change."""
+    pairs = ", ".join(f"'{k}' = '{v}'" for k, v in values.items())
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
+
+
+def _unset_properties(spark: SparkSession, table: str, *keys: str) -> None:
+    if keys:
+        names = ", ".join(f"'{k}'" for k in keys)
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({names})")
+
+
 def _set_hidden(spark: SparkSession, table: str, hidden: dict[str, bool]) -> None:
     """Hide or show loads, all in one change of the table's properties."""
-    values = ", ".join(f"'{_HIDDEN}{x}' = '{str(h).lower()}'" for x, h in hidden.items())
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({values})")
+    _set_properties(spark, table, {_HIDDEN + x: str(h).lower() for x, h in hidden.items()})
 
 
 def _discard(spark: SparkSession, table: str, load_ids: list[str], shown: str | None = None) -> None:
     """Drop hidden loads, then the properties that tell of them and of ``shown``."""
     drop_load(spark, table, *load_ids)
-    keys = ", ".join(f"'{_HIDDEN}{x}'" for x in [*load_ids, *([shown] if shown else [])])
-    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({keys})")
+    _unset_properties(spark, table, *[_HIDDEN + x for x in [*load_ids, *([shown] if shown else [])]])
 
 
 def _write_instead(df: DataFrame, table: str, load_id: str, replaced: list[str] | None) -> bool:
@@ -144,6 +172,40 @@ def replace_table(df: DataFrame, table: str, load_id: str | None = None) -> str:
     return load_id
 
 
+def move_rows(rows: DataFrame, table: str, kept: DataFrame, source: str, taken: list[str]) -> None:
+    """Add ``rows`` to ``table`` and put ``kept`` in the place of the loads ``taken`` of ``source``, both at once.
+
+    Readers of either table see the state before or after the move: the loads'
+    properties in ``source`` refer to a property of ``table``, and setting that
+    one is the whole commit.  A move that stops before it has changed nothing;
+    :func:`settle_moves` clears up after one that stops anywhere.
+    """
+    spark, load_id = rows.sparkSession, new_load_id("moved")
+    move = f"{table} {load_id}"
+    _set_hidden(spark, table, {load_id: True})
+    _set_properties(spark, source, {_HIDDEN + load_id: f"until {move}"} | {_HIDDEN + x: f"after {move}" for x in taken})
+    write_load(rows, table, load_id, fresh=True)
+    write_load(kept, source, load_id, fresh=True)
+    if not set(taken) <= set(loads(spark, source)):
+        settle_moves(spark, table, source)
+        raise RuntimeError(f"another job has changed {source} meanwhile; nothing was moved")
+    _set_properties(spark, table, {_HIDDEN + load_id: "false", _MOVED + load_id: "true"})
+    settle_moves(spark, table, source)
+
+
+def settle_moves(spark: SparkSession, table: str, source: str) -> None:
+    """Complete committed moves from ``source`` to ``table`` and undo others.  None may be running."""
+    state = {x: v.split(" ") for x, v in _properties(spark, source, _HIDDEN).items() if f" {table} " in v}
+    moved = _properties(spark, table, _MOVED)
+    gone = [x for x, (when, _, move) in state.items() if (when == "after") == (move in moved)]
+    # What readers do not see goes: the loads that a committed move replaced, the copies that another one wrote.
+    drop_load(spark, source, *gone)
+    _unset_properties(spark, source, *[_HIDDEN + x for x in state])
+    unfinished = [x for x, v in _properties(spark, table, _HIDDEN).items() if x.startswith("moved-") and v == "true"]
+    _discard(spark, table, [x for x in unfinished if x not in moved])
+    _unset_properties(spark, table, *[kind + x for x in moved for kind in (_HIDDEN, _MOVED)])
+
+
 def drop_load(spark: SparkSession, table: str, *load_ids: str) -> None:
     """Remove whole loads from the table in one catalog operation."""
     if load_ids:
@@ -183,10 +245,10 @@ def batch_load_id(batch: DataFrame, batch_id: int, fallback_prefix: str) -> str:
     return f"{prefix}-{batch_id}"
 
 
-# Loads that may be merged: stream batches and batch loads.  Merged loads stay as
+# Loads that may be merged: stream batches, batch loads and moved rows.  Merged loads stay as
 # they are, so a row is rewritten once, and other loads (an archive log's per-batch
 # records) keep their identity.
-_MERGEABLE = ("stream-", "batch-")
+_MERGEABLE = ("stream-", "batch-", "moved-")
 
 
 def _stream_batch(load_id: str) -> tuple[str, int] | None:
@@ -196,6 +258,15 @@ def _stream_batch(load_id: str) -> tuple[str, int] | None:
     return None
 
 
+def settled_loads(load_ids: list[str]) -> list[str]:
+    """The loads without each stream's newest batch, which a restart may write again."""
+    batches = {x: _stream_batch(x) for x in load_ids}
+    newest: dict[str, int] = {}
+    for stream, number in filter(None, batches.values()):
+        newest[stream] = max(newest.get(stream, -1), number)
+    return [x for x, batch in batches.items() if not (batch and batch[1] == newest[batch[0]])]
+
+
 def compact_loads(spark: SparkSession, table: str) -> str | None:
     """Merge the table's settled loads into one, keeping the row bag unchanged.
 
@@ -205,14 +276,7 @@ def compact_loads(spark: SparkSession, table: str) -> str | None:
     takes their place at once; loads written meanwhile are untouched.  Returns
     the new load id, or None when there was nothing to merge.
     """
-    current = [x for x in loads(spark, table) if x.startswith(_MERGEABLE)]
-    newest: dict[str, int] = {}
-    for x in current:
-        sb = _stream_batch(x)
-        if sb:
-            newest[sb[0]] = max(newest.get(sb[0], -1), sb[1])
-    settled = [x for x in current
-               if not (_stream_batch(x) and _stream_batch(x)[1] == newest[_stream_batch(x)[0]])]
+    settled = settled_loads([x for x in loads(spark, table) if x.startswith(_MERGEABLE)])
     if len(settled) < 2:
         return None
     merged = new_load_id("compacted")

@@ -161,6 +161,18 @@ def scan_lines(manifest: DataFrame) -> DataFrame:
     return ranges.repartition(tasks).mapInArrow(_read_lines, LINES_SCHEMA)
 
 
+def distinct_files(manifest: DataFrame) -> DataFrame:
+    """The manifest without copies: of files with equal lines in equal order the first by path stays.
+
+    Lines are hashed with their places and the hashes combined in any order, so
+    no task needs a whole file.  Files without lines are left out.
+    """
+    place = F.struct("position", "line")
+    lines = scan_lines(manifest).groupBy("path").agg(
+        F.count("*").alias("lines"), F.bit_xor(F.xxhash64(place)).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), place)).alias("b"))
+    return lines.groupBy("lines", "a", "b").agg(F.min("path").alias("path")).join(manifest, "path").select("path", "length")
+
+
 def scan_manifest(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """Every line of exactly the manifest's files, as ``path, line``; see :func:`scan_lines`."""
     return scan_lines(manifest).select("path", "line")

@@ -442,3 +442,77 @@ def test_polls_take_up_a_backlog_in_bounded_batches(spark, db, tmp_path, monkeyp
     q.stop()
     assert len({p["batchId"] for p in q.recentProgress if p["numInputRows"]}) == 3
     assert sorted(r.line for r in read_table(spark, f"{db}.rows").collect()) == list("01234")
+
+
+def _dead_letters(spark, db):
+    """Made-up dead letters of a load whose schema file lacked a column, in two loads of three letters."""
+    line = '{"OrderID":"M-%d","Amount":%d,"Profit":-2,"Quantity":1,"Category":"Home","SubCategory":"Rugs"}'
+    bodies = [(line % (1, 10)).encode(), b"not json", (line % (2, 20) + "\n?\n" + line % (3, 30)).encode(),
+              codec.encode(line % (4, 40), "gzip"), codec.encode(line % (4, 40), "gzip")[:-5], (line % (1, 10)).encode()]
+    ensure_table(spark, f"{db}.dead", tables.DEAD_LETTER_SCHEMA)
+    names = [c for c, _ in tables.DEAD_LETTER_SCHEMA]
+    rows = spark.createDataFrame([(None, b.decode("utf-8", "replace"), b, [("source", "s")], "old reason", None) for b in bodies],
+                                 ", ".join(f"{c} {t}" for c, t in tables.DEAD_LETTER_SCHEMA)).select(*names)
+    for k, part in enumerate((rows.limit(3), rows.subtract(rows.limit(3)).union(rows.limit(1)))):
+        write_load(part, f"{db}.dead", f"stream-abc-{k}")
+
+
+LOADED = ["M-1", "M-1", "M-2", "M-3", "M-4"]
+
+
+def test_dead_letters_that_pass_move_to_the_table(spark, db):
+    _dead_letters(spark, db)
+    args = (spark, f"{db}.orders", f"{db}.dead")
+    # The newest batch of a stream waits, as its restart may write it again.
+    assert sorted(r.Order_ID for r in batch.dead_letter_reload(*args).collect()) == ["M-1", "M-2", "M-3"]
+    for _ in range(2):
+        assert sorted(r.Order_ID for r in batch.dead_letter_reload(*args, streams_committed=True).collect()) == LOADED
+        dead = sorted((r.payloadString[:8], r.errorMessage == "old reason") for r in read_table(spark, f"{db}.dead").collect())
+        assert [d for d in dead if d[0].isascii()] == [("?", False), ("not json", True)] and len(dead) == 3
+
+
+@pytest.mark.parametrize("step", ["_set_hidden", "_set_properties", "write_load", "settle_moves", "drop_load", "_unset_properties"])
+def test_reload_of_dead_letters_stopped_anywhere(spark, db, monkeypatch, step):
+    _dead_letters(spark, db)
+    args = (spark, f"{db}.orders", f"{db}.dead")
+    kept = {"M-1", "M-2", "M-3", "M-4"}
+    real, calls = getattr(tables, step), []
+    for stop_at in range(1, 4):
+        def stops(*a, **options):
+            if "moved-" in str(a) or step == "settle_moves":
+                calls.append(step)
+                if len(calls) == stop_at:
+                    raise KeyboardInterrupt  # like a killed process, it leaves no time to clean up
+            return real(*a, **options)
+
+        calls.clear()
+        monkeypatch.setattr(tables, step, stops)
+        try:
+            batch.dead_letter_reload(*args, streams_committed=True)
+        except KeyboardInterrupt:
+            pass
+        monkeypatch.undo()
+        # Each record is in exactly one of the two tables.
+        loaded = [r.Order_ID for r in read_table(spark, f"{db}.orders").collect()] if spark.catalog.tableExists(f"{db}.orders") else []
+        dead = read_table(spark, f"{db}.dead").count()
+        assert (sorted(loaded), dead) in (([], 6), (LOADED, 3))
+    assert sorted(r.Order_ID for r in batch.dead_letter_reload(*args, streams_committed=True).collect()) == LOADED
+    assert read_table(spark, f"{db}.dead").count() == 3 and not tables._hidden_loads(spark, f"{db}.dead")
+
+
+def test_rebuilt_table_counts_copies_once(spark, db, tmp_path):
+    import datetime
+
+    files = {"in/a.json": [GOOD % 1, GOOD % 1, "bad"], "in/_copy.json": [GOOD % 1, GOOD % 1, "bad"],
+             "in/c.json": ["bad", GOOD % 1, GOOD % 1], "in/empty.json": []}
+    glob = qualify(spark, _bucket(tmp_path, files)) + "/in/*.json"
+    body = '{"OrderID":"%s","Amount":1,"Profit":-2,"Quantity":1,"Category":"Home","SubCategory":"Rugs"}'
+    deliveries = [("1", 5, 2, "late"), ("1", 4, 2, "x"), ("1", 4, 1, "first"), ("1", 4, 1, "first"), ("2", 9, 1, "first"),
+                  (None, 1, 1, "no id"), (None, 1, 1, "no id")]
+    messages = spark.createDataFrame([(i, datetime.datetime(2026, 3, day), n, [], (body % order).encode()) for i, day, n, order in deliveries],
+                                     "message_id string, received_at timestamp, delivery_attempt int,"
+                                     "attributes array<struct<key:string,value:string>>, payload binary")
+    for _ in range(2):
+        rows = batch.order_table_deduplicated(spark, glob, messages, f"{db}.orders", f"{db}.dead").collect()
+        assert sorted((r.Order_ID, r.Amount) for r in rows) == [("A-1", "2.5")] * 4 + [("first", "1")] * 2 + [("no id", "1")] * 2
+    assert read_table(spark, f"{db}.dead").count() == 4
