@@ -10,6 +10,7 @@ BPE model; everything else takes its whole pipeline.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -34,17 +35,29 @@ def _is_loose(word: str) -> bool:
     return not word or word[0].isspace() or word[-1].isspace()
 
 
-_encoders: dict[str, "WordEncoder"] = {}
+class Held(dict):
+    """The packed ids of short words, worked out by ``encode`` when first asked for."""
 
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
 
-class WordEncoder(dict):
-    """Encodes texts with the tokenizer of a local file, without special tokens.
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(word) <= HELD_CHARS:
+            if len(self) >= HELD_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+_encoders: dict[str, "WordEncoder"] = {}
 
-    As a mapping it holds the packed ids of words led by one space.
-    """
+
+class WordEncoder:
+    """Encodes texts with the tokenizer of a local file, without special tokens."""
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
@@ -52,6 +65,10 @@ class WordEncoder(dict):
         #: Little-endian unsigned integers, of 16 bits where all ids fit.
         self.dtype = np.dtype("<u2" if small else "<u4")
         letters = [chr(c) for c in range(256) if re.match(f"[{LETTERS}.,;:!?]", chr(c))]
+        self.packed = [np.array([i], dtype=self.dtype).tobytes() for i in range(self.tokenizer.get_vocab_size())]
+        #: By what the BPE model sees of a word, by words with the white space before them, and by what stands between
+        #: single spaces.  The first has far fewer entries, and only its misses cost much.
+        self.read, self.led, self.after_space = Held(self._model_ids), Held(self._word), Held(self._after_space)
         self.as_read = str.maketrans({c: self._read(c) for c in letters} | {" ": self._read(" a")[:-1]})
 
     def _read(self, text: str) -> str:
@@ -63,29 +80,31 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         """The text's ids as packed integers of ``dtype``."""
         first, *words = text.split(" ")
-        if _is_loose(first):
-            return b"".join(map(self._word, LED_WORD.findall(text)))
         try:
-            return b"".join(map(self._word, LED_WORD.findall(first))) + b"".join(map(self.__getitem__, words))
+            if _is_loose(first):
+                raise LooseSpace
+            return self._led_words(first) + b"".join(map(self.after_space.__getitem__, words))
         except LooseSpace:
-            return b"".join(map(self._word, LED_WORD.findall(text)))
+            return self._led_words(text)
 
-    def __missing__(self, word: str) -> bytes:
+    def _led_words(self, text: str) -> bytes:
+        return b"".join(map(self.led.__getitem__, LED_WORD.findall(text)))
+
+    def _after_space(self, word: str) -> bytes:
         if _is_loose(word):
             raise LooseSpace
-        ids = b"".join(map(self._word, LED_WORD.findall(" " + word)))
-        if len(word) <= HELD_CHARS:
-            if len(self) >= HELD_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        word = " " + word
+        return self._word(word) if PLAIN_WORD.fullmatch(word) else self._led_words(word)
 
     def _word(self, word: str) -> bytes:
         if plain := PLAIN_WORD.fullmatch(word):
-            ids = [t.id for part in plain.groups() if part for t in self.model.tokenize(part.translate(self.as_read))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, dtype=self.dtype).tobytes()
+            letters, mark = plain.groups()
+            ids = self.read[letters.translate(self.as_read)]
+            return ids + self.read[mark.translate(self.as_read)] if mark else ids
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+
+    def _model_ids(self, text: str) -> bytes:
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(text)])
 
 
 def word_encoder(path: str) -> WordEncoder:
