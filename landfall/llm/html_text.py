@@ -9,6 +9,7 @@ short, undecided block the label of its nearest decided neighbour.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -30,6 +31,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 MARKED = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
                    "footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related replies respond "
                    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget contentinfo complementary search".split())
+#: Before a marked word these make it a statement about the page, as in "has-sidebar".
+STATES = frozenset("has no with without is not hide show".split())
+#: Start tags that end an open element of the same row or list, and the elements that such an end never reaches beyond.
+SIBLINGS = {"li": (["li"], ["ul", "ol", "menu"]), "dt": (["dt", "dd"], ["dl"]), "dd": (["dt", "dd"], ["dl"]),
+            "tr": (["tr"], ["table"]), "td": (["td", "th"], ["table"]), "th": (["td", "th"], ["table"])}
 #: Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("the of and to in is that for it was on with as are at by this from or an be "
                        "der die das und ist von mit den zu ein eine nicht im auf sich dem des für "
@@ -44,13 +50,14 @@ class Block:
     """The text of one block of a page, with what its place says about it."""
 
     text: str
-    link_chars: int
+    link_chars: dict[int, int]  # by link
     article: int | None  # the number of the article it lies in
     around: bool
 
-    def is_main(self, any_article: bool) -> bool | None:
-        """Whether the block is main text; None where it is too short to tell."""
-        if self.around or self.link_chars > MOST_LINKS * len(self.text) or (any_article and self.article is None):
+    def is_main(self, any_article: bool, links: set[int]) -> bool | None:
+        """Whether the block is main text; None where it is too short to tell.  Only ``links`` count as such."""
+        link_chars = sum(n for link, n in self.link_chars.items() if link in links)
+        if self.around or link_chars > MOST_LINKS * len(self.text) or (any_article and self.article is None):
             return False
         words = self.text.lower().split()
         prose = sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
@@ -59,6 +66,12 @@ class Block:
         return None
 
 
+def _is_marked(names: str) -> bool:
+    """Whether class names, an id or a role say that an element is no part of an article."""
+    words = (re.findall("[a-z]+", name) for name in names.lower().split())
+    return any(own[0] not in STATES and not MARKED.isdisjoint(own) for own in words if own)
+
+
 class _Blocks(HTMLParser):
     """Cuts a page into blocks."""
 
@@ -66,49 +79,73 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, bool, bool, int | None]] = []  # name, hidden, around, article
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements by name; "" has all blocks
         self.parts: list[str] = []
-        self.link_chars = self.articles = self.links = 0
+        self.link_chars: Counter[int] = Counter()
+        self.articles = self.links = 0
+        self.ended_links: set[int] = set()  # the text after a link without an end is no link text
+
+    def last(self, *names: str) -> int:
+        """The place of the innermost open element with one of the names, or -1."""
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
+
+    def close_from(self, place: int) -> None:
+        for name, *_ in reversed(self.open[place:]):
+            self.places[name].pop()
+            if name not in INLINE:
+                self.places[""].pop()
+        del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+            # A paragraph holds no blocks, so it ends where the next one begins.
+            if self.last("p") == self.last("") >= 0:
+                self.close_from(self.last("p"))
         elif tag == "br":
             self.parts.append(" ")
+        elif tag == "a":
+            self.handle_endtag("a")
+        if tag in SIBLINGS:
+            ended, within = SIBLINGS[tag]
+            if self.last(*ended) > self.last(*within):
+                self.close_from(self.last(*ended))
         if tag in VOID:
             return
         _, hidden, around, article = self.open[-1] if self.open else ("", False, False, None)
         if tag in ARTICLE and article is None:
             self.articles += 1
             article = self.articles
-        names = {w for key, value in attrs if key in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())}
         shown = not any(key == "hidden" for key, _ in attrs)
         around = around or tag in AROUND or tag == "header" and article is None \
-            or tag not in ARTICLE and tag not in ("html", "body") and bool(names & MARKED)
+            or tag not in ARTICLE and tag not in ("html", "body") \
+            and any(_is_marked(value or "") for key, value in attrs if key in ("class", "id", "role"))
         self.links += tag == "a"
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.places[""].append(len(self.open))
         self.open.append((tag, hidden or tag in HIDDEN or not shown, around, article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(name == tag for name, *_ in self.open):
-            while True:
-                name, *_ = self.open.pop()
-                self.links -= name == "a"
-                if name == tag:
-                    break
+        if (place := self.last(tag)) >= 0:
+            if tag == "a":
+                self.ended_links.add(self.links)
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
-            if self.links:
-                self.link_chars += len(data.strip())
+            if self.places["a"]:
+                self.link_chars[self.links] += len(data.strip())
 
     def end_block(self) -> None:
         """Close the block of the text read so far."""
         if text := " ".join("".join(self.parts).split()):
             _, _, around, article = self.open[-1] if self.open else ("", False, False, None)
             self.blocks.append(Block(text, self.link_chars, article, around))
-        self.parts, self.link_chars = [], 0
+        self.parts, self.link_chars = [], Counter()
 
 
 def main_text(html: str | None) -> str:
@@ -119,7 +156,7 @@ def main_text(html: str | None) -> str:
     parser.end_block()
     blocks = parser.blocks
     any_article = any(b.article is not None and not b.around for b in blocks)
-    labels = [b.is_main(any_article) for b in blocks]
+    labels = [b.is_main(any_article, parser.ended_links) for b in blocks]
     before, after = _neighbours(blocks, labels), _neighbours(blocks[::-1], labels[::-1])[::-1]
     kept = []
     for block, label, (up, above), (down, below) in zip(blocks, labels, before, after):

@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from landfall.llm.html_text import extract_text, main_text
 
 PROSE = "It was on this day that the reader of the page was to find the text, and with it all that is worth the time of a visit."
@@ -26,3 +30,18 @@ def test_odd_pages(spark):
     assert [found[i] for i in (0, 1, 4, 6, 7)] == ["", "", "", "deep", PROSE]
     assert found[8] == "\n".join([PROSE] * 500)
     assert extract_text(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article><p>{}</article></div>', '<div class="post no-comments"><p>{}</div>',
+    '<article><p class="ad">Buy<p>{}', '<article><ul><li class="promo">Buy<li>{}</ul>', '<article><a name=top><p>{}',
+    '<article><p>{} <a href=x>More</article>'])
+def test_careless_markup(page):
+    assert main_text(page.format(PROSE)).removesuffix(" More") == PROSE
+
+
+def test_long_pages_with_unclosed_tags_take_no_time():
+    start = time.process_time()
+    for piece in ("<p>a <b>b", "<div>a</i>", "<li><a>a", "<ul><div>a</p>"):
+        main_text("<li><p>" + piece * (250_000 // len(piece)))
+    assert time.process_time() - start < 20
