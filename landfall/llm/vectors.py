@@ -23,8 +23,10 @@ TREES = 6
 FIT_VECTORS = 20_000
 #: Vectors that a leaf should hold, over all labels.
 LEAF_VECTORS = 500
-#: Vectors on either side of a split that go to both, as a share of the projections' spread.
-SPILL = 0.1
+#: How near a split a vector goes to both sides, as a share of the distance between two vectors at the least cosine.
+SPILL = 0.375
+#: Splits are fitted to the vectors in a node while the sample has this many there.
+FITTED = 32
 #: Leaves and components with more vectors than this are dealt to several tasks.
 BUCKET_VECTORS = 8_000
 #: Rows of a bucket that are compared at once.
@@ -42,16 +44,34 @@ class Split:
     above: Split | None
 
 
-def grow(sample: np.ndarray, share: float, rng: np.random.Generator) -> Split | None:
-    """Split a sample at random directions until a leaf holds at most ``share`` of the vectors."""
-    if share >= 1 or len(sample) < 32:
-        return None
-    direction = rng.standard_normal(sample.shape[1])
-    seen = sample @ direction
-    at, spill = float(np.median(seen)), SPILL * float(seen.std())
-    if seen.min() == seen.max():
-        return None
-    return Split(direction, at, spill, grow(sample[seen < at], share * 2, rng), grow(sample[seen >= at], share * 2, rng))
+def grow(sample: np.ndarray, share: float, rng: np.random.Generator, least: float = 0.93) -> Split | None:
+    """Split at random directions until a leaf holds at most ``share`` of the vectors.
+
+    Where the sample runs out, all nodes of a level share one split, so that
+    leaves stay small in tables of any size and the tree does too.
+    """
+    spill = SPILL * float(np.sqrt(2 - 2 * least))
+
+    def split(own: np.ndarray, direction: np.ndarray, below: Split | None, above: Split | None) -> Split:
+        return Split(direction, float(np.median(own @ direction)), spill, below, above)
+
+    rest = None
+    for _ in range(int(np.ceil(-np.log2(min(share * len(sample) / FITTED, 1))))):
+        rest = split(sample, rng.standard_normal(sample.shape[1]), rest, rest)
+
+    def fitted(own: np.ndarray, share: float) -> Split | None:
+        if share >= 1:
+            return None
+        if len(own) < FITTED:
+            return rest
+        direction = rng.standard_normal(own.shape[1])
+        seen = own @ direction
+        if seen.min() == seen.max():
+            return None
+        low = seen < np.median(seen)
+        return split(own, direction, fitted(own[low], share * 2), fitted(own[~low], share * 2))
+
+    return fitted(sample, share)
 
 
 def leaves(tree: Split | None, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -124,7 +144,7 @@ def near_vectors(table: DataFrame, least: float = 0.93, id_col: str = "vec_id",
     sound = F.coalesce(sound, F.lit(False))
     nodes = stored(rows.where(sound).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
                    f"{folder}/nodes")
-    by_leaf = stored(_indexed(nodes), f"{folder}/leaves")
+    by_leaf = stored(_indexed(nodes, least), f"{folder}/leaves")
     links = _sorted(deal_buckets(by_leaf, BUCKET_VECTORS)).mapInArrow(_links(least), "a long, b long")
     components = connected_components(links, folder)
     grouped = nodes.join(components, nodes.id == components.node, "left") \
@@ -144,14 +164,14 @@ def _sorted(dealt: DataFrame) -> DataFrame:
     return dealt.repartition("bucket").sortWithinPartitions("bucket")
 
 
-def _indexed(nodes: DataFrame) -> DataFrame:
+def _indexed(nodes: DataFrame, least: float) -> DataFrame:
     """``(bucket, id, vector)``: each vector under the leaves it reaches, apart by label and length."""
     sizes = {r.size: r["count"] for r in nodes.groupBy(F.size("vector").alias("size")).count().collect()}
     forest = {}
     for size, count in sizes.items():
         sample = nodes.where(F.size("vector") == size).orderBy(F.xxhash64("id")).limit(FIT_VECTORS).select("vector").toArrow()
         sample = unit_rows(sample.column(0).combine_chunks())
-        forest[size] = [grow(sample, LEAF_VECTORS / count, np.random.default_rng(tree)) for tree in range(TREES)]
+        forest[size] = [grow(sample, LEAF_VECTORS / count, np.random.default_rng(tree), least) for tree in range(TREES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

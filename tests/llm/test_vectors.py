@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from landfall.llm import vectors
 
@@ -37,17 +38,30 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
-def test_forest_finds_pairs_at_the_limit():
-    """Pairs at the least cosine are the hardest to keep in one leaf."""
+@pytest.mark.parametrize("shared", [0, 0.5, 0.8])
+@pytest.mark.parametrize("levels", [6, 10])
+def test_forest_finds_pairs_at_the_limit(shared, levels):
+    """Pairs at the least cosine are the hardest to keep in one leaf, more so where all vectors share a direction."""
     rng = np.random.default_rng(4)
     a, b = rng.standard_normal((2, 20_000, 64))
+    a = np.sqrt(1 - shared) * a / np.linalg.norm(a, axis=1, keepdims=True) + np.sqrt(shared) * np.eye(64)[0]
     a /= np.linalg.norm(a, axis=1, keepdims=True)
     b -= (a * b).sum(1, keepdims=True) * a
     pair = 0.935 * a + np.sqrt(1 - 0.935**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
     met = np.zeros(len(a), dtype=bool)
     for seed in range(vectors.TREES):
-        tree = vectors.grow(a[:10_000], vectors.LEAF_VECTORS / len(a), np.random.default_rng(seed))
+        tree = vectors.grow(a[:10_000], 2.0**-levels, np.random.default_rng(seed))
         other = {leaf: set(rows.tolist()) for leaf, rows in vectors.leaves(tree, pair)}
         for leaf, rows in vectors.leaves(tree, a):
             met[[r for r in rows.tolist() if r in other.get(leaf, ())]] = True
     assert met.mean() > 0.95
+
+
+def test_leaves_stay_small_beyond_the_sample():
+    rng = np.random.default_rng(5)
+    sample, table = rng.standard_normal((1_000, 64)), rng.standard_normal((40_000, 64))
+    for vectors_of in (sample, table):
+        vectors_of /= np.linalg.norm(vectors_of, axis=1, keepdims=True)
+    sizes = [max(len(rows) for _, rows in vectors.leaves(vectors.grow(sample, 2.0**-levels, np.random.default_rng(1)), table))
+             for levels in (4, 7, 10)]
+    assert sizes[0] > 3 * sizes[1] > 9 * sizes[2]
