@@ -47,12 +47,28 @@ NOTICE = r"(?i)\b(licen[cs]e[ds]?|copyright|rights reserved|spdx|permission is h
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 #: The least cosine at which a notice names a template's licence.
 LEAST_COSINE = 0.5
-#: Terms of a notice line beyond this length are not a notice but a text that mentions one.
-NOTICE_TERMS = 60
+#: Longer notices are compared in overlapping windows of so many terms, near the shortest and longest wordings.
+WINDOW_TERMS = (12, 32)
+#: The tag that names a licence by its short identifier.
+TAG = r"spdx-license-identifier:\s*([\p{L}\p{N}.+-]+?)(?:-only|-or-later)?(?![\p{L}\p{N}.+-])"
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?=\s|$)"), lambda t: t != "")
+    """The words of a notice; a licence tag is one term, so that no two tags are alike."""
+    text = F.lower(text)
+    tags = F.transform(F.regexp_extract_all(text, F.lit(TAG), F.lit(1)), lambda name: F.concat(F.lit("tag:"), name))
+    return F.concat(tags, F.filter(F.split(F.regexp_replace(text, TAG, " "), r"[^\p{L}\p{N}.]+|\.(?=\s|$)"), lambda t: t != ""))
+
+
+def _windows(terms: Column) -> Column:
+    """A notice's terms whole if they are few, and in overlapping windows."""
+    def cut(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - size // 2, F.lit(1)), F.lit(size // 4))
+        return F.when(F.size(terms) > size, F.transform(starts, lambda start: F.slice(terms, start, size)))
+
+    none = F.array().cast("array<array<string>>")
+    whole = F.when((F.size(terms) > 0) & (F.size(terms) <= WINDOW_TERMS[-1]), F.array(terms))
+    return F.concat(*[F.coalesce(part, none) for part in (whole, *map(cut, WINDOW_TERMS))])
 
 
 def _folder(path: Column) -> Column:
@@ -75,15 +91,16 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] | None = Non
     whole = F.col("path").rlike(LICENCE_FILE)
     notices = files.select("path", F.explode(F.concat(
         F.when(whole, F.array("text")).otherwise(F.array().cast("array<string>")),
-        F.filter(F.split("text", r"\R"), lambda line: line.rlike(NOTICE)))).alias("line"), whole.alias("whole")) \
-        .select("path", F.array_sort(_terms(F.col("line"))).alias("terms"), "whole") \
-        .where((F.size("terms") > 0) & (F.col("whole") | (F.size("terms") <= NOTICE_TERMS))) \
+        F.filter(F.split("text", r"\R"), lambda line: line.rlike(NOTICE)))).alias("line")) \
+        .select("path", _terms(F.col("line")).alias("terms")) \
+        .select("path", F.explode(_windows(F.col("terms"))).alias("terms")).select("path", F.array_sort("terms").alias("terms")) \
         .select("path", F.sha2(F.concat_ws(" ", "terms"), 256).alias("notice"), "terms")
     folder = work_folder(spark, "licences")
     notices = stored(notices, f"{folder}/notices")
     # Files repeat a few notices; each distinct one is compared once, with its count of files kept for the weights.
     distinct = notices.groupBy("notice").agg(F.count("*").alias("files"), F.any_value("terms").alias("terms"))
-    notices_of = [(name, notice) for name, wordings in (templates or TEMPLATES).items() for notice in wordings]
+    notices_of = [(name, notice) for name, wordings in (templates or TEMPLATES).items()
+                  for notice in [*wordings, f"SPDX-License-Identifier: {name}"]]
     asked = spark.createDataFrame(notices_of, "licence string, template string") \
         .select("licence", "template", F.explode(_terms(F.col("template"))).alias("term")).groupBy("licence", "template", "term") \
         .agg(F.count("*").alias("tf"))

@@ -36,3 +36,21 @@ def test_each_licence_is_told_from_its_relatives(spark):
     files = [("LICENSE", "Released under the MIT License."), *((f"src/{i}.txt", f"text\n{w}\nmore") for i, w in enumerate(wordings))]
     found = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert {w: found[f"src/{i}.txt"] for i, w in enumerate(wordings)} == wordings
+
+
+def test_long_notices_and_tags(spark):
+    # The opening words of well-known licence texts, as files carry them.
+    mit = ("MIT License\n\nCopyright (c) 2021 A. Person\n\nPermission is hereby granted, free of charge, to any person obtaining a copy "
+           "of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+           "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+           "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+           "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.")
+    files = [("m/LICENSE", mit, "MIT"), ("line.c", "/* " + " ".join(mit.split()[8:]) + " */", "MIT"),
+             ("other.c", "// SPDX-License-Identifier: WTFPL", None),
+             ("a/LICENSE", "Copyright 2020 A. Person\n\nLicensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+              "file except in compliance with the License.\nYou may obtain a copy of the License at the usual place", "Apache-2.0"),
+             ("g/COPYING", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n" + "Everyone may copy this document. " * 40, "GPL-3.0")]
+    files += [(f"tag{i}.c", f"# SPDX-License-Identifier: {name}\ncode", name) for i, name in enumerate(TEMPLATES)]
+    files += [("later.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0")]
+    table = spark.createDataFrame(files, "path string, text string, expected string")
+    assert {r.path: r.licence for r in scan_licences(table).collect()} == {path: name for path, _, name in files}
