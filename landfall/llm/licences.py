@@ -52,6 +52,9 @@ WINDOW_TERMS = (12, 32)
 #: The tag that names a licence by its short identifier.
 TAG = r"spdx-license-identifier:\s*([\p{L}\p{N}.+-]+?)(?:-only|-or-later)?(?![\p{L}\p{N}.+-])"
 
+#: A window without any of these words is no part of a notice.
+KEY_WORDS = r"\b(granted|licen[cs]e[ds]?|copyright|rights|permission|redistribution|tag:)"
+
 
 def _terms(text: Column) -> Column:
     """The words of a notice; a licence tag is one term, so that no two tags are alike."""
@@ -68,7 +71,8 @@ def _windows(terms: Column) -> Column:
 
     none = F.array().cast("array<array<string>>")
     whole = F.when((F.size(terms) > 0) & (F.size(terms) <= WINDOW_TERMS[-1]), F.array(terms))
-    return F.concat(*[F.coalesce(part, none) for part in (whole, *map(cut, WINDOW_TERMS))])
+    windows = F.concat(*[F.coalesce(part, none) for part in (whole, *map(cut, WINDOW_TERMS))])
+    return F.filter(windows, lambda window: F.concat_ws(" ", window).rlike(KEY_WORDS))
 
 
 def _folder(path: Column) -> Column:
