@@ -387,3 +387,24 @@ SELECT t.path AS source_uri, t.target_uri, t.size_bytes AS source_bytes, a.size_
        t.size_bytes = a.size_bytes AS same_size
 FROM t JOIN archived_files a ON a.path = t.target_uri
 """
+
+
+def late_file_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Landing files per UTC day of arrival, with how many seconds before it they were written.
+
+    Old files on a day with many arrivals are late drops; a day without young ones
+    points to a stalled load.  The median is exact.
+    """
+    arrived = F.unix_micros("created_at")
+    ages = table(spark, tables, "landing_files").select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.floor(arrived / 86_400_000_000).cast("int")).alias("arrival_date"),
+        ((arrived - F.unix_micros("file_mtime")) / 1e6).alias("age"))
+    return ages.groupBy("arrival_date").agg(F.count("*").alias("files"), F.min("age").alias("min_age"),
+                                            F.median("age").alias("median_age"), F.max("age").alias("max_age"))
+
+
+LATE_FILE_REPORT_SQL = """
+SELECT CAST(created_at AS DATE) AS arrival_date, count(*) AS files, min(age) AS min_age, median(age) AS median_age, max(age) AS max_age
+FROM (SELECT created_at, (epoch_us(created_at) - epoch_us(file_mtime)) / 1e6 AS age FROM landing_files)
+GROUP BY 1
+"""

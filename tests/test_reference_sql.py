@@ -15,6 +15,7 @@ CASES = {
     "archive_resume_plan": (jobs.archive_resume_plan, jobs.ARCHIVE_RESUME_PLAN_SQL),
     "message_redeliveries": (jobs.message_redeliveries, jobs.MESSAGE_REDELIVERIES_SQL),
     "sales_csv_rejects": (jobs.sales_csv_rejects, jobs.SALES_CSV_REJECTS_SQL),
+    "late_file_report": (jobs.late_file_report, jobs.LATE_FILE_REPORT_SQL),
     "word_count": (jobs.word_counts, jobs.WORD_COUNT_SQL),
 }
 
