@@ -91,18 +91,22 @@ class WordEncoder:
         return b"".join(map(self.led.__getitem__, LED_WORD.findall(text)))
 
     def _after_space(self, word: str) -> bytes:
+        led = " " + word
+        if plain := PLAIN_WORD.fullmatch(led):
+            return self._plain(*plain.groups())
         if _is_loose(word):
             raise LooseSpace
-        word = " " + word
-        return self._word(word) if PLAIN_WORD.fullmatch(word) else self._led_words(word)
+        return self._led_words(led)
 
     def _word(self, word: str) -> bytes:
         if plain := PLAIN_WORD.fullmatch(word):
-            letters, mark = plain.groups()
-            ids = self.read[letters.translate(self.as_read)]
-            return ids + self.read[mark.translate(self.as_read)] if mark else ids
+            return self._plain(*plain.groups())
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
+    def _plain(self, letters: str, mark: str) -> bytes:
+        ids = self.read[letters.translate(self.as_read)]
+        return ids + self.read[mark.translate(self.as_read)] if mark else ids
+
     def _model_ids(self, text: str) -> bytes:
         return b"".join([self.packed[token.id] for token in self.model.tokenize(text)])
 
