@@ -15,13 +15,16 @@ does not accumulate them):
 
 Batch and streaming writers can therefore share one table, and readers see the
 rows of both.  Only one job at a time may reload a table.  Read it with
-:func:`read_table`, which leaves out hidden loads and ``load_id``.
+:func:`read_table`, which leaves out hidden loads and ``load_id``, and see
+:func:`table_history` for the loads that brought its rows.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ LOAD_ID = "load_id"
 _HIDDEN = "hidden_load."
 # Table property, completed by a load id, of a table that a move has brought rows to.
 _MOVED = "moved_load."
+# Table property, completed by a load id, with the time (microseconds) at which readers first saw a reload or move.
+_SHOWN = "shown_load."
 
 # Columns of the order table, all strings.
 ORDER_TABLE_SCHEMA = [(c, "string") for c in
@@ -126,15 +131,23 @@ def _unset_properties(spark: SparkSession, table: str, *keys: str) -> None:
         spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({names})")
 
 
+def _shown_now(load_id: str) -> dict[str, str]:
+    return {_SHOWN + load_id: str(time.time_ns() // 1000)}
+
+
 def _set_hidden(spark: SparkSession, table: str, hidden: dict[str, bool]) -> None:
     """Hide or show loads, all in one change of the table's properties."""
-    _set_properties(spark, table, {_HIDDEN + x: str(h).lower() for x, h in hidden.items()})
+    values = {_HIDDEN + x: str(h).lower() for x, h in hidden.items()}
+    for load_id in (x for x, h in hidden.items() if not h):
+        values |= _shown_now(load_id)
+    _set_properties(spark, table, values)
 
 
 def _discard(spark: SparkSession, table: str, load_ids: list[str], shown: str | None = None) -> None:
     """Drop hidden loads, then the properties that tell of them and of ``shown``."""
     drop_load(spark, table, *load_ids)
-    _unset_properties(spark, table, *[_HIDDEN + x for x in [*load_ids, *([shown] if shown else [])]])
+    _unset_properties(spark, table, *[_HIDDEN + x for x in [*load_ids, *([shown] if shown else [])]],
+                      *[_SHOWN + x for x in load_ids])
 
 
 def _write_instead(df: DataFrame, table: str, load_id: str, replaced: list[str] | None) -> bool:
@@ -189,7 +202,7 @@ def move_rows(rows: DataFrame, table: str, kept: DataFrame, source: str, taken:
     if not set(taken) <= set(loads(spark, source)):
         settle_moves(spark, table, source)
         raise RuntimeError(f"another job has changed {source} meanwhile; nothing was moved")
-    _set_properties(spark, table, {_HIDDEN + load_id: "false", _MOVED + load_id: "true"})
+    _set_properties(spark, table, {_HIDDEN + load_id: "false", _MOVED + load_id: "true"} | _shown_now(load_id))
     settle_moves(spark, table, source)
 
 
@@ -245,10 +258,15 @@ def batch_load_id(batch: DataFrame, batch_id: int, fallback_prefix: str) -> str:
     return f"{prefix}-{batch_id}"
 
 
-# Loads that may be merged: stream batches, batch loads and moved rows.  Merged loads stay as
-# they are, so a row is rewritten once, and other loads (an archive log's per-batch
-# records) keep their identity.
+# Loads that may be merged: stream batches, batch loads and moved rows.  Other loads (an
+# archive log's per-batch records) keep their identity unless a caller names their kind.
 _MERGEABLE = ("stream-", "batch-", "moved-")
+# Merged loads of one size are merged again once there are so many, so a row is
+# rewritten a few times at most, however long a stream runs.
+MERGED_TO_MERGE = 10
+
+# What is kept of each load that has been merged.
+_HISTORY_SCHEMA = [("source_load", "string"), ("row_count", "bigint"), ("committed_at", "timestamp")]
 
 
 def _stream_batch(load_id: str) -> tuple[str, int] | None:
@@ -267,18 +285,71 @@ def settled_loads(load_ids: list[str]) -> list[str]:
     return [x for x, batch in batches.items() if not (batch and batch[1] == newest[batch[0]])]
 
 
-def compact_loads(spark: SparkSession, table: str) -> str | None:
-    """Merge the table's settled loads into one, keeping the row bag unchanged.
+def _merged_history(table: str) -> str:
+    """Table that keeps, under each merged load's id, the history of the loads it was made from."""
+    return table + "_merged_loads"
+
+
+def _history(spark: SparkSession, table: str, load_ids: list[str]) -> DataFrame:
+    """``source_load, row_count, committed_at`` of these loads, or of those that they were merged from."""
+    records = _merged_history(table)
+    recorded = loads(spark, records) if spark.catalog.tableExists(records) else []
+    merged = sorted(set(recorded).intersection(load_ids))
+    # Counting rows without reading a column takes the files' footers only.
+    history = current_table(spark, table).where(F.col(LOAD_ID).isin(sorted(set(load_ids).difference(merged)))) \
+        .groupBy(F.col(LOAD_ID).alias("source_load")).agg(
+            F.count("*").alias("row_count"), F.max("_metadata.file_modification_time").alias("committed_at"))
+    shown = _properties(spark, table, _SHOWN)
+    if shown:
+        times = spark.createDataFrame(pa.table({"source_load": list(shown), "shown": [int(t) for t in shown.values()]}))
+        history = history.join(times, "source_load", "left").select(
+            "source_load", "row_count", F.coalesce(F.timestamp_micros("shown"), "committed_at").alias("committed_at"))
+    if merged:
+        history = history.unionByName(
+            current_table(spark, records).where(F.col(LOAD_ID).isin(merged)).drop(LOAD_ID))
+    return history
+
+
+def table_history(spark: SparkSession, table: str) -> DataFrame:
+    """The loads whose rows the table holds: ``load_id, writer, row_count, committed_at``.
+
+    ``writer`` is the kind of load: 'batch', 'stream' or 'moved'.  A load counts
+    from when readers saw its rows: a micro-batch from when its files were
+    written (again, if it was replayed), a reload from the change that showed it.
+    Merging loads changes nothing here.  Loads without rows are left out.
+    """
+    writer = F.substring_index("source_load", "-", 1)
+    return _history(spark, table, loads(spark, table)).select(
+        F.col("source_load").alias(LOAD_ID), writer.alias("writer"), "row_count", "committed_at")
+
+
+def _merge(spark: SparkSession, table: str, load_ids: list[str], level: int) -> str | None:
+    """Put one load in the place of several.  Its history is written first and counts once the load is there."""
+    merged, records = new_load_id(f"compacted-{level}"), _merged_history(table)
+    ensure_table(spark, records, _HISTORY_SCHEMA)
+    write_load(_history(spark, table, load_ids), records, merged, fresh=True)
+    rows = current_table(spark, table).where(F.col(LOAD_ID).isin(load_ids))
+    done = _write_instead(rows, table, merged, load_ids)
+    # The history of merged loads that are gone, or that a stopped run never showed, goes too.
+    drop_load(spark, records, *set(loads(spark, records)).difference(loads(spark, table)))
+    return merged if done else None
+
+
+def compact_loads(spark: SparkSession, table: str, kinds: tuple[str, ...] = _MERGEABLE) -> str | None:
+    """Merge the table's settled loads into one, keeping the row bag and :func:`table_history` unchanged.
 
     Every micro-batch adds a partition, so a long-running stream leaves many
-    small ones.  This rewrites all loads not merged before, except each stream's
-    newest batch (which a restart may still replay), as a single new load that
-    takes their place at once; loads written meanwhile are untouched.  Returns
-    the new load id, or None when there was nothing to merge.
+    small ones.  This rewrites all loads of these ``kinds`` (prefixes of load
+    ids) not merged before, except each stream's newest batch (which a restart
+    may still replay), as a single new load that takes their place at once;
+    loads written meanwhile are untouched.  Ten merged loads of one size become
+    one of the next.  Returns the new load id, or None when there was nothing to
+    merge.  Only one job at a time may merge a table's loads.
     """
-    settled = settled_loads([x for x in loads(spark, table) if x.startswith(_MERGEABLE)])
-    if len(settled) < 2:
-        return None
-    merged = new_load_id("compacted")
-    rows = current_table(spark, table).where(F.col(LOAD_ID).isin(settled))
-    return merged if _write_instead(rows, table, merged, settled) else None
+    settled = settled_loads([x for x in loads(spark, table) if x.startswith(kinds)])
+    merged = _merge(spark, table, settled, 1) if len(settled) > 1 else None
+    level = 1
+    while len(alike := [x for x in loads(spark, table) if x.startswith(f"compacted-{level}-")]) >= MERGED_TO_MERGE:
+        level += 1
+        merged = _merge(spark, table, alike, level) or merged
+    return merged

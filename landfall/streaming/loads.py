@@ -17,7 +17,7 @@ from __future__ import annotations
 import threading
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -27,7 +27,7 @@ from landfall.operators.dead_letter import (
 from landfall.operators.schemas import SchemaColumn, read_schema_file
 from landfall.sinks.tables import (
     DEAD_LETTER_SCHEMA, LOAD_ID, ORDER_TABLE_SCHEMA, batch_load_id, compact_loads, current_table,
-    drop_load, ensure_table, loads, stream_load_prefix, write_load)
+    drop_load, ensure_table, loads, read_table, stream_load_prefix, write_load)
 from landfall.sources.files import MAX_FILES_PER_TRIGGER, list_glob, scan_manifest, stream_files
 from landfall.sources.messages import stream_binary_messages
 
@@ -37,6 +37,12 @@ LOAD_TRIGGER = "5 seconds"
 # Micro-batches after which their small loads are merged.
 BATCHES_TO_MERGE = 1000
 
+# Archived micro-batches after which their records are merged.
+ARCHIVES_TO_MERGE = 100
+
+# Columns of a table of stream totals, which has one row for each micro-batch.
+TOTALS_SCHEMA = [("records", "bigint"), ("bytes", "bigint")]
+
 # Columns of the pending-archive and archive-log tables of a watched folder.
 PENDING_SCHEMA = [("source_uri", "string"), ("batch_id", "bigint")]
 ARCHIVE_LOG_SCHEMA = [("source_uri", "string"), ("target_uri", "string"), ("status", "string")]
@@ -52,21 +58,32 @@ def _start(stream: DataFrame, sink, checkpoint: str, trigger: str, available_now
 
 
 def append_stream(rows: DataFrame, table: str, columns: list[tuple[str, str]], checkpoint: str,
-                  trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+                  trigger: str | None = None, available_now: bool = False,
+                  totals_table: str | None = None) -> StreamingQuery:
     """Append a stream's rows to a table, creating it if missing; each batch lands once.
 
     ``trigger=None`` runs micro-batches back to back as data arrives; a
     processing-time trigger such as ``'5 seconds'`` gathers rows into one bulk
-    load per interval.  The table's rows do not depend on the interval.
+    load per interval.  The table's rows do not depend on the interval.  With
+    ``totals_table``, the number and bytes of each batch's ``line`` values are
+    stored there; see :func:`stream_totals`.
     """
     spark = rows.sparkSession
     ensure_table(spark, table, columns)
+    if totals_table:
+        ensure_table(spark, totals_table, TOTALS_SCHEMA)
     prefix = stream_load_prefix(checkpoint)
     names = [c for c, _ in columns]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_load(batch.select(*names), table, batch_load_id(batch, batch_id, prefix))
-        _merge_settled(batch.sparkSession, batch_id, table)
+        load = batch_load_id(batch, batch_id, prefix)
+        if totals_table:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        write_load(batch.select(*names), table, load)
+        if totals_table:
+            write_load(batch.agg(*line_totals()), totals_table, load)
+            batch.unpersist()
+        _merge_settled(batch.sparkSession, batch_id, table, *([totals_table] if totals_table else []))
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
@@ -83,24 +100,41 @@ def _merge_settled(spark: SparkSession, batch_id: int, *tables: str) -> None:
             compact_loads(spark, table)
 
 
-def _message_sink(table: str, dead_letter_table: str, prefix: str):
+def _message_sink(table: str, dead_letter_table: str, prefix: str, totals_table: str | None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         load = batch_load_id(batch, batch_id, prefix)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_load(loaded_rows(batch), table, load)
             write_load(dead_letter_rows(batch), dead_letter_table, load)
+            if totals_table:
+                write_load(batch.agg(*line_totals()), totals_table, load)
         finally:
             batch.unpersist()
-        _merge_settled(batch.sparkSession, batch_id, table, dead_letter_table)
+        _merge_settled(batch.sparkSession, batch_id, table, dead_letter_table, *([totals_table] if totals_table else []))
     return sink
 
 
+def line_totals() -> list[Column]:
+    """``records`` and ``bytes`` of the record lines."""
+    line = F.col("line")
+    return [F.count(line).alias("records"),
+            F.coalesce(F.sum(F.octet_length(line)), F.lit(0)).cast("long").alias("bytes")]
+
+
+def stream_totals(spark: SparkSession, totals_table: str) -> DataFrame:
+    """Records and bytes of all micro-batches of the streams that store their totals in this table.
+
+    A batch's totals are counted from its rows and stored under its load id, so
+    restarts lose none of them and a replayed batch counts once.
+    """
+    return read_table(spark, totals_table).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name, _ in TOTALS_SCHEMA])
+
+
 def observed_outcomes(outcomes: DataFrame, name: str) -> DataFrame:
     """Report ``records`` and ``bytes`` of the record lines in every micro-batch."""
-    line = F.col("line")
-    return outcomes.observe(name, F.count(line).alias("records"),
-                            F.coalesce(F.sum(F.octet_length(line)), F.lit(0)).cast("long").alias("bytes"))
+    return outcomes.observe(name, *line_totals())
 
 
 def order_messages_to_table(spark: SparkSession, subscription: str | DataFrame, table: str,
@@ -109,13 +143,15 @@ def order_messages_to_table(spark: SparkSession, subscription: str | DataFrame,
                             schema: list[SchemaColumn] | str | None = None,
                             max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                             available_now: bool = False,
-                            metrics_name: str = "order_records") -> StreamingQuery:
+                            metrics_name: str = "order_records",
+                            totals_table: str | None = None) -> StreamingQuery:
     """Stream order messages into the order table every 5 seconds, with dead letters.
 
     ``decode=True`` is the compressed-message load (payloads decoded by their
     first byte and conformed to ``schema``, read once by the caller at start);
     ``decode=False`` the text-message load (payloads read as UTF-8, six string
-    columns).  Rows and bytes per batch are reported as observed metrics.
+    columns).  Rows and bytes per batch are reported as observed metrics, and
+    stored in ``totals_table`` if one is named (see :func:`stream_totals`).
     ``schema`` may be a schema file's path, read here once before the query
     starts, so an unreadable file stops the job before any row is written.
     ``subscription`` is a drop folder of captured deliveries, or a streaming
@@ -126,10 +162,12 @@ def order_messages_to_table(spark: SparkSession, subscription: str | DataFrame,
     columns = [(c.name, c.data_type) for c in schema] if schema else ORDER_TABLE_SCHEMA
     ensure_table(spark, table, columns)
     ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
+    if totals_table:
+        ensure_table(spark, totals_table, TOTALS_SCHEMA)
     messages = (subscription if isinstance(subscription, DataFrame)
                 else stream_binary_messages(spark, subscription, max_files_per_trigger))
     outcomes = observed_outcomes(message_outcomes(messages, decode=decode, schema=schema), metrics_name)
-    sink = _message_sink(table, dead_letter_table, stream_load_prefix(checkpoint))
+    sink = _message_sink(table, dead_letter_table, stream_load_prefix(checkpoint), totals_table)
     return _start(outcomes, sink, checkpoint, LOAD_TRIGGER, available_now)
 
 
@@ -149,11 +187,14 @@ def archive_pending(spark: SparkSession, root: str, pending_table: str, archive_
     The files of batch *k* are archived together and logged as load
     ``archive-k`` in the same job, so a failure leaves no record and the next
     call moves that batch's files again (moves are idempotent).  Files that had
-    to stay in the folder stay in the pending table too, as load ``kept-k``, so
-    no later batch takes them for new ones.
+    to stay in the folder stay in the pending table too, as load ``kept-k``.
+
+    A batch's record is looked up only while its files are pending, so the
+    records of settled batches are merged, and neither table's loads grow in
+    number with the batches.
     """
     done = _archived_batches(spark, archive_log)
-    pending = current_table(spark, pending_table).where(~F.col(LOAD_ID).startswith("kept-"))
+    pending = current_table(spark, pending_table).where(F.col(LOAD_ID).startswith("stream-"))
     if before_batch is not None:
         pending = pending.where(F.col("batch_id") < before_batch)
     for k, load in sorted(tuple(r) for r in pending.select("batch_id", LOAD_ID).distinct().collect()):
@@ -164,6 +205,9 @@ def archive_pending(spark: SparkSession, root: str, pending_table: str, archive_
         stayed = current_table(spark, archive_log).where((F.col(LOAD_ID) == log) & (F.col("status") != MOVED))
         write_load(stayed.select("source_uri", F.lit(k).cast("long").alias("batch_id")), pending_table, f"kept-{k}")
         drop_load(spark, pending_table, load)
+    for table, kind in ((archive_log, "archive-"), (pending_table, "kept-")):
+        if sum(x.startswith(kind) for x in loads(spark, table)) >= ARCHIVES_TO_MERGE:
+            compact_loads(spark, table, (kind,))
 
 
 def _archived_batches(spark: SparkSession, archive_log: str) -> set[int]:
