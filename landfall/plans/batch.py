@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from landfall.functions.rows import keep_rows
 from landfall.operators.archive import archive_files
 from landfall.operators.dead_letter import (
-    dead_letter_rows, fail_on_error, file_dead_letter_rows, file_line_outcomes, letter_outcomes, letters_kept,
+    CONFORM, dead_letter_rows, fail_on_error, file_dead_letter_rows, file_line_outcomes, letter_outcomes, letters_kept,
     loaded_rows, message_outcomes)
 from landfall.operators.messages import first_deliveries
 from landfall.operators.orders import TABLE_COLUMNS
@@ -241,6 +241,39 @@ def dead_letter_reload(spark: SparkSession, table: str, dead_letter_table: str,
     return read_table(spark, table)
 
 
+def dead_letter_replay(spark: SparkSession, dead_letter_table: str, schema: list[SchemaColumn] | None = None,
+                       decode: bool = True) -> DataFrame:
+    """Try the dead letters again and tell which would load by now; no table changes.
+
+    Each letter is handled as a message of the load that rejected it.  One row
+    per letter: ``payloadBytes`` and ``attributes`` as they are, ``loads`` if it has
+    record lines and all of them pass, else ``error``, the first reason.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    letters = current_table(spark, dead_letter_table).select(place, "payloadBytes", "attributes")
+    outcomes = message_outcomes(letters.select("place", F.col("payloadBytes").alias("payload")), decode, schema,
+                                carry=("place",))
+    reason = F.min(F.when(F.col("stage").isNotNull(), F.struct("pos", "error")))["error"]
+    tried = outcomes.groupBy("place").agg(F.count("*").alias("lines"), reason.alias("reason"))
+    error = F.when(F.col("lines").isNull(), F.lit("payload: no record line")).otherwise(F.col("reason"))
+    return letters.join(tried, "place", "left").select(
+        "payloadBytes", "attributes", error.isNull().alias("loads"), error.alias("error"))
+
+
+def conform_messages(messages: DataFrame, schema: list[SchemaColumn], dead_letter_table: str) -> DataFrame:
+    """The parsed records of captured deliveries in the columns of a schema file.
+
+    Records that do not fit the file go to the dead-letter table.  Payloads and
+    lines that are no records are left to the load that reports them.  The
+    returned rows are read from persisted outcomes, so nothing is decoded twice.
+    """
+    ensure_table(messages.sparkSession, dead_letter_table, DEAD_LETTER_SCHEMA)
+    outcomes = message_outcomes(messages, schema=schema).persist(StorageLevel.MEMORY_AND_DISK)
+    write_load(dead_letter_rows(keep_rows(outcomes, F.col("stage") == CONFORM)), dead_letter_table, new_load_id(),
+               fresh=True)
+    return loaded_rows(outcomes)
+
+
 def order_table_deduplicated(spark: SparkSession, glob: str, messages: DataFrame, table: str,
                              dead_letter_table: str) -> DataFrame:
     """Rebuild the order table from files and messages, counting each only once.

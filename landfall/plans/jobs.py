@@ -172,13 +172,6 @@ def parsed_records(spark: SparkSession, tables: str) -> DataFrame:
     return keep_rows(parse_orders_strict(spark, tables), F.col("error").isNull())
 
 
-def conform_runtime_schema(spark: SparkSession, tables: str, schema_id: int = 6) -> DataFrame:
-    """Parsed records conformed to a schema file read at start."""
-    schema = parse_schema_file(schema_text(spark, tables, schema_id))
-    conformed = schemas.conform_runtime_schema(parsed_records(spark, tables), schema)
-    return keep_rows(conformed, F.col("conform_error").isNull()).select("record.*")
-
-
 def runtime_schema_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Declared columns of every schema file, or why a file cannot be read."""
     return schemas.runtime_schema_catalog(table(spark, tables, "runtime_schemas"))

@@ -71,7 +71,7 @@ def _matching_files(glob: str) -> list[tuple[int, str, int]]:
     for pattern in _alternatives(inner):
         fixed = posixpath.dirname(re.split(r"[*?\[]", pattern)[0])
         folder = pafs.FileSelector(fixed, allow_not_found=True, recursive="/" in pattern[len(fixed) + 1:])
-        is_match = re.compile(globs.translate(pattern, include_hidden=True)).match
+        is_match = re.compile(globs.translate(pattern, recursive=True, include_hidden=True)).match
         found |= {f.path: f for f in fs.get_file_info(folder) if f.type == pafs.FileType.File and is_match(f.path)}
     return sorted((f.mtime_ns or 0, store + f.path, f.size) for f in found.values())
 
@@ -79,7 +79,8 @@ def _matching_files(glob: str) -> list[tuple[int, str, int]]:
 def list_glob(spark: SparkSession, glob: str) -> list[tuple[str, int]]:
     """Files matching a glob, as ``(path, length)``.
 
-    ``*`` and ``?`` do not cross ``/``; ``[ab]`` and ``{a,b}`` are alternatives.
+    ``*`` and ``?`` do not cross ``/``, and ``**/`` stands for any folders or none;
+    ``[ab]`` and ``{a,b}`` are alternatives.
     Hidden names and empty files are listed like any other.  Raises
     ``FileNotFoundError`` when nothing matches.
     """
