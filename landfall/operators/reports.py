@@ -41,8 +41,7 @@ def _folded(text: str) -> str:
     return unicodedata.normalize("NFD", text)
 
 
-@F.pandas_udf("string")
-def _name_key(spellings: pd.Series) -> pd.Series:
+def _name_keys(spellings: pd.Series) -> pd.Series:
     return spellings.map(lambda text: _folded(text.strip(WHITE_SPACE)))
 
 
@@ -59,7 +58,7 @@ def order_category_spellings(orders: DataFrame) -> DataFrame:
     fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("spelling"))
                        for c in ("Category", "Sub_Category")])
     counts = orders.select(F.inline(fields)).where("spelling is not null").groupBy("field", "spelling").agg(
-        F.count("*").alias("rows")).withColumn("name", _name_key("spelling"))
+        F.count("*").alias("rows")).withColumn("name", F.pandas_udf(_name_keys, "string")("spelling"))
     most_rows_first = F.struct(-F.col("rows"), "spelling")
     names = counts.groupBy("field", "name").agg(
         F.count("*").alias("spellings"), F.min(most_rows_first)["spelling"].alias("usual")).where("spellings > 1")

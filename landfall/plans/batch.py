@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.rows import keep_rows
-from landfall.operators.archive import archive_files
+from landfall.operators.archive import archive_files, archive_plan
 from landfall.operators.dead_letter import (
     CONFORM, dead_letter_rows, fail_on_error, file_dead_letter_rows, file_line_outcomes, letter_outcomes, letters_kept,
     loaded_rows, message_outcomes)
@@ -298,6 +298,33 @@ def order_table_deduplicated(spark: SparkSession, glob: str, messages: DataFrame
     return read_table(spark, table)
 
 
+def order_table_rebuild(files: DataFrame, listing: DataFrame, root: str, table: str,
+                        dead_letter_table: str) -> DataFrame:
+    """Rebuild the order table from its files wherever an interrupted archive run has left them.
+
+    ``files`` names them by the ``path`` they landed at, and ``listing`` holds the
+    ``path, length`` of the objects that exist.  Each file is read once: where it
+    landed if it is still there, else under its archive name.  The table is
+    replaced in one commit, failing lines go to the dead-letter table, and no
+    object is touched.  Returns the ``path`` of the files that exist in neither
+    place, which give no rows.
+    """
+    spark = files.sparkSession
+    planned = archive_plan(files.select("path").distinct(), root).select("path", "target_uri")
+    archived = listing.select(F.col("path").alias("target_uri"), F.col("length").alias("archived_length"))
+    placed = planned.join(listing.select("path", "length"), "path", "left").join(archived, "target_uri", "left").select(
+        "path", F.when(F.col("length").isNotNull(), F.struct("path", "length"))
+        .when(F.col("archived_length").isNotNull(), F.struct(F.col("target_uri").alias("path"), F.col("archived_length").alias("length")))
+        .alias("place")).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = file_line_outcomes(scan_manifest(spark, placed.where("place IS NOT NULL").select("place.*"))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        load_file_lines(outcomes, table, dead_letter_table)
+    finally:
+        outcomes.unpersist()
+    return placed.where("place IS NULL").select("path")
+
+
 def sales_csv_to_text(spark: SparkSession, glob: str, out_dir: str, dead_letter_table: str,
                       on_error: str = "dead_letter") -> DataFrame:
     """Write ``product,total,detail`` text lines for every sales line of the matching files.
