@@ -30,10 +30,10 @@ BLOCK = 4_096
 SEGMENT = 4_000_000
 #: Contexts that a block remembers for each order.
 SLOTS = 1_024
-#: Version, ids, coded bytes, plain bytes and CRC-32 of the ids of a block.
-HEADER = "<BHIII"
+#: Version, ids, coded bytes and CRC-32 of the ids of a block.
+HEADER = "<BHII"
 HEADER_SIZE = struct.calcsize(HEADER)
-VERSION = 2
+VERSION = 3
 #: Likelihoods are whole numbers out of ``SCALE``.
 SCALE_BITS = 12
 SCALE = 1 << SCALE_BITS
@@ -53,8 +53,8 @@ class Coder:
 
     def __init__(self, blocks: int, data: np.ndarray | None = None):
         self.reading = data is not None
-        # A symbol settles one word at most, and an id takes two symbols at most.
-        self.data = data if self.reading else np.zeros((blocks, 2 * BLOCK + 1), dtype=np.int32)
+        # A symbol settles one word at most, and an id takes three symbols at most.
+        self.data = data if self.reading else np.zeros((blocks, 3 * BLOCK + 1), dtype=np.int32)
         self.place, self.width = np.zeros(blocks, dtype=np.int64), np.full(blocks, 1 << 32, dtype=np.int64)
         self.at = np.zeros(blocks, dtype=np.int64)
         if self.reading:
@@ -91,7 +91,7 @@ class Coder:
 
 
 class ByteShares:
-    """How likely each high byte is in each block, by those the block has had so far."""
+    """How likely each high byte, or each low byte, is in each block, by those the block has had so far."""
 
     def __init__(self, blocks: int, reading: bool):
         self.counts, self.reading, self.due = np.zeros(blocks * 256, dtype=np.int64), reading, 0
@@ -118,14 +118,10 @@ class ByteShares:
         return byte
 
 
-def code_blocks(coder: Coder, ids: np.ndarray, plain: np.ndarray, steps: int) -> np.ndarray:
-    """Code ``steps`` ids of every block; ``ids`` is filled when reading, and ``plain`` when writing.
-
-    ``plain`` takes the low bytes of ids that are not predicted, which are close
-    to evenly distributed.  Returns how many each block has.
-    """
+def code_blocks(coder: Coder, ids: np.ndarray, steps: int) -> None:
+    """Code ``steps`` ids of every block; ``ids`` is filled when reading."""
     blocks = len(ids)
-    every, shares = np.arange(blocks), ByteShares(blocks, coder.reading)
+    every, high, low = np.arange(blocks), ByteShares(blocks, coder.reading), ByteShares(blocks, coder.reading)
     # By order 2 and order 1: the id last seen in a slot, and above it how often in a row it was right.
     memory = np.zeros(2 * blocks * SLOTS, dtype=np.int64)
     own_slots = np.stack([every, every + blocks]) * SLOTS
@@ -135,11 +131,11 @@ def code_blocks(coder: Coder, ids: np.ndarray, plain: np.ndarray, steps: int) ->
     rate = np.array([[4], [5], [4], [5]])
     edges = np.zeros((4, blocks), dtype=np.int64)
     edges[3] = SCALE
-    past, plain_at = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
-    last = before = np.zeros(blocks, dtype=np.int64)
+    past = last = before = np.zeros(blocks, dtype=np.int64)
     by_step = np.ascontiguousarray(ids.T)
     for step in range(steps):
-        shares.renew(step)
+        high.renew(step)
+        low.renew(step)
         slots = own_slots + (np.stack([last * 40_503 + before * 30_011 >> 3, last]) & SLOTS - 1)
         known = memory[slots]
         guess, sure = known & 65_535, known >> 16
@@ -160,13 +156,12 @@ def code_blocks(coder: Coder, ids: np.ndarray, plain: np.ndarray, steps: int) ->
         coder.narrow(slice(None), edges[kind, every], edges[kind + 1, every])
         rows = np.nonzero(kind == 2)[0]
         if coder.reading:
-            now[rows] = shares.code(coder, rows, None) << 8 | plain[rows, plain_at[rows]]
+            now[rows] = high.code(coder, rows, None) << 8 | low.code(coder, rows, None)
             by_step[step] = now
         else:
             missed = now[rows]
-            shares.code(coder, rows, missed >> 8)
-            plain[rows, plain_at[rows]] = missed & 255
-        plain_at[rows] += 1
+            high.code(coder, rows, missed >> 8)
+            low.code(coder, rows, missed & 255)
         right = guess == now
         moved = (np.repeat(right, 2, axis=0) * 65_408 + 64 - told) >> rate
         moved[2:] *= differ & ~right[0]
@@ -175,7 +170,6 @@ def code_blocks(coder: Coder, ids: np.ndarray, plain: np.ndarray, steps: int) ->
         past = past * 2 % 16 + (kind < 2)
         last, before = now, last
     ids[:] = by_step.T
-    return plain_at
 
 
 def compress_ids(ids: np.ndarray) -> bytes:
@@ -186,44 +180,41 @@ def compress_ids(ids: np.ndarray) -> bytes:
     padded = np.zeros(blocks * BLOCK, dtype=np.uint16)
     padded[:len(ids)] = ids
     padded = padded.reshape(blocks, BLOCK)
-    coder, plain = Coder(blocks), np.zeros((blocks, BLOCK), dtype=np.uint8)
-    plain_size = code_blocks(coder, padded, plain, min(BLOCK, len(ids)))
+    coder = Coder(blocks)
+    code_blocks(coder, padded, min(BLOCK, len(ids)))
     coder.close()
     parts = []
     for k in range(blocks):
         own = ids[k * BLOCK:(k + 1) * BLOCK].astype("<u2").tobytes()
-        parts += [struct.pack(HEADER, VERSION, len(own) // 2, 2 * coder.at[k], plain_size[k], zlib.crc32(own)),
-                  coder.data[k, :coder.at[k]].astype("<u2").tobytes(), plain[k, :plain_size[k]].tobytes()]
+        parts += [struct.pack(HEADER, VERSION, len(own) // 2, 2 * coder.at[k], zlib.crc32(own)),
+                  coder.data[k, :coder.at[k]].astype("<u2").tobytes()]
     return b"".join(parts)
 
 
 def expand_ids(content: bytes) -> np.ndarray:
     """The ids of a run of blocks; raises :class:`BadBlock` where one is damaged."""
-    headers, coded, plain, at = [], [], [], 0
+    headers, coded, at = [], [], 0
     while at < len(content):
         if at + HEADER_SIZE > len(content):
             raise BadBlock("a block is cut off")
         header = struct.unpack_from(HEADER, content, at)
-        if header[0] != VERSION or header[1] > BLOCK or at + HEADER_SIZE + header[2] + header[3] > len(content):
+        if header[0] != VERSION or header[1] > BLOCK or at + HEADER_SIZE + header[2] > len(content):
             raise BadBlock(f"no block begins at byte {at}")
         at += HEADER_SIZE
         headers.append(header)
         coded.append(content[at:at + header[2]])
-        plain.append(content[at + header[2]:at + header[2] + header[3]])
-        at += header[2] + header[3]
+        at += header[2]
     if not headers:
         return np.zeros(0, dtype=np.uint16)
 
-    def table(rows: list[bytes], least: int) -> np.ndarray:
-        width = (max(least, *map(len, rows)) + 9) // 2 * 2
-        return np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), dtype=np.uint8).reshape(len(rows), width)
-
+    width = (max(map(len, coded)) + 17) // 2 * 2
+    data = np.frombuffer(b"".join(block.ljust(width, b"\0") for block in coded), dtype="<u2").reshape(len(coded), -1)
     ids = np.zeros((len(headers), BLOCK), dtype=np.uint16)
     try:
-        code_blocks(Coder(len(headers), table(coded, 8).view("<u2")), ids, table(plain, BLOCK), max(h[1] for h in headers))
+        code_blocks(Coder(len(headers), data), ids, max(h[1] for h in headers))
     except IndexError as wrong:
         raise BadBlock("a block reads beyond its end") from wrong
-    for k, (_, size, _, _, checksum) in enumerate(headers):
+    for k, (_, size, _, checksum) in enumerate(headers):
         if zlib.crc32(ids[k, :size].astype("<u2").tobytes()) != checksum:
             raise BadBlock(f"block {k} does not match its checksum")
     return np.concatenate([ids[k, :h[1]] for k, h in enumerate(headers)])
