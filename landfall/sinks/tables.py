@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -323,19 +324,21 @@ def table_history(spark: SparkSession, table: str) -> DataFrame:
         F.col("source_load").alias(LOAD_ID), writer.alias("writer"), "row_count", "committed_at")
 
 
-def _merge(spark: SparkSession, table: str, load_ids: list[str], level: int) -> str | None:
+def _merge(spark: SparkSession, table: str, load_ids: list[str], level: int,
+           combine: Callable[[DataFrame], DataFrame]) -> str | None:
     """Put one load in the place of several.  Its history is written first and counts once the load is there."""
     merged, records = new_load_id(f"compacted-{level}"), _merged_history(table)
     ensure_table(spark, records, _HISTORY_SCHEMA)
     write_load(_history(spark, table, load_ids), records, merged, fresh=True)
     rows = current_table(spark, table).where(F.col(LOAD_ID).isin(load_ids))
-    done = _write_instead(rows, table, merged, load_ids)
+    done = _write_instead(combine(rows.drop(LOAD_ID)), table, merged, load_ids)
     # The history of merged loads that are gone, or that a stopped run never showed, goes too.
     drop_load(spark, records, *set(loads(spark, records)).difference(loads(spark, table)))
     return merged if done else None
 
 
-def compact_loads(spark: SparkSession, table: str, kinds: tuple[str, ...] = _MERGEABLE) -> str | None:
+def compact_loads(spark: SparkSession, table: str, kinds: tuple[str, ...] = _MERGEABLE,
+                  combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str | None:
     """Merge the table's settled loads into one, keeping the row bag and :func:`table_history` unchanged.
 
     Every micro-batch adds a partition, so a long-running stream leaves many
@@ -343,13 +346,14 @@ def compact_loads(spark: SparkSession, table: str, kinds: tuple[str, ...] = _MER
     ids) not merged before, except each stream's newest batch (which a restart
     may still replay), as a single new load that takes their place at once;
     loads written meanwhile are untouched.  Ten merged loads of one size become
-    one of the next.  Returns the new load id, or None when there was nothing to
+    one of the next.  ``combine`` may reduce the rows that are merged, for example
+    add up partial sums.  Returns the new load id, or None when there was nothing to
     merge.  Only one job at a time may merge a table's loads.
     """
     settled = settled_loads([x for x in loads(spark, table) if x.startswith(kinds)])
-    merged = _merge(spark, table, settled, 1) if len(settled) > 1 else None
+    merged = _merge(spark, table, settled, 1, combine) if len(settled) > 1 else None
     level = 1
     while len(alike := [x for x in loads(spark, table) if x.startswith(f"compacted-{level}-")]) >= MERGED_TO_MERGE:
         level += 1
-        merged = _merge(spark, table, alike, level) or merged
+        merged = _merge(spark, table, alike, level, combine) or merged
     return merged

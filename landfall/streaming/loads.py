@@ -48,8 +48,9 @@ PENDING_SCHEMA = [("source_uri", "string"), ("batch_id", "bigint")]
 ARCHIVE_LOG_SCHEMA = [("source_uri", "string"), ("target_uri", "string"), ("status", "string")]
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, trigger: str, available_now: bool,
-           name: str | None = None) -> StreamingQuery:
+def start_stream(stream: DataFrame, sink, checkpoint: str, trigger: str, available_now: bool,
+                 name: str | None = None) -> StreamingQuery:
+    """Start a stream whose micro-batches ``sink`` writes, at intervals or until all that is there has been read."""
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -168,7 +169,7 @@ def order_messages_to_table(spark: SparkSession, subscription: str | DataFrame,
                 else stream_binary_messages(spark, subscription, max_files_per_trigger))
     outcomes = observed_outcomes(message_outcomes(messages, decode=decode, schema=schema), metrics_name)
     sink = _message_sink(table, dead_letter_table, stream_load_prefix(checkpoint), totals_table)
-    return _start(outcomes, sink, checkpoint, LOAD_TRIGGER, available_now)
+    return start_stream(outcomes, sink, checkpoint, LOAD_TRIGGER, available_now)
 
 
 def committed_batches(spark: SparkSession, checkpoint: str) -> int:
@@ -259,7 +260,7 @@ def _start_watch(spark: SparkSession, glob: str, sink, checkpoint: str, max_file
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
     files = stream_files(session, glob, f"{checkpoint}/new_files", None if available_now else max_files_per_trigger)
-    return _start(files, sink, checkpoint, FOLDER_POLL, available_now)
+    return start_stream(files, sink, checkpoint, FOLDER_POLL, available_now)
 
 
 def finish_folder_watch(spark: SparkSession, query: StreamingQuery, root: str, pending_table: str,
