@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.rows import keep_rows
+from landfall.functions.text import try_cast
 from landfall.operators.archive import MOVED
-from landfall.operators.dead_letter import file_dead_letter_rows, file_line_outcomes, loaded_rows
-from landfall.sinks.tables import LOAD_ID, current_table, ensure_table, loads, move_rows, read_table, settle_moves
+from landfall.operators.dead_letter import CONFORM, file_dead_letter_rows, file_line_outcomes, loaded_rows
+from landfall.operators.schemas import SchemaColumn, conform_runtime_schema
+from landfall.sinks.tables import (
+    DEAD_LETTER_SCHEMA, LOAD_ID, current_table, drop_load, ensure_table, loads, move_rows, read_table, retype_table,
+    settle_moves, write_load)
 from landfall.sources.files import scan_manifest
 
 WITHDRAWN_SCHEMA = [("path", "string")]
@@ -92,3 +98,49 @@ def without_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
         removed = counts.select(*rows.columns, less.alias("less"), "held").where("held > 0 AND less > 0") \
             .select(*rows.columns, F.explode(F.sequence(F.lit(1), "less"))).drop("col")
     return rows.exceptAll(removed.select(*rows.columns))
+
+
+def _whole_number_text(text: Column) -> Column:
+    """Texts of whole numbers such as '3.0' or '1.0E7' written with digits only; others as they are."""
+    number = try_cast(text, "decimal(38,18)")
+    is_whole = (number == F.floor(number)) & (number.cast("double") == try_cast(text, "double"))
+    return F.when(is_whole, F.floor(number).cast("string")).otherwise(text)
+
+
+def order_table_retype(spark: SparkSession, table: str, dead_letter_table: str, schema: list[SchemaColumn]) -> DataFrame:
+    """Change the order table to the columns of a schema file, so that numbers compare as numbers.
+
+    Texts become the values they denote.  Rows with a value that its column can't
+    hold, or without a required one, go to the dead-letter table as JSON of their
+    columns.  Types and rows change in one commit; a run that stops before it
+    leaves the table as it was and can be repeated.  A table that has these
+    columns stays as it is.
+
+    Stop streams into the table with all batches committed before.  If another
+    job writes to it meanwhile, the run fails and the table is unchanged.
+    """
+    taken = loads(spark, table)
+    rows = current_table(spark, table).where(F.col(LOAD_ID).isin(taken)).drop(LOAD_ID)
+    typed = rows.select(*[F.lit(None).cast(c.data_type).alias(c.name) for c in schema])
+    if typed.dtypes == rows.dtypes:
+        return read_table(spark, table)
+    whole = {c.name for c in schema if c.data_type == "bigint" and dict(rows.dtypes).get(c.name) == "string"}
+    original = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("__original")
+    texts = rows.select(*[_whole_number_text(F.col(c)).alias(c) if c in whole else F.col(c) for c in rows.columns], original)
+    conformed = conform_runtime_schema(texts, schema, rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    failed = keep_rows(conformed, F.col("conform_error").isNotNull()).select(
+        F.lit(CONFORM).alias("stage"), F.col("__original").alias("line"), F.col("conform_error").alias("error"),
+        F.lit(None).cast("string").alias("detail"))
+    ensure_table(spark, dead_letter_table, DEAD_LETTER_SCHEMA)
+    # A repeated run writes the same load again, so the letters of one that was stopped do not count twice.
+    letters = "batch-" + uuid.uuid5(uuid.NAMESPACE_URL, "\n".join([table, typed.schema.simpleString(), *taken])).hex
+    try:
+        write_load(file_dead_letter_rows(failed), dead_letter_table, letters)
+        if not retype_table(keep_rows(conformed, F.col("conform_error").isNull()).select("record.*"), table, taken):
+            raise RuntimeError(f"another job has written to {table} meanwhile; it is unchanged")
+    except Exception:
+        drop_load(spark, dead_letter_table, letters)
+        raise
+    finally:
+        conformed.unpersist()
+    return read_table(spark, table)

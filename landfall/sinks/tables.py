@@ -21,6 +21,8 @@ rows of both.  Only one job at a time may reload a table.  Read it with
 
 from __future__ import annotations
 
+import json
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -37,6 +39,9 @@ _HIDDEN = "hidden_load."
 _MOVED = "moved_load."
 # Table property, completed by a load id, with the time (microseconds) at which readers first saw a reload or move.
 _SHOWN = "shown_load."
+# Table property of a table whose column types have changed: its columns, as a JSON object of the names that readers
+# see and the names under which the values are stored.
+_COLUMNS = "stored_columns"
 
 # Columns of the order table, all strings.
 ORDER_TABLE_SCHEMA = [(c, "string") for c in
@@ -65,23 +70,32 @@ def ensure_table(spark: SparkSession, table: str, columns: list[tuple[str, str]]
               f"USING parquet PARTITIONED BY (`{LOAD_ID}`)")
 
 
-def _aligned(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _aligned(df: DataFrame, spark: SparkSession, table: str, columns: dict[str, str] | None) -> DataFrame:
+    """The rows in the columns that the table stores; those no longer in use are null."""
     target = [f for f in spark.table(table).schema.fields if f.name != LOAD_ID]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target])
+    columns = columns or _stored_columns(_all_properties(spark, table)) or {f.name: f.name for f in target}
+    source = {stored: F.col(_quoted(name)) for name, stored in columns.items()}
+    return df.select(*[source.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in target])
 
 
-def write_load(df: DataFrame, table: str, load_id: str, fresh: bool = False) -> None:
+def write_load(df: DataFrame, table: str, load_id: str, fresh: bool = False,
+               columns: dict[str, str] | None = None) -> None:
     """Write ``df`` as the whole of partition ``load_id``; a repeat replaces it.
 
     The write is an ``INSERT OVERWRITE`` of that one static partition, so other
     loads are never touched, and Spark's commit protocol makes the new files
     visible only when every task has finished.  ``fresh=True`` marks a load id
     never used before: the rows are then appended into the new partition,
-    which also lets ``df`` read from ``table`` itself.
+    which also lets ``df`` read from ``table`` itself.  ``columns`` names the
+    stored column of each column, if not as readers see them now.
     """
     spark = df.sparkSession
     view = f"__load_{uuid.uuid4().hex}"
-    _aligned(df, spark, table).createOrReplaceTempView(view)
+    _aligned(df, spark, table, columns).createOrReplaceTempView(view)
     verb = "INTO" if fresh else "OVERWRITE"
     try:
         spark.sql(f"INSERT {verb} TABLE {table} PARTITION (`{LOAD_ID}` = '{load_id}') "
@@ -94,16 +108,27 @@ def _all_loads(spark: SparkSession, table: str) -> list[str]:
     return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
+def _all_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def _of_kind(properties: dict[str, str], kind: str) -> dict[str, str]:
+    return {key[len(kind):]: value for key, value in properties.items() if key.startswith(kind)}
+
+
 def _properties(spark: SparkSession, table: str, kind: str) -> dict[str, str]:
     """Values of the table properties of one kind, by load id."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
-    return {r.key[len(kind):]: r.value for r in rows if r.key.startswith(kind)}
+    return _of_kind(_all_properties(spark, table), kind)
+
+
+def _stored_columns(properties: dict[str, str]) -> dict[str, str] | None:
+    return json.loads(properties[_COLUMNS]) if _COLUMNS in properties else None
 
 
-def _hidden_loads(spark: SparkSession, table: str) -> list[str]:
+def _hidden_loads(spark: SparkSession, table: str, properties: dict[str, str] | None = None) -> list[str]:
     """Loads that a reload or move has not shown yet, or has replaced and not dropped yet."""
     hidden = []
-    for load, value in _properties(spark, table, _HIDDEN).items():
+    for load, value in _of_kind(properties or _all_properties(spark, table), _HIDDEN).items():
         when, _, move = value.partition(" ")
         if value == "true" or move and _has_moved(spark, move) == (when == "after"):
             hidden.append(load)
@@ -122,7 +147,10 @@ def loads(spark: SparkSession, table: str) -> list[str]:
 
 def _set_properties(spark: SparkSession, table: str, values: dict[str, str]) -> None:
     """Set table properties, all in one change."""
-    pairs = ", ".join(f"'{k}' = '{v}'" for k, v in values.items())
+    def text(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    pairs = ", ".join(f"{text(k)} = {text(v)}" for k, v in values.items())
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
 
 
@@ -136,11 +164,13 @@ def _shown_now(load_id: str) -> dict[str, str]:
     return {_SHOWN + load_id: str(time.time_ns() // 1000)}
 
 
-def _set_hidden(spark: SparkSession, table: str, hidden: dict[str, bool]) -> None:
-    """Hide or show loads, all in one change of the table's properties."""
+def _set_hidden(spark: SparkSession, table: str, hidden: dict[str, bool], columns: dict[str, str] | None = None) -> None:
+    """Hide or show loads, and change the columns that readers see, all in one change of the table's properties."""
     values = {_HIDDEN + x: str(h).lower() for x, h in hidden.items()}
     for load_id in (x for x, h in hidden.items() if not h):
         values |= _shown_now(load_id)
+    if columns:
+        values[_COLUMNS] = json.dumps(columns)
     _set_properties(spark, table, values)
 
 
@@ -151,24 +181,26 @@ def _discard(spark: SparkSession, table: str, load_ids: list[str], shown: str |
                       *[_SHOWN + x for x in load_ids])
 
 
-def _write_instead(df: DataFrame, table: str, load_id: str, replaced: list[str] | None) -> bool:
+def _write_instead(df: DataFrame, table: str, load_id: str, replaced: list[str] | None,
+                   columns: dict[str, str] | None = None) -> bool:
     """Write ``df`` as a new load that takes the place of ``replaced`` (None: of all loads) at once.
 
     Returns False, with the table unchanged, if ``replaced`` names loads that
-    another job has replaced meanwhile.
+    another job has replaced meanwhile.  New stored ``columns`` take effect with
+    the load, and only if ``replaced`` still names all loads.
     """
     spark = df.sparkSession
     _set_hidden(spark, table, {load_id: True})
     try:
-        write_load(df, table, load_id, fresh=True)
+        write_load(df, table, load_id, fresh=True, columns=columns)
         if replaced is None:
             old = [x for x in {*_all_loads(spark, table), *_hidden_loads(spark, table)} if x != load_id]
-        elif set(replaced) <= set(loads(spark, table)):
+        elif set(replaced) <= (now := set(loads(spark, table))) and not (columns and now.difference(replaced)):
             old = replaced
         else:
             _discard(spark, table, [load_id])
             return False
-        _set_hidden(spark, table, {load_id: False} | dict.fromkeys(old, True))
+        _set_hidden(spark, table, {load_id: False} | dict.fromkeys(old, True), columns)
     except Exception:
         _discard(spark, table, [load_id])
         raise
@@ -186,6 +218,31 @@ def replace_table(df: DataFrame, table: str, load_id: str | None = None) -> str:
     return load_id
 
 
+def retype_table(rows: DataFrame, table: str, replaced: list[str]) -> bool:
+    """Give the table the columns of ``rows``, names and types, and put these rows in the place of all others, at once.
+
+    Catalog tables can't change the type of a column, so a column of a new type
+    is stored under a name of its own, and one table property tells readers and
+    writers which stored columns are in use.  ``replaced`` names all loads that
+    ``rows`` was made from.  Returns False, with the table unchanged, if others
+    have been written meanwhile.
+    """
+    spark = rows.sparkSession
+    there = {f.name: f.dataType for f in spark.table(table).schema.fields}
+    columns, new = {}, []
+    for field in rows.schema.fields:
+        kind = field.dataType.simpleString()
+        stored = field.name if there.get(field.name) == field.dataType else f"{field.name}__{re.sub(r'\W+', '_', kind)}"
+        if stored not in there:
+            new.append(f"{_quoted(stored)} {kind}")
+        columns[field.name] = stored
+    if new:
+        if not _stored_columns(_all_properties(spark, table)):  # readers must not see the new columns yet
+            _set_properties(spark, table, {_COLUMNS: json.dumps({name: name for name in there if name != LOAD_ID})})
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+    return _write_instead(rows, table, new_load_id(), replaced, columns)
+
+
 def move_rows(rows: DataFrame, table: str, kept: DataFrame, source: str, taken: list[str]) -> None:
     """Add ``rows`` to ``table`` and put ``kept`` in the place of the loads ``taken`` of ``source``, both at once.
 
@@ -238,8 +295,16 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The table as it is now (with ``load_id``), its file listing refreshed."""
+    # One look at the properties, so that hidden loads and columns belong together.
+    properties = _all_properties(spark, table)
+    rows, columns = _visible_rows(spark, table, properties), _stored_columns(properties)
+    return rows.select(*[F.col(_quoted(stored)).alias(name) for name, stored in columns.items()], LOAD_ID) if columns else rows
+
+
+def _visible_rows(spark: SparkSession, table: str, properties: dict[str, str]) -> DataFrame:
+    """The rows that readers see, in all columns that the table stores."""
     spark.catalog.refreshTable(table)
-    hidden = _hidden_loads(spark, table)
+    hidden = _hidden_loads(spark, table, properties)
     return spark.table(table).where(~F.col(LOAD_ID).isin(hidden)) if hidden else spark.table(table)
 
 
@@ -297,7 +362,7 @@ def _history(spark: SparkSession, table: str, load_ids: list[str]) -> DataFrame:
     recorded = loads(spark, records) if spark.catalog.tableExists(records) else []
     merged = sorted(set(recorded).intersection(load_ids))
     # Counting rows without reading a column takes the files' footers only.
-    history = current_table(spark, table).where(F.col(LOAD_ID).isin(sorted(set(load_ids).difference(merged)))) \
+    history = _visible_rows(spark, table, _all_properties(spark, table)).where(F.col(LOAD_ID).isin(sorted(set(load_ids).difference(merged)))) \
         .groupBy(F.col(LOAD_ID).alias("source_load")).agg(
             F.count("*").alias("row_count"), F.max("_metadata.file_modification_time").alias("committed_at"))
     shown = _properties(spark, table, _SHOWN)
