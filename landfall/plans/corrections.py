@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,7 +41,7 @@ def order_files_withdraw(spark: SparkSession, files: DataFrame, listing: DataFra
     Each table changes in one commit that also records the files, so a run that
     stops anywhere can be repeated.  Stop the watch with ``finish_folder_watch``
     before; started again, it does not load the files a second time.  If a file
-    is gone or no longer gives the rows that were loaded, nothing changes in the table.
+    is gone or no longer gives the rows and dead letters that were loaded, neither table changes.
     """
     if any(load.startswith("stream-") for load in loads(spark, pending_table)):
         raise RuntimeError("the folder watch has files that are not archived yet; finish it first")
@@ -48,38 +49,44 @@ def order_files_withdraw(spark: SparkSession, files: DataFrame, listing: DataFra
     loaded = current_table(spark, archive_log).select(F.col("source_uri").alias("path"), place.alias("place")).distinct()
     named = files.select("path").distinct().join(loaded, "path")
     placed = named.join(listing.select(F.col("path").alias("place"), "length"), "place", "left")
-    _withdraw(spark, placed, table, loaded_rows)
-    _withdraw(spark, placed, dead_letter_table, lambda outcomes: file_dead_letter_rows(outcomes).drop("timestamp"))
+    # Both tables are compared with the files before either changes.
+    with ExitStack() as stack:
+        withdrawals = [_withdrawal(spark, placed, changed, rows_of, stack) for changed, rows_of in (
+            (table, loaded_rows), (dead_letter_table, lambda outcomes: file_dead_letter_rows(outcomes).drop("timestamp")))]
+        for withdraw in filter(None, withdrawals):
+            withdraw()
     return read_table(spark, table)
 
 
-def _withdraw(spark: SparkSession, placed: DataFrame, table: str, rows_of: Callable[[DataFrame], DataFrame]) -> None:
-    """Take the rows of those files that are not withdrawn yet out of one table."""
+def _withdrawal(spark: SparkSession, placed: DataFrame, table: str, rows_of: Callable[[DataFrame], DataFrame],
+                stack: ExitStack) -> Callable[[], None] | None:
+    """What takes the rows of those files that are not withdrawn yet out of one table; None if there are none.
+
+    ``stack`` releases what has been persisted for it.
+    """
     record = withdrawn_files(table)
     ensure_table(spark, record, WITHDRAWN_SCHEMA)
     settle_moves(spark, record, table)
     # Naming the loads keeps this list as it is when it is computed again after the files have been recorded.
     before = current_table(spark, record).where(F.col(LOAD_ID).isin(loads(spark, record)))
     placed = placed.join(before, "path", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    stack.callback(placed.unpersist)
     gone = placed.where("length IS NULL").first()
     if gone:
         raise FileNotFoundError(f"{gone.place} is gone, so its rows are not known; {table} is unchanged")
     if placed.isEmpty():
-        return
+        return None
     manifest = placed.select(F.col("place").alias("path"), "length")
     removed = rows_of(file_line_outcomes(scan_manifest(spark, manifest))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Only loads that hold such rows are written anew.  A chance match of hashes adds one without harm.
-        digest = F.xxhash64(*removed.columns).alias("digest")
-        holding = current_table(spark, table).select(LOAD_ID, digest).join(removed.select(digest), "digest", "left_semi")
-        taken = [r[0] for r in holding.select(LOAD_ID).distinct().collect()]
-        rows = current_table(spark, table).where(F.col(LOAD_ID).isin(taken)).drop(LOAD_ID)
-        if not removed.exceptAll(rows.select(*removed.columns)).isEmpty():
-            raise ValueError(f"the files hold rows that {table} does not; it is unchanged")
-        move_rows(placed.select("path"), record, without_rows(rows, removed), table, taken)
-    finally:
-        removed.unpersist()
-        placed.unpersist()
+    stack.callback(removed.unpersist)
+    # Only loads that hold such rows are written anew.  A chance match of hashes adds one without harm.
+    digest = F.xxhash64(*removed.columns).alias("digest")
+    holding = current_table(spark, table).select(LOAD_ID, digest).join(removed.select(digest), "digest", "left_semi")
+    taken = [r[0] for r in holding.select(LOAD_ID).distinct().collect()]
+    rows = current_table(spark, table).where(F.col(LOAD_ID).isin(taken)).drop(LOAD_ID)
+    if not removed.exceptAll(rows.select(*removed.columns)).isEmpty():
+        raise ValueError(f"the files hold rows that {table} does not; it is unchanged")
+    return lambda: move_rows(placed.select("path"), record, without_rows(rows, removed), table, taken)
 
 
 def without_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:

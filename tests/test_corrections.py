@@ -88,6 +88,17 @@ def test_withdrawal_needs_settled_and_unchanged_files(spark, watched):
     assert (watched.ids(), watched.letters()) == ("AAAABCD", ["", "bad", "bad", "worse"])
 
 
+def test_withdrawal_changes_both_tables_or_neither(spark, watched):
+    archived = watched.folder / "archive" / "a.json"
+    lines = archived.read_text()
+    archived.write_text("never a dead letter\n")  # damaged for the test
+    with pytest.raises(ValueError, match="unchanged"):
+        watched.withdraw("a.json")
+    archived.write_text(lines)
+    watched.withdraw("a.json")
+    assert (watched.ids(), watched.letters()) == ("AABC", ["", "bad", "worse"])
+
+
 @pytest.mark.parametrize("step", ["write_load", "_set_properties", "drop_load"])
 def test_withdrawal_stopped_anywhere(spark, watched, monkeypatch, step):
     real, calls = getattr(tables, step), []
