@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.functions.rows import spread
 from landfall.functions.text import java_double_text, record_lines
 from landfall.operators import orders, sales
 from landfall.operators.messages import split_messages
@@ -204,3 +205,12 @@ def test_sales_per_product_and_day(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = {(r.product, str(r.sale_date)): tuple(r)[2:] for r in sales.sales_daily_revenue(df).collect()}
     assert got == {("Cable", "2026-03-01"): (3, 2, 1.5, 1), ("Cable", "None"): (2, 2, 1.0, 1), ("", "None"): (1, 1, 2.0, 0)}
+
+
+def test_a_micro_batch_of_one_file_is_spread_over_the_cores(spark, tmp_path):
+    spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/in")
+    parts = []
+    stream = spread(spark.readStream.schema("id long").parquet(f"{tmp_path}/in"))
+    stream.writeStream.foreachBatch(lambda batch, _: parts.append(batch.groupBy(F.spark_partition_id()).count().count())) \
+        .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert parts == [2 * spark.sparkContext.defaultParallelism]
