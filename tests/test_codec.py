@@ -134,3 +134,11 @@ def test_huffman_table_with_very_long_codes():
 def test_long_texts_are_not_cut():
     text = "a" * (65 * 1024 * 1024)
     assert codec.decode(codec.encode(text, codec.GZIP))[1:] == (text, None)
+
+
+def test_payloads_are_decoded_without_compiling_patterns(monkeypatch):
+    # Every message has a code table of its own, and compiling a pattern takes longer than decoding.
+    text = "Amount \u00e9\u20ac 12, amount 34; Home AND garden"
+    payloads = [codec.encode(text, scheme) for scheme in (codec.FIVE_BIT, codec.HUFFMAN)]
+    monkeypatch.setattr(codec.re, "compile", None)
+    assert [codec.decode(payload)[1:] for payload in payloads] == [(text, None)] * 2
