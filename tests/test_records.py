@@ -1,11 +1,14 @@
 """Sales lines, message splitting and the two order parsers, on rows built here."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.rows import spread
 from landfall.functions.text import java_double_text, record_lines
 from landfall.operators import orders, sales
+from landfall.operators.dead_letter import file_line_outcomes, message_outcomes
 from landfall.operators.messages import split_messages
 
 
@@ -214,3 +217,25 @@ def test_a_micro_batch_of_one_file_is_spread_over_the_cores(spark, tmp_path):
     stream.writeStream.foreachBatch(lambda batch, _: parts.append(batch.groupBy(F.spark_partition_id()).count().count())) \
         .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert parts == [2 * spark.sparkContext.defaultParallelism]
+
+
+def test_generated_code_of_the_loads_is_short_enough_to_be_compiled(spark, capsys):
+    # The JVM interprets methods of more than 8,000 bytes, which takes several times as long.
+    lines = spark.createDataFrame([("a.json", "{}")], "path string, line string")
+    messages = spark.createDataFrame([("m", b"{}")], "message_id string, payload binary")
+    for outcomes in (file_line_outcomes(lines), message_outcomes(messages)):
+        outcomes.explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8_000
+
+
+def test_escaped_and_extreme_values_are_read(spark):
+    lines = [r'{"orderID":"a\"\\\u00e9","amount":1e999,"profit":"1.50","quantity":3.0,"category":1.50,"subCategory":"\""}',
+             r'{"OrderID":"a\"\\\u00e9","Amount":-3.99,"Profit":2147483648,"Quantity":1,"Category":"","SubCategory":"\""}',
+             r'{"OrderID":"x","Amount":-3.99,"Profit":"+7","Quantity":2147483647,"Category":"","SubCategory":"\t"}']
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    lenient = orders.parse_orders_lenient(df).orderBy("i").drop("i", "line").first()
+    assert tuple(lenient) == ('a"\\é', float("inf"), 1.5, 3, "1.50", '"', None)
+    strict = [tuple(r)[2:] for r in orders.parse_orders_strict(df).orderBy("i").collect()]
+    assert strict[1] == (None,) * 6 + ("Profit: out of 32-bit range",)
+    assert strict[2] == ("x", -3, 7, 2147483647, "", "\t", None)
