@@ -17,7 +17,7 @@ from landfall.operators.dead_letter import CONFORM, file_dead_letter_rows, file_
 from landfall.operators.schemas import SchemaColumn, conform_runtime_schema
 from landfall.sinks.tables import (
     DEAD_LETTER_SCHEMA, LOAD_ID, current_table, drop_load, ensure_table, loads, move_rows, read_table, retype_table,
-    settle_moves, write_load)
+    settle_moves, store_columns, write_load)
 from landfall.sources.files import scan_manifest
 
 WITHDRAWN_SCHEMA = [("path", "string")]
@@ -134,6 +134,7 @@ def order_table_retype(spark: SparkSession, table: str, dead_letter_table: str,
     whole = {c.name for c in schema if c.data_type == "bigint" and dict(rows.dtypes).get(c.name) == "string"}
     original = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("__original")
     texts = rows.select(*[_whole_number_text(F.col(c)).alias(c) if c in whole else F.col(c) for c in rows.columns], original)
+    store_columns(spark, table, typed.schema)
     conformed = conform_runtime_schema(texts, schema, rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
     failed = keep_rows(conformed, F.col("conform_error").isNotNull()).select(
         F.lit(CONFORM).alias("stage"), F.col("__original").alias("line"), F.col("conform_error").alias("error"),
