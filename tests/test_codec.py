@@ -1,12 +1,15 @@
 """Payload codec: hand-derived vectors, corrupt bodies and round trips."""
 
 import gzip
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landfall.functions import codec
+from landfall.operators import payloads
 
 FIVE_BIT_VECTORS = [
     ("abc", "808860"),
@@ -142,3 +145,14 @@ def test_payloads_are_decoded_without_compiling_patterns(monkeypatch):
     payloads = [codec.encode(text, scheme) for scheme in (codec.FIVE_BIT, codec.HUFFMAN)]
     monkeypatch.setattr(codec.re, "compile", None)
     assert [codec.decode(payload)[1:] for payload in payloads] == [(text, None)] * 2
+
+
+def test_coding_a_batch_holds_few_of_its_values_at_a_time():
+    texts = pa.array(["a" * 100_000] * 200)
+    tracemalloc.start()
+    try:
+        coded = payloads._encoder(codec.GZIP)(texts)
+        assert payloads._decode_rows(coded).field("text") == texts
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    finally:
+        tracemalloc.stop()
