@@ -1,10 +1,12 @@
 """Token ids on disk, compressed by a range coder that mixes predictions from the ids before.
 
 Ids are coded in blocks that each start afresh and carry a checksum, so any
-block can be read or found damaged on its own.  Within a block, the last id
-seen after the same two ids (order 2) and after the same id (order 1) are
-predicted; how far to trust a prediction is a mix of adaptive estimates.  An id
-that neither predicts is coded by how often the block has had its like (order 0).
+block can be read or found damaged on its own, given the tables before the first.
+Within a block, the last id seen after the same two ids (order 2) and after the
+same id (order 1) are predicted.  How far to trust a prediction is a mix of
+estimates, by how often both have been right and by how the last ids went.  An
+id that neither predicts is coded by how often such ids occur (order 0).
+The likelihoods are counted over all blocks and stored once, as the tables.
 All blocks of a segment are coded in step, one id of each at a time.
 """
 
@@ -25,199 +27,223 @@ from landfall.llm.shared import work_folder
 from landfall.llm.tokens import word_encoder
 
 #: Ids in a block.
-BLOCK = 4_096
+BLOCK = 2_048
 #: Ids after which a segment, which holds whole documents, is closed.
 SEGMENT = 4_000_000
 #: Contexts that a block remembers for each order.
-SLOTS = 1_024
-#: Version, ids, coded bytes and CRC-32 of the ids of a block.
-HEADER = "<BHII"
+SLOTS = 256
+#: Ids, coded bytes and CRC-32 of the ids of a block.
+HEADER = "<HII"
 HEADER_SIZE = struct.calcsize(HEADER)
-VERSION = 3
-#: Likelihoods are whole numbers out of ``SCALE``.
-SCALE_BITS = 12
-SCALE = 1 << SCALE_BITS
+#: Version and bytes of the tables.
+TABLES_HEADER = "<BI"
+TABLES_HEADER_SIZE = struct.calcsize(TABLES_HEADER)
+VERSION = 4
+#: Likelihoods of which order is right are whole numbers out of 2 to this power, those of missed ids out of 2 to the next.
+KIND_BITS, ID_BITS = 12, 18
+SCALE_BITS = KIND_BITS + ID_BITS
+#: What is known before an id: whether the guesses differ, how sure each is, and how the last four ids went.
+CONTEXTS = 2 * 16 * 16
 SEGMENTS = "part int, segment int, ids long, docs array<struct<id:long,length:long>>, content binary"
 
 
 class BadBlock(ValueError):
-    """A block whose ids do not match its checksum."""
-
-
-class Coder:
-    """Arithmetic coders, one for each block, that write 16-bit words, or read given ``data``.
-
-    A coder holds how wide its interval is.  Beside that, a writer has where the
-    interval begins, and a reader how far into it the coded number lies.
+    """A block whose ids do not match its checksum, or damaged tables."""
+
+
+class Guesses:
+    """What order 2 and order 1 predict for the next id of each block."""
+
+    def __init__(self, blocks: int):
+        # The id last seen in a slot, and above it how often in a row it was right.
+        self.memory = np.zeros(2 * blocks * SLOTS, dtype=np.int32)
+        self.own = np.arange(2 * blocks).reshape(2, blocks) * SLOTS
+        self.slots = np.zeros((2, blocks), dtype=np.int64)
+        self.last = self.before = np.zeros(blocks, dtype=np.int32)
+        self.past = np.zeros(blocks, dtype=np.int64)
+
+    def look(self) -> np.ndarray:
+        """The context of the next ids; their predictions are in ``guess``."""
+        self.slots[0] = self.last * 10_007 + self.before * 20_011 >> 3
+        self.slots[1] = self.last
+        self.slots &= SLOTS - 1
+        self.slots += self.own
+        self.known = self.memory[self.slots]
+        self.guess = self.known & 65_535
+        sure = self.known >> 16
+        return ((self.guess[0] != self.guess[1]) * 16 + sure[0] * 4 + sure[1]) * 16 + self.past
+
+    def learn(self, now: np.ndarray) -> np.ndarray:
+        """Take in the next ids, and return which order was right."""
+        right = self.guess == now
+        self.memory[self.slots] = np.where(right, np.minimum(self.known + 65_536, self.known | 3 << 16), now)
+        self.past = self.past * 2 & 15 | (right[0] | right[1])
+        self.before, self.last = self.last, now
+        return right
+
+
+class Likelihoods:
+    """Each symbol's share of the coder's scale.
+
+    ``kinds`` has for each context the shares of order 2, of order 1 and of
+    neither being right, and ``missed`` those of the ids that neither predicts.
     """
 
-    def __init__(self, blocks: int, data: np.ndarray | None = None):
-        self.reading = data is not None
-        # A symbol settles one word at most, and an id takes three symbols at most.
-        self.data = data if self.reading else np.zeros((blocks, 3 * BLOCK + 1), dtype=np.int32)
-        self.place, self.width = np.zeros(blocks, dtype=np.int64), np.full(blocks, 1 << 32, dtype=np.int64)
-        self.at = np.zeros(blocks, dtype=np.int64)
-        if self.reading:
-            self.place += data[:, 0].astype(np.int64) << 16 | data[:, 1]
-            self.at += 2
-
-    def ask(self, rows) -> np.ndarray:
-        """Where in the intervals of ``rows`` the numbers read lie, out of ``SCALE``."""
-        # These numbers are small enough for the rounded quotient to be exact; damaged data may lead beyond the scale.
-        return (self.place[rows] / (self.width[rows] >> SCALE_BITS)).astype(np.int64) & SCALE - 1
-
-    def narrow(self, rows, start: np.ndarray, stop: np.ndarray) -> None:
-        """Code one symbol for each of ``rows``, which has the share from ``start`` to ``stop`` of its interval."""
-        share = self.width[rows] >> SCALE_BITS
-        self.place[rows] += -share * start if self.reading else share * start
-        self.width[rows] = share * (stop - start)
-        settled = np.nonzero(self.width < 1 << 16)[0]
-        at, place = self.at[settled], self.place[settled]
-        if self.reading:
-            self.place[settled] = place << 16 | self.data[settled, at]
-        else:
-            self.data[settled, at] = place >> 16
-            self.place[settled] = (place & 65_535) << 16
-        self.width[settled] <<= 16
-        self.at[settled] = at + 1
-
-    def close(self) -> None:
-        """Write a last word that lies in the interval, and carry what overflowed to the words before."""
-        self.data[np.arange(len(self.at)), self.at] = self.place + 65_535 >> 16
-        self.at += 1
-        while (over := self.data >> 16).any():
-            self.data &= 65_535
-            self.data[:, :-1] += over[:, 1:]
-
-
-class ByteShares:
-    """How likely each high byte, or each low byte, is in each block, by those the block has had so far."""
-
-    def __init__(self, blocks: int, reading: bool):
-        self.counts, self.reading, self.due = np.zeros(blocks * 256, dtype=np.int64), reading, 0
-
-    def renew(self, step: int) -> None:
-        """Take in the bytes counted since the last time, ever less often."""
-        if step < self.due:
-            return
-        self.due = step + min(256, 16 + step // 2)
-        counts = self.counts.reshape(-1, 256)
-        shares = 1 + (counts * 8 + 1) * (SCALE - 256) // (counts.sum(axis=1, keepdims=True) * 8 + 256)
-        shares[np.arange(len(shares)), shares.argmax(axis=1)] += SCALE - shares.sum(axis=1)
-        self.edges = np.concatenate([np.zeros((len(shares), 1), dtype=np.int64), shares.cumsum(axis=1)], axis=1).ravel()
-        if self.reading:
-            self.byte_at = np.repeat(np.tile(np.arange(256, dtype=np.uint8), len(shares)), shares.ravel())
-
-    def code(self, coder: Coder, rows: np.ndarray, byte: np.ndarray | None) -> np.ndarray:
-        """Code a byte for each of ``rows``, and return them."""
-        if self.reading:
-            byte = self.byte_at[rows * SCALE + coder.ask(rows)].astype(np.int64)
-        edge = rows * 257 + byte
-        coder.narrow(rows, self.edges[edge], self.edges[edge + 1])
-        self.counts[rows * 256 + byte] += 1
-        return byte
-
-
-def code_blocks(coder: Coder, ids: np.ndarray, steps: int) -> None:
-    """Code ``steps`` ids of every block; ``ids`` is filled when reading."""
-    blocks = len(ids)
-    every, high, low = np.arange(blocks), ByteShares(blocks, coder.reading), ByteShares(blocks, coder.reading)
-    # By order 2 and order 1: the id last seen in a slot, and above it how often in a row it was right.
-    memory = np.zeros(2 * blocks * SLOTS, dtype=np.int64)
-    own_slots = np.stack([every, every + blocks]) * SLOTS
-    # Two estimates of each order's being right, by its trust and by how the last ids went, out of 65,536.
-    estimates = np.full(4 * blocks * 16, 16_384, dtype=np.int64)
-    own_estimates = (np.arange(4 * blocks) * 16).reshape(4, blocks)
-    rate = np.array([[4], [5], [4], [5]])
-    edges = np.zeros((4, blocks), dtype=np.int64)
-    edges[3] = SCALE
-    past = last = before = np.zeros(blocks, dtype=np.int64)
-    by_step = np.ascontiguousarray(ids.T)
+    def __init__(self, kinds: np.ndarray, missed: np.ndarray):
+        self.kinds, self.missed = kinds.astype(np.int64), missed.astype(np.int64)
+        self.kind_starts = (self.kinds.cumsum(axis=1) - self.kinds) << ID_BITS
+        self.missed_starts = self.missed.cumsum() - self.missed
+
+    @classmethod
+    def counted(cls, kinds: np.ndarray, missed: np.ndarray) -> "Likelihoods":
+        """From how often each kind came in each context, and each id among the missed ones."""
+        grid = kinds.reshape(-1, 16, 3)
+        by_trust, by_past = (grid.sum(axis=axis, keepdims=True) + 1 for axis in (1, 0))
+        mixed = by_trust / by_trust.sum(axis=2, keepdims=True) + by_past / by_past.sum(axis=2, keepdims=True)
+        # A context that was seen often speaks for itself.
+        weights = grid + 4 * mixed
+        return cls(_shares((weights / weights.sum(axis=2, keepdims=True)).reshape(-1, 3), np.ones((1, 3), dtype=np.int64), KIND_BITS),
+                   _shares(missed[None] / max(missed.sum(), 1), np.sign(missed)[None], ID_BITS)[0])
+
+    def pack(self) -> bytes:
+        tables = zlib.compress(self.kinds.astype("<u2").tobytes() + self.missed.astype("<u4").tobytes())
+        return struct.pack(TABLES_HEADER, VERSION, len(tables)) + tables
+
+    @classmethod
+    def unpack(cls, content: bytes) -> tuple["Likelihoods", int]:
+        """The tables that ``content`` begins with, and where its blocks begin."""
+        if len(content) < TABLES_HEADER_SIZE:
+            raise BadBlock("the tables are cut off")
+        version, size = struct.unpack_from(TABLES_HEADER, content)
+        if version != VERSION:
+            raise BadBlock("no tables of this version")
+        end = TABLES_HEADER_SIZE + size
+        try:
+            tables = zlib.decompress(content[TABLES_HEADER_SIZE:end])
+        except zlib.error as wrong:
+            raise BadBlock("the tables are damaged") from wrong
+        return cls(np.frombuffer(tables, "<u2", CONTEXTS * 3).reshape(-1, 3), np.frombuffer(tables, "<u4", offset=CONTEXTS * 6)), end
+
+
+def _shares(likely: np.ndarray, least: np.ndarray, bits: int) -> np.ndarray:
+    """Likelihoods as whole numbers of at least ``least``, with 2 to the power ``bits`` as the sum of each row."""
+    shares = least + (likely * ((1 << bits) - least.sum())).astype(np.int64)
+    shares[np.arange(len(shares)), shares.argmax(axis=1)] += (1 << bits) - shares.sum(axis=1)
+    return shares
+
+
+def _code(by_step: np.ndarray) -> tuple[Likelihoods, list[bytes]]:
+    """The tables and the coded blocks for ids given as one row for each step, with a column for each block."""
+    steps, blocks = by_step.shape
+    guesses = Guesses(blocks)
+    symbols, right = np.empty((steps, blocks), dtype=np.int16), np.empty((steps, 2, blocks), dtype=bool)
     for step in range(steps):
-        high.renew(step)
-        low.renew(step)
-        slots = own_slots + (np.stack([last * 40_503 + before * 30_011 >> 3, last]) & SLOTS - 1)
-        known = memory[slots]
-        guess, sure = known & 65_535, known >> 16
-        trust = sure[0] * 4 + sure[1]
-        asked = own_estimates + np.stack([trust, past, trust, past])
-        told = estimates[asked]
-        likely = told[::2] + told[1::2] >> 17 - SCALE_BITS
-        edges[1] = likely[0]
-        differ = guess[0] != guess[1]  # a guess that has just failed is not tried again
-        edges[2] = likely[0] + differ * (((SCALE - 2 - likely[0]) * likely[1] >> SCALE_BITS) + 1)
-        if coder.reading:
-            at = coder.ask(slice(None))
-            kind = (at >= edges[1]).astype(np.int64) + (at >= edges[2])
-            now = np.where(kind == 0, guess[0], guess[1])
-        else:
-            now = by_step[step].astype(np.int64)
-            kind = np.where(now == guess[0], 0, np.where(now == guess[1], 1, 2))
-        coder.narrow(slice(None), edges[kind, every], edges[kind + 1, every])
-        rows = np.nonzero(kind == 2)[0]
-        if coder.reading:
-            now[rows] = high.code(coder, rows, None) << 8 | low.code(coder, rows, None)
-            by_step[step] = now
-        else:
-            missed = now[rows]
-            high.code(coder, rows, missed >> 8)
-            low.code(coder, rows, missed & 255)
-        right = guess == now
-        moved = (np.repeat(right, 2, axis=0) * 65_408 + 64 - told) >> rate
-        moved[2:] *= differ & ~right[0]
-        estimates[asked] = told + moved
-        memory[slots] = now | right * np.minimum(sure + 1, 3) << 16
-        past = past * 2 % 16 + (kind < 2)
-        last, before = now, last
-    ids[:] = by_step.T
+        symbols[step] = guesses.look()
+        right[step] = guesses.learn(by_step[step].astype(np.int32))
+    symbols *= 3
+    symbols += np.where(right[:, 0], np.int16(0), np.int16(2) - right[:, 1])
+    missed = ~right.any(axis=1)
+    likely = Likelihoods.counted(np.bincount(symbols.ravel(), minlength=CONTEXTS * 3).reshape(-1, 3),
+                                 np.bincount(by_step[missed], minlength=65_536))
+
+    # An id that was predicted has the whole share of its kind.
+    ids = np.where(missed, by_step, np.int32(65_536))
+    id_shares, id_starts = np.append(likely.missed, 1 << ID_BITS), np.append(likely.missed_starts, 0)
+    # The coder's number grows from the last id to the first, so that reading it gives the first id first.
+    kinds, kind_starts = likely.kinds.ravel(), likely.kind_starts.ravel()
+    number, words = np.full(blocks, 1 << 31, dtype=np.int64), np.zeros((blocks, steps + 2), dtype="<u4")
+    at = np.arange(1, blocks + 1) * words.shape[1]
+    for step in reversed(range(steps)):
+        share, start = kinds[symbols[step]], kind_starts[symbols[step]]
+        start += share * id_starts[ids[step]]
+        share *= id_shares[ids[step]]
+        full = np.nonzero(number >> 63 - SCALE_BITS >= share)[0]
+        at[full] -= 1
+        words.ravel()[at[full]] = number[full] & 0xFFFFFFFF
+        number[full] >>= 32
+        whole = number // share
+        number += whole * ((1 << SCALE_BITS) - share) + start
+    at -= 2
+    words.ravel()[at], words.ravel()[at + 1] = number >> 32, number & 0xFFFFFFFF
+    return likely, [words[k, begin:].tobytes() for k, begin in enumerate(at - np.arange(blocks) * words.shape[1])]
+
+
+def _decode(likely: Likelihoods, coded: list[bytes], steps: int) -> np.ndarray:
+    """The ids of coded blocks, with a row for each step; those of damaged blocks are wrong."""
+    width = max(8, *map(len, coded)) + 3 & ~3
+    words = np.frombuffer(b"".join(block.ljust(width, b"\0") for block in coded), dtype="<u4")
+    at = np.arange(len(coded)) * (width // 4)
+    number = (words[at].astype(np.int64) & 0x7FFFFFFF) << 32 | words[at + 1]
+    at += 2
+    kinds, kind_starts = likely.kinds.ravel(), likely.kind_starts.ravel()
+    second, neither = (np.ascontiguousarray(likely.kind_starts[:, k]) for k in (1, 2))
+    id_at = np.repeat(np.arange(65_536, dtype=np.uint16), likely.missed)
+    guesses, by_step = Guesses(len(coded)), np.empty((steps, len(coded)), dtype=np.uint16)
+    for step in range(steps):
+        context = guesses.look()
+        place = number & (1 << SCALE_BITS) - 1
+        not_second = place >= second[context]
+        missed = place >= neither[context]
+        symbol = context * 3 + not_second + missed
+        share, start = kinds[symbol], kind_starts[symbol]
+        now = np.where(not_second, guesses.guess[1], guesses.guess[0])
+        rows = np.nonzero(missed)[0]
+        part, begin = share[rows], start[rows]
+        ids = id_at[(place[rows] - begin) // part]
+        now[rows] = ids
+        share <<= ID_BITS
+        share[rows] = part * likely.missed[ids]
+        start[rows] = begin + part * likely.missed_starts[ids]
+        number = share * (number >> SCALE_BITS) + place - start
+        low = np.nonzero(number < 1 << 31)[0]
+        number[low] = number[low] << 32 | words.take(at[low], mode="clip")
+        at[low] += 1
+        guesses.learn(now)
+        by_step[step] = now
+    return by_step
 
 
 def compress_ids(ids: np.ndarray) -> bytes:
-    """Ids below 65,536 as a run of blocks."""
-    if len(ids) and int(ids.max()) >= 2**16:
+    """Ids below 65,536 as tables and a run of blocks."""
+    if not len(ids):
+        return b""
+    if int(ids.max()) >= 2**16:
         raise ValueError("ids of more than 16 bits")
     blocks = -(-len(ids) // BLOCK)
     padded = np.zeros(blocks * BLOCK, dtype=np.uint16)
     padded[:len(ids)] = ids
-    padded = padded.reshape(blocks, BLOCK)
-    coder = Coder(blocks)
-    code_blocks(coder, padded, min(BLOCK, len(ids)))
-    coder.close()
-    parts = []
-    for k in range(blocks):
+    likely, coded = _code(np.ascontiguousarray(padded.reshape(blocks, BLOCK)[:, :len(ids)].T))
+    parts = [likely.pack()]
+    for k, block in enumerate(coded):
         own = ids[k * BLOCK:(k + 1) * BLOCK].astype("<u2").tobytes()
-        parts += [struct.pack(HEADER, VERSION, len(own) // 2, 2 * coder.at[k], zlib.crc32(own)),
-                  coder.data[k, :coder.at[k]].astype("<u2").tobytes()]
+        parts += [struct.pack(HEADER, len(own) // 2, len(block), zlib.crc32(own)), block]
     return b"".join(parts)
 
 
 def expand_ids(content: bytes) -> np.ndarray:
     """The ids of a run of blocks; raises :class:`BadBlock` where one is damaged."""
-    headers, coded, at = [], [], 0
+    if not content:
+        return np.zeros(0, dtype=np.uint16)
+    likely, at = Likelihoods.unpack(content)
+    headers, coded = [], []
     while at < len(content):
         if at + HEADER_SIZE > len(content):
             raise BadBlock("a block is cut off")
         header = struct.unpack_from(HEADER, content, at)
-        if header[0] != VERSION or header[1] > BLOCK or at + HEADER_SIZE + header[2] > len(content):
+        if header[0] > BLOCK or at + HEADER_SIZE + header[1] > len(content):
             raise BadBlock(f"no block begins at byte {at}")
         at += HEADER_SIZE
         headers.append(header)
-        coded.append(content[at:at + header[2]])
-        at += header[2]
+        coded.append(content[at:at + header[1]])
+        at += header[1]
     if not headers:
-        return np.zeros(0, dtype=np.uint16)
+        raise BadBlock("no block follows the tables")
 
-    width = (max(map(len, coded)) + 17) // 2 * 2
-    data = np.frombuffer(b"".join(block.ljust(width, b"\0") for block in coded), dtype="<u2").reshape(len(coded), -1)
-    ids = np.zeros((len(headers), BLOCK), dtype=np.uint16)
-    try:
-        code_blocks(Coder(len(headers), data), ids, max(h[1] for h in headers))
-    except IndexError as wrong:
-        raise BadBlock("a block reads beyond its end") from wrong
-    for k, (_, size, _, checksum) in enumerate(headers):
+    ids = np.ascontiguousarray(_decode(likely, coded, max(h[0] for h in headers)).T)
+    for k, (size, _, checksum) in enumerate(headers):
         if zlib.crc32(ids[k, :size].astype("<u2").tobytes()) != checksum:
             raise BadBlock(f"block {k} does not match its checksum")
-    return np.concatenate([ids[k, :h[1]] for k, h in enumerate(headers)])
+    return np.concatenate([ids[k, :h[0]] for k, h in enumerate(headers)])
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id",

@@ -30,6 +30,11 @@ def test_repeated_ids_take_less_room_and_damage_is_found():
         tf.expand_ids(content[:-3])
 
 
+def test_ids_that_nothing_predicts_take_the_room_of_their_frequency():
+    ids = (np.random.default_rng(3).integers(0, 256, 100_000) * 257).astype(np.uint16)
+    assert len(tf.compress_ids(ids)) < 1.15 * len(ids)  # one of 256 ids is worth a byte
+
+
 def test_files_hold_all_documents_in_order(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(tf, "SEGMENT", 500)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
